@@ -183,3 +183,73 @@ def describe_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     pop = F.col("popularity")
     value = F.when(_matches(pop, READABLE_NUMBER), F.trim(pop).cast("double"))
     return profile.describe_numeric(df.select(value.alias("popularity")), "popularity")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CLEAN_METADATA_SQL = """
+SELECT CAST(id AS BIGINT) AS id, imdb_id, belongs_to_collection, CAST(budget AS BIGINT) AS budget,
+       genres, homepage, original_language, original_title, overview,
+       CAST(popularity AS DOUBLE) AS popularity, poster_path, production_companies,
+       production_countries, CAST(release_date AS DATE) AS release_date,
+       CAST(revenue AS DOUBLE) AS revenue, CAST(runtime AS DOUBLE) AS runtime, spoken_languages,
+       status, tagline, title, coalesce(video = 'True', false) AS video,
+       CAST(vote_average AS DOUBLE) AS vote_average,
+       CAST(regexp_replace(vote_count, '\\.0$', '') AS BIGINT) AS vote_count
+FROM movies_metadata WHERE adult = 'False'
+"""
+
+METADATA_ADULT_DOMAIN_SQL = """
+SELECT id, imdb_id, adult, budget, title FROM movies_metadata
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+METADATA_FLAG_COUNTS_SQL = """
+SELECT 'adult' AS flag, adult AS value, count(*)::BIGINT AS rows FROM movies_metadata GROUP BY adult
+UNION ALL
+SELECT 'video', video, count(*)::BIGINT FROM movies_metadata GROUP BY video
+"""
+
+METADATA_BAD_ROWS_SQL = """
+SELECT * FROM (
+  SELECT id, imdb_id, CASE
+    WHEN adult IS NULL OR adult NOT IN ('True', 'False') THEN 'adult'
+    WHEN NOT coalesce(regexp_full_match(id, '[0-9]+'), false) THEN 'id'
+    WHEN NOT coalesce(regexp_full_match(budget, '[0-9]+'), false) THEN 'budget'
+    WHEN revenue IS NOT NULL AND NOT regexp_full_match(revenue, '-?[0-9]+(\\.[0-9]+)?') THEN 'revenue'
+    WHEN runtime IS NOT NULL AND NOT regexp_full_match(runtime, '-?[0-9]+(\\.[0-9]+)?') THEN 'runtime'
+    WHEN popularity IS NOT NULL AND NOT regexp_full_match(popularity, '-?[0-9]+(\\.[0-9]+)?') THEN 'popularity'
+    WHEN vote_average IS NOT NULL AND NOT regexp_full_match(vote_average, '-?[0-9]+(\\.[0-9]+)?') THEN 'vote_average'
+    WHEN vote_count IS NOT NULL AND NOT regexp_full_match(vote_count, '[0-9]+(\\.0)?') THEN 'vote_count'
+    WHEN release_date IS NOT NULL AND (NOT regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         OR try_strptime(release_date, '%Y-%m-%d') IS NULL) THEN 'release_date'
+  END AS reason FROM movies_metadata) WHERE reason IS NOT NULL
+"""
+
+METADATA_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS nulls, count({c})::BIGINT AS non_null "
+    f"FROM movies_metadata" for c in METADATA_COLUMNS)
+
+METADATA_CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({c}) AS value FROM movies_metadata "
+    f"HAVING count(*) > 0 AND (count({c}) = 0 OR (count({c}) = count(*) AND min({c}) = max({c})))"
+    for c in METADATA_COLUMNS)
+
+METADATA_DUPLICATE_IDS_SQL = """
+SELECT id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows FROM (
+  SELECT *, count(*) AS n FROM movies_metadata WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING sum(n) >= 2
+"""
+
+METADATA_MISSING_TITLES_SQL = """
+SELECT id, imdb_id, title FROM movies_metadata WHERE title IS NULL OR title = ''
+"""
+
+DESCRIBE_POPULARITY_SQL = """
+WITH v AS (SELECT TRY_CAST(popularity AS DOUBLE) AS x FROM movies_metadata
+           WHERE adult = 'False' AND TRY_CAST(popularity AS DOUBLE) IS NOT NULL)
+SELECT count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       max(x) AS max FROM v
+"""

@@ -218,3 +218,38 @@ def unrated_films(spark: SparkSession, sf_dir: str) -> DataFrame:
     films = meta.select(F.col("id").try_cast("bigint").alias("id"), "imdb_id", "title")
     rated = load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull()).select("movieId").distinct()
     return films.join(rated, films["id"] == rated["movieId"], "left_anti")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PAGE_METADATA_MATCH_SQL = f"""WITH {W._FILMS},
+meta AS (SELECT imdb_id FROM movies_metadata WHERE adult = 'False')
+SELECT (SELECT count(*) FROM kept)::BIGINT AS pages,
+       (SELECT count(*) FROM kept WHERE imdb_id IN (SELECT imdb_id FROM meta))::BIGINT AS matched_pages,
+       (SELECT count(*) FROM kept k JOIN meta m ON k.imdb_id = m.imdb_id)::BIGINT AS pairs,
+       (SELECT count(*) FROM meta)::BIGINT AS metadata_rows,
+       (SELECT count(*) FROM meta WHERE imdb_id IS NULL
+           OR imdb_id NOT IN (SELECT imdb_id FROM kept WHERE imdb_id IS NOT NULL))::BIGINT AS unmatched_metadata
+"""
+
+TITLE_MISMATCHES_SQL = f"""WITH {W._FILMS}
+SELECT k.imdb_id, k.pos, {W._text('title', 'k.record')} AS title_wiki, m.title AS title_kaggle
+FROM kept k JOIN movies_metadata m ON k.imdb_id = m.imdb_id AND m.adult = 'False'
+WHERE {W._text('title', 'k.record')} IS DISTINCT FROM m.title
+   OR {W._text('title', 'k.record')} IS NULL OR m.title IS NULL
+"""
+
+UNRATED_FILMS_SQL = """
+SELECT TRY_CAST(id AS BIGINT) AS id, imdb_id, title FROM movies_metadata
+WHERE adult = 'False' AND regexp_full_match(id, '[0-9]+')
+  AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movieId = TRY_CAST(id AS BIGINT))
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*)::BIGINT AS rows, count(DISTINCT userId)::BIGINT AS users FROM ratings
+WHERE movieId IS NOT NULL AND movieId NOT IN (
+  SELECT TRY_CAST(id AS BIGINT) FROM movies_metadata
+  WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL)
+GROUP BY movieId
+"""

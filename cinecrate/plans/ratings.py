@@ -215,3 +215,109 @@ def late_arrivals(df: DataFrame, allowed_lateness_s: int = 86_400, block_rows: i
 def late_rating_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rating rows that arrived more than a day behind the latest timestamp seen before them."""
     return late_arrivals(load_ratings(spark, sf_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names): what
+# each job returns, stated independently of the Spark plans above.
+
+RATING_COUNTS_SQL = """
+SELECT movieId, rating, count(userId)::BIGINT AS n
+FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId, rating
+"""
+
+TYPED_RATINGS_SQL = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) AS rated_at FROM ratings
+"""
+
+RATINGS_DESCRIBE_SQL = """
+SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS stddev,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS p25, quantile_cont(rating, 0.5) AS p50,
+       quantile_cont(rating, 0.75) AS p75, max(rating) AS max
+FROM ratings
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT rating AS x FROM ratings WHERE rating IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 10.0 AS w FROM v),
+b AS (SELECT k::INT AS bin, lo + (k - 1) * w AS lower, lo + k * w AS upper, w, hi
+      FROM s, range(1, 11) t(k) WHERE lo IS NOT NULL)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE CASE WHEN b.w = 0 THEN b.bin = 1
+            ELSE x >= b.lower AND (x < b.upper OR (b.bin = 10 AND x <= b.hi))
+                 AND (b.bin = 1 OR x >= b.lower) END)::BIGINT AS rows
+FROM b
+"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT rating, count(*)::BIGINT AS rows,
+       row_number() OVER (ORDER BY count(*) DESC, rating)::INT AS rank
+FROM ratings WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+RATINGS_DEDUPE_SQL = """
+SELECT DISTINCT userId, movieId, rating, "timestamp" FROM ratings
+"""
+
+ALL_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM ratings
+"""
+
+RATINGS_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT userId, movieId, rating, "timestamp",
+    CASE WHEN userId IS NULL THEN 'userId'
+         WHEN movieId IS NULL THEN 'movieId'
+         WHEN rating IS NULL OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'rating'
+         WHEN "timestamp" IS NULL OR "timestamp" <= 0 THEN 'timestamp' END AS reason
+  FROM ratings) WHERE reason IS NOT NULL
+"""
+
+CURRENT_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM ratings
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId
+                           ORDER BY "timestamp" DESC, rating DESC NULLS LAST) = 1
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT userId, count(*)::BIGINT AS ratings, count(DISTINCT movieId)::BIGINT AS films,
+       avg(rating) AS mean_rating,
+       min("timestamp") FILTER (WHERE "timestamp" > 0) AS first_ts,
+       max("timestamp") FILTER (WHERE "timestamp" > 0) AS last_ts
+FROM ratings WHERE userId IS NOT NULL GROUP BY userId
+"""
+
+FILM_RATING_SUMMARY_SQL = """
+SELECT movieId, count(*)::BIGINT AS ratings, count(DISTINCT userId)::BIGINT AS users,
+       avg(rating) AS mean_rating,
+       min("timestamp") FILTER (WHERE "timestamp" > 0) AS first_ts,
+       max("timestamp") FILTER (WHERE "timestamp" > 0) AS last_ts
+FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId
+"""
+
+TOP_FILMS_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, movieId)::INT AS rank, movieId,
+       count(*)::BIGINT AS ratings
+FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId
+ORDER BY rank LIMIT 20
+"""
+
+RATINGS_PER_YEAR_SQL = """
+SELECT year(make_timestamp("timestamp" * 1000000))::INT AS year, count(*)::BIGINT AS ratings,
+       avg(rating) AS mean_rating, count(DISTINCT userId)::BIGINT AS users
+FROM ratings WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+RATINGS_BY_YEAR_SQL = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) AS rated_at,
+       year(make_timestamp("timestamp" * 1000000))::INT AS year
+FROM ratings
+"""
+
+DAILY_RATINGS_SQL = """
+SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, count(*)::BIGINT AS ratings,
+       avg(rating) AS mean_rating
+FROM ratings WHERE "timestamp" > 0 GROUP BY 1
+"""

@@ -393,3 +393,164 @@ def wiki_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     nulls = profile.null_profile(table.drop("pos"))
     return nulls.select("column_name", rows.alias("rows"), "nulls", "non_null",
                         (F.col("nulls") < rows * F.lit(0.9)).alias("kept"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). DuckDB
+# regular expressions are RE2, so white space and digits are spelled out as
+# the Unicode classes the Spark patterns use.
+
+_WS = r"[\s\p{Z}\x{85}\x{0B}]"
+_DIGIT = r"\p{Nd}"
+
+
+def _re2(pattern: str) -> str:
+    return pattern.replace(r"\s", _WS).replace(r"\d", _DIGIT)
+
+
+def _path(key: str) -> str:
+    return '$."' + key + '"'
+
+
+def _has(key: str) -> str:
+    return f"list_contains(json_keys(record), '{key}')"
+
+
+def _text(key: str, src: str = "record") -> str:
+    p = _path(key)
+    return (f"CASE json_type({src}, '{p}') WHEN 'VARCHAR' THEN json_extract_string({src}, '{p}') "
+            f"WHEN 'NULL' THEN NULL ELSE json_extract({src}, '{p}')::VARCHAR END")
+
+
+def _flat(key: str) -> str:
+    p = _path(key)
+    return (f"CASE json_type(record, '{p}') WHEN 'VARCHAR' THEN json_extract_string(record, '{p}') "
+            f"WHEN 'ARRAY' THEN array_to_string(json_extract_string(record, '{p}[*]'), ' ') "
+            f"WHEN 'NULL' THEN NULL ELSE json_extract(record, '{p}')::VARCHAR END")
+
+
+_PARSED = """parsed AS (
+  SELECT pos, record FROM wiki_movies
+  WHERE coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false))"""
+
+_IMDB = ("CASE WHEN json_type(record, '$.imdb_link') = 'VARCHAR' THEN "
+         "nullif(regexp_extract(json_extract_string(record, '$.imdb_link'), 'tt[0-9]{7}'), '') END")
+
+_FILMS = _PARSED + f""",
+films AS (
+  SELECT pos, record, {_IMDB} AS imdb_id FROM parsed
+  WHERE ({_has('Director')} OR {_has('Directed by')}) AND {_has('imdb_link')}
+    AND NOT {_has('No. of episodes')}),
+kept AS (SELECT * FROM films QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY pos) = 1)"""
+
+WIKI_HEAD_SQL = "SELECT pos, record FROM wiki_movies ORDER BY pos LIMIT 5"
+
+WIKI_PARSE_FAILURES_SQL = f"WITH {_PARSED} SELECT pos, record FROM wiki_movies WHERE pos NOT IN (SELECT pos FROM parsed)"
+
+WIKI_VALID_PAGES_SQL = f"WITH {_FILMS} SELECT pos, imdb_id FROM kept"
+
+WIKI_STAGE_COUNTS_SQL = f"""WITH {_FILMS}
+SELECT 'raw' AS stage, count(*)::BIGINT AS rows FROM wiki_movies
+UNION ALL SELECT 'parsed', count(*)::BIGINT FROM parsed
+UNION ALL SELECT 'films', count(*)::BIGINT FROM films
+UNION ALL SELECT 'deduplicated', count(*)::BIGINT FROM kept"""
+
+WIKI_KEY_INVENTORY_SQL = f"""WITH {_PARSED},
+k AS (SELECT record, unnest(json_keys(record)) AS key FROM parsed)
+SELECT key, count(*)::BIGINT AS pages,
+       count(*) FILTER (WHERE json_type(record, '$."' || key || '"') <> 'NULL')::BIGINT AS non_null
+FROM k GROUP BY key"""
+
+WIKI_VALUE_TYPES_SQL = f"""WITH {_PARSED},
+k AS (SELECT record, unnest(json_keys(record)) AS key FROM parsed),
+t AS (SELECT key, json_type(record, '$."' || key || '"') AS t FROM k)
+SELECT key, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+                   WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
+       count(*)::BIGINT AS pages
+FROM t GROUP BY ALL"""
+
+WIKI_ALT_TITLES_SQL = f"""WITH {_FILMS},
+alt(alt_key) AS (VALUES {", ".join("('" + k + "')" for k in ALT_TITLE_KEYS)})
+SELECT pos, alt_key,
+  CASE json_type(record, '$."' || alt_key || '"') WHEN 'VARCHAR' THEN json_extract_string(record, '$."' || alt_key || '"')
+       WHEN 'NULL' THEN NULL ELSE json_extract(record, '$."' || alt_key || '"')::VARCHAR END AS value
+FROM films JOIN alt ON list_contains(json_keys(record), alt_key)"""
+
+
+def _merged(target: str, aliases) -> str:
+    order = [*aliases, target]
+    cases = " ".join(f"WHEN {_has(k)} THEN {_text(k)}" for k in order)
+    return f"CASE {cases} END"
+
+
+WIKI_MERGE_ALIASES_SQL = f"WITH {_FILMS} SELECT pos, " + ", ".join(
+    f"{_merged(t, a)} AS {ALIAS_OUTPUT_NAMES[t]}" for t, a in ALIAS_RULES) + " FROM films"
+
+WIKI_CAST_MEMBERS_SQL = f"""WITH {_FILMS},
+lists AS (
+  SELECT pos, imdb_id, CASE
+           WHEN json_type(record, '$.Starring') IS NULL OR json_type(record, '$.Starring') = 'NULL' THEN NULL
+           WHEN json_type(record, '$.Starring') = 'ARRAY' THEN json_extract(record, '$.Starring[*]')
+           ELSE [json_extract(record, '$.Starring')] END AS items
+  FROM kept),
+items AS (SELECT pos, imdb_id, unnest(range(1, len(items) + 1)) AS ord, unnest(items) AS item FROM lists)
+SELECT pos, imdb_id, ord::INT AS ord,
+  CASE json_type(item) WHEN 'VARCHAR' THEN json_extract_string(item, '$') WHEN 'NULL' THEN NULL
+       ELSE item::VARCHAR END AS name
+FROM items"""
+
+WIKI_LANGUAGE_COUNTS_SQL = f"""WITH {_FILMS}
+SELECT value, count(*)::BIGINT AS pages FROM (SELECT {_text('Language')} AS value FROM kept)
+WHERE value IS NOT NULL GROUP BY value"""
+
+WIKI_NEAR_DUPLICATES_SQL = f"""WITH {_PARSED},
+ids AS (SELECT pos, record, {_IMDB} AS imdb_id FROM parsed)
+SELECT imdb_id, count(*)::BIGINT AS pages, count(DISTINCT record)::BIGINT AS distinct_texts,
+       min(pos) AS first_pos, max(pos) AS last_pos
+FROM ids WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) >= 2"""
+
+
+def _field_texts(field: str) -> str:
+    return f"""WITH {_PARSED},
+texts AS (SELECT pos, {_flat(field)} AS text FROM parsed
+          WHERE json_type(record, '{_path(field)}') IS NOT NULL
+            AND json_type(record, '{_path(field)}') <> 'NULL')"""
+
+
+_DATE_ALT = "(" + "|".join(_re2(f) for f in P.DATE_FORMS) + ")"
+
+
+def _date_of(m: str) -> str:
+    f1, f2, f3, f4 = (_re2(f) for f in P.DATE_FORMS)
+    spaced = f"regexp_replace({m}, '{_WS}', ' ', 'g')"
+    return f"""CASE WHEN regexp_full_match({m}, '{f1}') THEN CAST(try_strptime({spaced}, '%B %d, %Y') AS DATE)
+  WHEN regexp_full_match({m}, '{f2}') THEN CAST(try_strptime(substr({m}, 1, 4) || '-' || substr({m}, 6, 2)
+       || '-' || substr({m}, 9, 2), '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({m}, '{f3}') THEN CAST(try_strptime('1 ' || {spaced}, '%d %B %Y') AS DATE)
+  WHEN regexp_full_match({m}, '{f4}') THEN CAST(try_strptime({m} || '-01-01', '%Y-%m-%d') AS DATE) END"""
+
+
+PARSE_RELEASE_DATE_SQL = _field_texts("Release date") + f"""
+SELECT pos, text AS raw, {_date_of(f"regexp_extract(text, '{_DATE_ALT}', 1)")} AS release_date FROM texts"""
+
+RELEASE_DATE_FORM_COVERAGE_SQL = _field_texts("Release date") + "\n" + " UNION ALL ".join(
+    [f"SELECT 'form{i + 1}' AS form, count(*) FILTER (WHERE regexp_matches(text, '{_re2(f)}'))::BIGINT AS texts "
+     f"FROM texts" for i, f in enumerate(P.DATE_FORMS)]
+    + ["SELECT 'none', count(*) FILTER (WHERE NOT (" + " OR ".join(
+        f"regexp_matches(text, '{_re2(f)}')" for f in P.DATE_FORMS) + "))::BIGINT FROM texts",
+       "SELECT 'all', count(*)::BIGINT FROM texts"])
+
+_DUR = _re2(P.DURATION)
+
+
+def _dur_group(i: int) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract(text, '{_DUR}', {i}), '') AS DOUBLE), 0)"
+
+
+PARSE_RUNNING_TIME_SQL = _field_texts("Running time") + f"""
+SELECT pos, text AS raw,
+  CASE WHEN {_dur_group(3)} <> 0 THEN {_dur_group(3)} ELSE {_dur_group(1)} * 60 + {_dur_group(2)} END AS minutes
+FROM texts"""
+
+RUNNING_TIME_UNMATCHED_SQL = _field_texts("Running time") + f"""
+SELECT pos, text FROM texts WHERE NOT regexp_matches(text, '{_DUR}')"""
