@@ -6,6 +6,8 @@ per line, or a JSON array per file) and headed CSV files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +33,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# "scheme:///path" and "scheme:/path" name the same file; scans report the latter.
+_EMPTY_AUTHORITY = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):///")
+
+
+def _normal_path(path: str) -> str:
+    return _EMPTY_AUTHORITY.sub(r"\1:/", path)
+
+
+def _normal_path_col(col):
+    return F.regexp_replace(col, _EMPTY_AUTHORITY.pattern, "$1:/")
+
+
 def _file_ordinals(spark: SparkSession, df: DataFrame) -> DataFrame:
     """(file_path, ordinal) for the input files, numbered in path order.
 
     The listing is the one the driver already holds for planning the scan,
     so its size is the number of files, not the data size.
     """
-    files = sorted(df.inputFiles())
+    files = sorted({_normal_path(p) for p in df.inputFiles()})
     return spark.createDataFrame([(p, i) for i, p in enumerate(files)], "file_path string, ordinal long")
 
 
@@ -50,7 +64,8 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     text, including malformed ones, so they can be parsed and quarantined
     record by record; blank lines are skipped.
     """
-    whole = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file_path"))
+    whole = spark.read.text(path, wholetext=True).select(
+        "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
     ordinals = F.broadcast(_file_ordinals(spark, whole))
     lines = whole.join(ordinals, "file_path").select(
         "ordinal", F.posexplode(F.split(F.col("value"), "\n")).alias("line", "record"))
@@ -65,7 +80,8 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     A file that is not a valid JSON array fails the read, rather than
     silently losing the whole file. ``record`` is each element's compact JSON.
     """
-    whole = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file_path"))
+    whole = spark.read.text(path, wholetext=True).select(
+        "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
     ordinals = F.broadcast(_file_ordinals(spark, whole))
     arr = F.parse_json(F.col("value"))
     elements = F.variant_get(arr, "$", "array<variant>")
