@@ -17,15 +17,17 @@ def _lit_path(key: str) -> str:
     return f'$["{escaped}"]'
 
 
-def parse_object(record: Column) -> Column:
-    """The record as a VARIANT when it is one complete JSON object, else null.
+def parse_wrapped(record: Column) -> Column:
+    """The record parsed inside a two-element array whose second element is a sentinel.
 
-    The text is parsed inside a two-element array whose second element is a
-    sentinel, so trailing text after the object (which a bare parse would
-    ignore) makes the array longer or invalid and the record is rejected.
-    Truncated text, arrays, strings, numbers and JSON null give null too.
+    A bare parse stops after the first complete value and ignores trailing
+    text; inside the array, trailing text makes the array longer or invalid.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), record, F.lit("\n,0]")))
+    return F.try_parse_json(F.concat(F.lit("["), record, F.lit("\n,0]")))
+
+
+def object_of_wrapped(wrapped: Column) -> Column:
+    """The object from ``parse_wrapped`` when the record was exactly one JSON object, else null."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     sentinel_ok = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & \
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
@@ -33,6 +35,15 @@ def parse_object(record: Column) -> Column:
     return F.when(sentinel_ok & is_object, first)
 
 
+def parse_object(record: Column) -> Column:
+    """The record as a VARIANT when it is one complete JSON object, else null.
+
+    Truncated text, trailing text, arrays, strings, numbers and JSON null
+    give null.
+    """
+    return object_of_wrapped(parse_wrapped(record))
+
+
 def get_value(v: Column, key: str) -> Column:
     """The VARIANT value of a key; SQL null when the key is absent."""
     return F.variant_get(v, _lit_path(key), "variant")

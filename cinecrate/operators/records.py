@@ -16,9 +16,26 @@ from pyspark.sql import functions as F
 from cinecrate.functions import json_values as J
 
 
+def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column that is computed once per row, however many filters read it.
+
+    The optimizer substitutes a projected expression into every filter that
+    reads the column, so an expensive expression (a JSON parse) read by
+    several predicates would run several times per row. Produced by a
+    one-element generator, the value is a plain input column for everything
+    above it. Rows are neither added nor dropped.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_records(df: DataFrame, record_col: str = "record", into: str = "v") -> DataFrame:
-    """Add the parsed object of each record as a VARIANT (null when not an object)."""
-    return df.withColumn(into, J.parse_object(F.col(record_col)))
+    """Add the parsed object of each record as a VARIANT (null when not an object).
+
+    The text is parsed exactly once per record; see ``with_column_once``.
+    """
+    wrapped = with_column_once(df, "_wrapped", J.parse_wrapped(F.col(record_col)))
+    parsed = with_column_once(wrapped, into, J.object_of_wrapped(F.col("_wrapped")))
+    return parsed.drop("_wrapped")
 
 
 def split_parsed(df: DataFrame, v_col: str = "v") -> tuple[DataFrame, DataFrame]:
@@ -52,7 +69,7 @@ def filter_by_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[s
 
 def to_key_map(df: DataFrame, v_col: str = "v", into: str = "m") -> DataFrame:
     """Add the object's top-level keys and values as MAP<STRING, VARIANT>."""
-    return df.withColumn(into, J.as_map(F.col(v_col)))
+    return with_column_once(df, into, J.as_map(F.col(v_col)))
 
 
 def nest_keys(df: DataFrame, keys: Sequence[str], into: str, map_col: str = "m") -> DataFrame:
@@ -124,3 +141,26 @@ def value_type_profile(df: DataFrame, map_col: str = "m") -> DataFrame:
     exploded = df.select(F.explode(F.col(map_col)).alias("key", "value"))
     return (exploded.select("key", J.json_type(F.col("value")).alias("json_type"))
             .groupBy("key", "json_type").agg(F.count(F.lit(1)).alias("pages")))
+
+
+def add_money(df: DataFrame, text_col: str, into: str, strip_citation_marks: bool = False) -> DataFrame:
+    """Add dollars parsed from a free-text column; the matched amount is found once per row."""
+    from cinecrate.functions import parsers as P
+    text = P.collapse_ranges(F.col(text_col))
+    if strip_citation_marks:
+        text = P.strip_citations(text)
+    staged = with_column_once(df, "_amount", P.money_match(text))
+    return staged.withColumn(into, P.money_value(F.col("_amount"))).drop("_amount")
+
+
+def add_release_date(df: DataFrame, text_col: str, into: str) -> DataFrame:
+    """Add a date parsed from a free-text column; the matched form is found once per row."""
+    from cinecrate.functions import parsers as P
+    staged = with_column_once(df, "_date_text", P.date_match(F.col(text_col)))
+    return staged.withColumn(into, P.date_value(F.col("_date_text"))).drop("_date_text")
+
+
+def add_minutes(df: DataFrame, text_col: str, into: str) -> DataFrame:
+    """Add minutes parsed from a free-text running time."""
+    from cinecrate.functions import parsers as P
+    return df.withColumn(into, P.parse_minutes(F.col(text_col)))

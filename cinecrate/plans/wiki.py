@@ -72,7 +72,7 @@ def film_filter(v_col: str = "v") -> Column:
 def with_imdb_id(df: DataFrame, v_col: str = "v") -> DataFrame:
     """Add ``imdb_id``: the first tt+7 digits in the link when the link is a string."""
     link = J.string_value(J.get_value(F.col(v_col), "imdb_link"))
-    return df.withColumn("imdb_id", P.extract_imdb_id(link))
+    return records.with_column_once(df, "imdb_id", P.extract_imdb_id(link))
 
 
 def film_pages(pages: DataFrame) -> DataFrame:
@@ -102,30 +102,26 @@ def field_texts(pages: DataFrame, field: str) -> DataFrame:
 
 def parse_box_office(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box office text to dollars: (pos, raw, box_office)."""
-    texts = field_texts(load_pages(spark, sf_dir), "Box office")
-    return texts.select("pos", F.col("text").alias("raw"),
-                        P.parse_money(F.col("text")).alias("box_office"))
+    texts = field_texts(load_pages(spark, sf_dir), "Box office").withColumnRenamed("text", "raw")
+    return records.add_money(texts, "raw", "box_office")
 
 
 def parse_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Budget text to dollars, ignoring citation markers: (pos, raw, budget)."""
-    texts = field_texts(load_pages(spark, sf_dir), "Budget")
-    return texts.select("pos", F.col("text").alias("raw"),
-                        P.parse_money(F.col("text"), strip_citation_marks=True).alias("budget"))
+    texts = field_texts(load_pages(spark, sf_dir), "Budget").withColumnRenamed("text", "raw")
+    return records.add_money(texts, "raw", "budget", strip_citation_marks=True)
 
 
 def parse_release_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release date text to a date by the four accepted forms: (pos, raw, release_date)."""
-    texts = field_texts(load_pages(spark, sf_dir), "Release date")
-    return texts.select("pos", F.col("text").alias("raw"),
-                        P.parse_release_date(F.col("text")).alias("release_date"))
+    texts = field_texts(load_pages(spark, sf_dir), "Release date").withColumnRenamed("text", "raw")
+    return records.add_release_date(texts, "raw", "release_date")
 
 
 def parse_running_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running time text to minutes: (pos, raw, minutes); no match gives 0."""
-    texts = field_texts(load_pages(spark, sf_dir), "Running time")
-    return texts.select("pos", F.col("text").alias("raw"),
-                        P.parse_minutes(F.col("text")).alias("minutes"))
+    texts = field_texts(load_pages(spark, sf_dir), "Running time").withColumnRenamed("text", "raw")
+    return records.add_minutes(texts, "raw", "minutes")
 
 
 def _money_texts(pages: DataFrame) -> DataFrame:
@@ -328,12 +324,6 @@ def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
     """
     table = page_table(pages)
     table, kept = drop_sparse_columns(table, threshold, protect=("pos", "imdb_id", *REQUIRED_PAGE_COLUMNS))
-    parsed = {
-        "box_office": P.parse_money(J.flatten_text(F.col("`Box office`"))),
-        "budget": P.parse_money(J.flatten_text(F.col("Budget")), strip_citation_marks=True),
-        "release_date": P.parse_release_date(J.flatten_text(F.col("`Release date`"))),
-        "running_time": P.parse_minutes(J.flatten_text(F.col("`Running time`"))),
-    }
     raw = ("Box office", "Budget", "Release date", "Running time")
     out = [F.col("pos"), F.col("imdb_id")]
     for c in kept:
@@ -343,7 +333,16 @@ def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
             out.append(F.to_json(F.col("alt_titles")).alias("alt_titles"))
         else:
             out.append(J.value_as_text(F.col(f"`{c}`")).alias(c))
-    return table.select(*out, *[v.alias(k) for k, v in parsed.items()])
+    texts = [J.flatten_text(F.col(f"`{c}`")).alias(f"_text{i}") for i, c in enumerate(raw)]
+    return _add_parsed(table.select(*out, *texts)).drop(*[f"_text{i}" for i in range(4)])
+
+
+def _add_parsed(df: DataFrame) -> DataFrame:
+    """Parse the four free-text columns ``_text0`` to ``_text3`` (box office, budget, date, time)."""
+    df = records.add_money(df, "_text0", "box_office")
+    df = records.add_money(df, "_text1", "budget", strip_citation_marks=True)
+    df = records.add_release_date(df, "_text2", "release_date")
+    return records.add_minutes(df, "_text3", "running_time")
 
 
 def typed_pages(pages: DataFrame) -> DataFrame:
@@ -362,7 +361,7 @@ def typed_pages(pages: DataFrame) -> DataFrame:
              "Director": "director", "Starring": "starring", "Cinematography": "cinematography",
              "Editor(s)": "editors", "Writer(s)": "writers", "Composer(s)": "composers",
              "Based on": "based_on"}
-    return merged.select(
+    typed = merged.select(
         "pos", "imdb_id",
         J.value_as_text(val("url")).alias("url"),
         J.value_as_text(val("imdb_link")).alias("imdb_link"),
@@ -370,11 +369,10 @@ def typed_pages(pages: DataFrame) -> DataFrame:
         J.value_as_text(val("Language")).alias("Language"),
         J.value_as_text(val("Production company(s)")).alias("Production company(s)"),
         *[J.text_list(val(k)).alias(v) for k, v in lists.items()],
-        P.parse_money(J.flatten_text(val("Box office"))).alias("box_office"),
-        P.parse_money(J.flatten_text(val("Budget")), strip_citation_marks=True).alias("budget"),
-        P.parse_release_date(J.flatten_text(val("Release date"))).alias("release_date"),
-        P.parse_minutes(J.flatten_text(val("Running time"))).alias("running_time"),
+        *[J.flatten_text(val(k)).alias(f"_text{i}")
+          for i, k in enumerate(("Box office", "Budget", "Release date", "Running time"))],
     )
+    return _add_parsed(typed).drop(*[f"_text{i}" for i in range(4)])
 
 
 def clean_wiki(spark: SparkSession, sf_dir: str) -> DataFrame:
