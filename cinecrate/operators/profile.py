@@ -88,32 +88,30 @@ def describe_numeric(df: DataFrame, col: str) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between min and max, the last bin closed; empty bins kept.
 
-    min and max are scalar subqueries evaluated once; each value then gets its
-    bin from arithmetic, corrected so it agrees with the reported bounds.
+    min and max come from one scalar subquery, evaluated once and attached
+    to each value as a plain column; each value then gets its bin from
+    arithmetic, corrected so it agrees with the reported bounds.
     """
+    from cinecrate.operators.records import with_column_once
     values = df.select(_q(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    lo = values.select(F.min("x")).scalar()
-    hi = values.select(F.max("x")).scalar()
-    width = (hi - lo) / F.lit(float(bins))
+    stats = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
 
-    def lower(k):
-        return lo + (k - 1) * width
-
-    def upper(k):
-        return lo + k * width
+    def bounds(frame):
+        frame = with_column_once(frame, "_s", stats)
+        return frame, F.col("_s.lo"), (F.col("_s.hi") - F.col("_s.lo")) / F.lit(float(bins))
 
+    tagged, lo, width = bounds(values)
     raw = F.floor((F.col("x") - lo) / width).cast("int") + 1
     k = F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
-    k = F.when((k > 1) & (F.col("x") < lower(k)), k - 1).otherwise(k)
-    k = F.when((k < bins) & (F.col("x") >= upper(k)), k + 1).otherwise(k)
-    counts = values.select(k.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    spark = df.sparkSession
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    k = F.when((k > 1) & (F.col("x") < lo + (k - 1) * width), k - 1).otherwise(k)
+    k = F.when((k < bins) & (F.col("x") >= lo + k * width), k + 1).otherwise(k)
+    counts = tagged.select(k.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
+    grid, glo, gwidth = bounds(df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
     # No bins at all when there are no values.
-    grid = grid.filter(lo.isNotNull())
+    grid = grid.filter(glo.isNotNull()).select(
+        "bin", (glo + (F.col("bin") - 1) * gwidth).alias("lower"), (glo + F.col("bin") * gwidth).alias("upper"))
     return (grid.join(counts, "bin", "left")
-            .select("bin", lower(F.col("bin")).alias("lower"), upper(F.col("bin")).alias("upper"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+            .select("bin", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
 def compare_columns(df: DataFrame, x: str, y: str, fill=None) -> DataFrame:

@@ -143,14 +143,14 @@ def metadata_constant_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metadata_duplicate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids exported more than once, with the number of rows and of distinct rows.
 
-    Rows are first grouped on all columns (nulls equal), so each distinct row
-    becomes one group with its multiplicity; a second aggregation per id then
-    sums rows and counts the distinct ones.
+    Rows are compared by the SHA-256 digest of their JSON form (nulls
+    compare equal, every column counts), so the distinct count shuffles
+    32-byte digests instead of whole rows with long overviews.
     """
     df = load_metadata(spark, sf_dir).filter(F.col("id").isNotNull())
-    distinct_rows = df.groupBy(*METADATA_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (distinct_rows.groupBy("id")
-            .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in METADATA_COLUMNS])), 256)
+    return (df.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(digest).alias("distinct_rows"))
             .filter(F.col("rows") >= 2))
 
 

@@ -16,7 +16,8 @@ from cinecrate.operators.relational import (drop_where, fallback_value, fill_fro
                                             join_sources, rename_columns)
 from cinecrate.plans import metadata as M
 from cinecrate.plans import wiki as W
-from cinecrate.plans.ratings import load_ratings
+from cinecrate.plans.ratings import load_ratings, rating_counts
+from cinecrate.sources.sinks import stage
 
 # (metadata column, page column): metadata value, or the page's where metadata is 0.
 FALLBACK_PAIRS = (("runtime", "running_time"), ("budget_kaggle", "budget_wiki"), ("revenue", "box_office"))
@@ -90,18 +91,17 @@ def rating_value_label(value: float) -> str:
 def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add one count column per observed rating value; unrated films count 0.
 
-    Counts are aggregated per film first (map-side partial counts, one row
-    per film), then left-joined to the movies table, so the join never sees
-    the raw ratings. The list of observed rating values is a small distinct
-    aggregate that fixes the output schema.
+    The ratings are aggregated once to (film, rating value, count) with
+    map-side partial counts, and that small result is staged as a table in
+    the shared working folder. The observed values (which fix the output
+    schema) and the per-film pivot are both read from it, so the raw ratings
+    are scanned once and never meet the movies table.
     """
-    counted = ratings.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    values = sorted(r["rating"] for r in counted.select(F.col("rating") + F.lit(0.0)).toDF("rating")
-                    .distinct().collect())
+    counts = stage(rating_counts(ratings.withColumn("rating", F.col("rating") + F.lit(0.0))), "rating_counts")
+    values = sorted(r["rating"] for r in counts.select("rating").distinct().collect())
     labels = [rating_value_label(v) for v in values]
-    per_film = counted.groupBy("movieId").agg(*[
-        F.count_if((F.col("rating") == F.lit(v)) & F.col("userId").isNotNull()).alias(lbl)
-        for v, lbl in zip(values, labels)])
+    per_film = counts.groupBy("movieId").agg(*[
+        F.sum(F.when(F.col("rating") == F.lit(v), F.col("n"))).alias(lbl) for v, lbl in zip(values, labels)])
     joined = movies.join(per_film, movies["kaggle_id"] == per_film["movieId"], "left").drop("movieId")
     return joined.withColumns({lbl: F.coalesce(F.col(f"`{lbl}`"), F.lit(0)).cast("bigint") for lbl in labels})
 
@@ -201,14 +201,14 @@ def known_film_ids(metadata: DataFrame) -> DataFrame:
 def orphan_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings whose film has no metadata row, counted per film id.
 
-    Ratings are reduced to one row per (film, user) before the anti-join, so
-    the join and the final aggregation see pre-aggregated rows.
+    Ratings are first reduced to one row per film (rows and distinct users;
+    the distinct count is planned on (film, user) pairs, which spreads a hot
+    film over many tasks), so the anti-join only sees one row per film.
     """
     ratings = load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull())
-    per_user = ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_user.join(known_film_ids(M.load_metadata(spark, sf_dir)), "movieId", "left_anti")
-    return orphans.groupBy("movieId").agg(F.sum("n").cast("bigint").alias("rows"),
-                                          F.count("userId").alias("users"))
+    per_film = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"),
+                                              F.count_distinct("userId").alias("users"))
+    return per_film.join(known_film_ids(M.load_metadata(spark, sf_dir)), "movieId", "left_anti")
 
 
 def unrated_films(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cinecrate.functions import parsers as P
 from cinecrate.operators import profile, records
 from cinecrate.operators.relational import drop_sparse_columns
 from cinecrate.session import apply_job_conf, new_run_dir
+from cinecrate.sources.sinks import stage
 from cinecrate.sources.readers import read_table
 
 # Keys whose presence marks a film page: a director key, an IMDb link, and no
@@ -299,10 +300,12 @@ def deduplicated_merged(pages: DataFrame) -> DataFrame:
 def page_table(pages: DataFrame) -> DataFrame:
     """One column per key seen on deduplicated film pages, plus pos, imdb_id and alt_titles.
 
-    The key list is a small aggregate (one row per distinct key) that fixes
-    the table's schema; values stay VARIANT, with JSON null as SQL null.
+    The deduplicated records are staged as a table in the shared working
+    folder, because three jobs read them: the key list (a small aggregate,
+    one row per distinct key, that fixes the table's schema), the null
+    counts and the table itself. Values stay VARIANT, JSON null as SQL null.
     """
-    merged = deduplicated_merged(pages).persist()
+    merged = stage(deduplicated_merged(pages), "film_pages")
     keys = sorted(r["key"] for r in
                   merged.select(F.explode(F.map_keys("m")).alias("key")).distinct().collect())
     keys = sorted(set(keys) | set(REQUIRED_PAGE_COLUMNS))
@@ -334,15 +337,35 @@ def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
         else:
             out.append(J.value_as_text(F.col(f"`{c}`")).alias(c))
     texts = [J.flatten_text(F.col(f"`{c}`")).alias(f"_text{i}") for i, c in enumerate(raw)]
-    return _add_parsed(table.select(*out, *texts)).drop(*[f"_text{i}" for i in range(4)])
+    return _add_parsed(table.select(*out, *texts))
 
 
 def _add_parsed(df: DataFrame) -> DataFrame:
-    """Parse the four free-text columns ``_text0`` to ``_text3`` (box office, budget, date, time)."""
-    df = records.add_money(df, "_text0", "box_office")
-    df = records.add_money(df, "_text1", "budget", strip_citation_marks=True)
-    df = records.add_release_date(df, "_text2", "release_date")
-    return records.add_minutes(df, "_text3", "running_time")
+    """Parse the four free-text columns ``_text0`` to ``_text3`` (box office, budget, date, time).
+
+    The matched amounts and date text are found in one generator step, once
+    per row; the values are then computed from those plain columns.
+    """
+    matched = df.select("*", F.inline(F.array(F.struct(
+        P.money_match(P.collapse_ranges(F.col("_text0"))).alias("_box"),
+        P.money_match(P.strip_citations(P.collapse_ranges(F.col("_text1")))).alias("_budget"),
+        P.date_match(F.col("_text2")).alias("_date")))))
+    keep = [F.col(f"`{c}`") for c in df.columns if not c.startswith("_text")]
+    return matched.select(*keep,
+                          P.money_value(F.col("_box")).alias("box_office"),
+                          P.money_value(F.col("_budget")).alias("budget"),
+                          P.date_value(F.col("_date")).alias("release_date"),
+                          P.parse_minutes(F.col("_text3")).alias("running_time"))
+
+
+# Page keys the movies table uses, with their column names there.
+PAGE_TEXT_KEYS = {"url": "url", "imdb_link": "imdb_link", "title": "title", "Language": "Language",
+                  "Production company(s)": "Production company(s)"}
+PAGE_LIST_KEYS = {"Country": "country", "Distributor": "distributor", "Producer(s)": "producers",
+                  "Director": "director", "Starring": "starring", "Cinematography": "cinematography",
+                  "Editor(s)": "editors", "Writer(s)": "writers", "Composer(s)": "composers",
+                  "Based on": "based_on"}
+PAGE_PARSED_KEYS = ("Box office", "Budget", "Release date", "Running time")
 
 
 def typed_pages(pages: DataFrame) -> DataFrame:
@@ -350,29 +373,20 @@ def typed_pages(pages: DataFrame) -> DataFrame:
 
     Credits become ARRAY<STRING> (a string is one element); money, dates and
     running time are parsed. Unlike ``clean_pages`` the schema is fixed, so no
-    column discovery is needed.
+    column discovery is needed. Values are first taken out of the key map as
+    plain columns, so later expressions refer to columns, not to map lookups.
     """
     merged = deduplicated_merged(pages)
-
-    def val(k):
-        return J.present_value(F.element_at("m", F.lit(k)))
-
-    lists = {"Country": "country", "Distributor": "distributor", "Producer(s)": "producers",
-             "Director": "director", "Starring": "starring", "Cinematography": "cinematography",
-             "Editor(s)": "editors", "Writer(s)": "writers", "Composer(s)": "composers",
-             "Based on": "based_on"}
-    typed = merged.select(
+    keys = [*PAGE_TEXT_KEYS, *PAGE_LIST_KEYS, *PAGE_PARSED_KEYS]
+    values = merged.select("pos", "imdb_id", *[
+        J.present_value(F.element_at("m", F.lit(k))).alias(f"_v{i}") for i, k in enumerate(keys)])
+    v = {k: F.col(f"_v{i}") for i, k in enumerate(keys)}
+    typed = values.select(
         "pos", "imdb_id",
-        J.value_as_text(val("url")).alias("url"),
-        J.value_as_text(val("imdb_link")).alias("imdb_link"),
-        J.value_as_text(val("title")).alias("title"),
-        J.value_as_text(val("Language")).alias("Language"),
-        J.value_as_text(val("Production company(s)")).alias("Production company(s)"),
-        *[J.text_list(val(k)).alias(v) for k, v in lists.items()],
-        *[J.flatten_text(val(k)).alias(f"_text{i}")
-          for i, k in enumerate(("Box office", "Budget", "Release date", "Running time"))],
-    )
-    return _add_parsed(typed).drop(*[f"_text{i}" for i in range(4)])
+        *[J.value_as_text(v[k]).alias(name) for k, name in PAGE_TEXT_KEYS.items()],
+        *[J.text_list(v[k]).alias(name) for k, name in PAGE_LIST_KEYS.items()],
+        *[J.flatten_text(v[k]).alias(f"_text{i}") for i, k in enumerate(PAGE_PARSED_KEYS)])
+    return _add_parsed(typed)
 
 
 def clean_wiki(spark: SparkSession, sf_dir: str) -> DataFrame:

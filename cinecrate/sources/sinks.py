@@ -149,3 +149,16 @@ def resumable_load(df: DataFrame, target: str, chunk_rows: int = CHUNK_ROWS,
 def read_loaded(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     """The rows of a chunked load, without its chunk column."""
     return spark.read.parquet(target).select(*columns)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result as a Parquet table in the shared working folder; read it back.
+
+    Used where several jobs read one computed result: the lineage is cut,
+    later jobs start from the written files, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    from cinecrate.session import new_run_dir
+    target = new_run_dir(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
