@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecrate.operators import profile
+from cinecrate.operators import filters, profile
 from cinecrate.session import new_run_dir
 from cinecrate.sources.readers import read_table
 
@@ -90,7 +90,7 @@ def type_metadata(df: DataFrame) -> DataFrame:
                               F.regexp_replace(c("vote_count"), r"\.0$", "").cast("bigint")),
         "release_date": _strict(c("release_date"), "release_date", valid_date(c("release_date")),
                                 F.try_to_date(c("release_date"), "yyyy-MM-dd")),
-        "video": c("video").eqNullSafe("True"),
+        "video": filters.flag_to_boolean("video"),
     }
     guard = is_kept(c("adult"))
     out = [F.when(guard, typed[name]).alias(name) if name in typed else c(name)
@@ -118,8 +118,8 @@ def metadata_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metadata_adult_domain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows whose adult flag is neither 'True' nor 'False' (null included)."""
     df = load_metadata(spark, sf_dir)
-    outside = ~F.coalesce(F.col("adult").isin("True", "False"), F.lit(False))
-    return df.filter(outside).select("id", "imdb_id", "adult", "budget", "title")
+    return filters.filter_outside_domain(df, "adult", ["True", "False"]).select(
+        "id", "imdb_id", "adult", "budget", "title")
 
 
 def metadata_flag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def metadata_duplicate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metadata_missing_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows whose title is null or the empty string (spaces are a title)."""
     df = load_metadata(spark, sf_dir)
-    return df.filter(F.col("title").isNull() | (F.col("title") == "")).select("id", "imdb_id", "title")
+    return filters.filter_missing(df, "title", blank=True).select("id", "imdb_id", "title")
 
 
 def metadata_sample(spark: SparkSession, sf_dir: str, n: int = 5, seed: int = 42) -> DataFrame:

@@ -7,11 +7,13 @@ to the page's parsed value where metadata holds 0 (unknown).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
-from cinecrate.operators import profile
+from cinecrate.operators import filters, profile
 from cinecrate.operators.relational import (drop_where, fallback_value, fill_from_fallback,
                                             join_sources, rename_columns)
 from cinecrate.plans import metadata as M
@@ -47,6 +49,11 @@ def matched_pairs(pages: DataFrame, metadata: DataFrame) -> DataFrame:
     return join_sources(W.typed_pages(pages), M.type_metadata(metadata), "imdb_id")
 
 
+# Implausible pairs: page release after 1996-01-01, metadata release before 1965-01-01.
+OUTLIER_BOUNDS = {"release_date_wiki": (dt.date(1996, 1, 1), None),
+                  "release_date_kaggle": (None, dt.date(1965, 1, 1))}
+
+
 def outlier_condition():
     """Page release after 1996-01-01 while metadata release before 1965-01-01."""
     return (F.col("release_date_wiki") > F.lit("1996-01-01").cast("date")) & \
@@ -118,8 +125,8 @@ def _pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def release_date_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Matched pairs whose page date is after 1996-01-01 while the metadata date is before 1965-01-01."""
-    pairs = _pairs(spark, sf_dir)
-    return pairs.filter(outlier_condition()).select(
+    pairs = filters.filter_range(_pairs(spark, sf_dir), OUTLIER_BOUNDS)
+    return pairs.select(
         "imdb_id", "pos", "id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle")
 
 
@@ -156,7 +163,8 @@ def compare_money_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def kept_metadata(metadata: DataFrame) -> DataFrame:
-    return metadata.filter(M.is_kept(F.col("adult")))
+    """Metadata rows whose adult flag is exactly 'False' (the flag stays)."""
+    return filters.filter_equals(metadata, "adult", "False", drop=False)
 
 
 def title_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,9 +173,7 @@ def title_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = pages.filter(F.col("imdb_id").isNotNull()).select(
         "imdb_id", "pos", J.value_as_text(J.get_value(F.col("v"), "title")).alias("title_wiki"))
     meta = kept_metadata(M.load_metadata(spark, sf_dir)).select("imdb_id", F.col("title").alias("title_kaggle"))
-    pairs = pages.join(meta, "imdb_id")
-    return pairs.filter(~F.col("title_wiki").eqNullSafe(F.col("title_kaggle"))
-                        | F.col("title_wiki").isNull() | F.col("title_kaggle").isNull())
+    return filters.filter_mismatch(pages.join(meta, "imdb_id"), "title_wiki", "title_kaggle")
 
 
 def page_metadata_match(spark: SparkSession, sf_dir: str) -> DataFrame:

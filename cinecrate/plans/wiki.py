@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
 from cinecrate.functions import parsers as P
-from cinecrate.operators import profile, records
+from cinecrate.operators import filters, profile, records
 from cinecrate.operators.relational import drop_sparse_columns
 from cinecrate.session import apply_job_conf, new_run_dir
 from cinecrate.sources.sinks import stage
@@ -147,8 +147,7 @@ def money_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def money_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Money texts matching no accepted form, for review: (pos, field, text)."""
     texts = _money_texts(load_pages(spark, sf_dir))
-    scaled, grouped = P.money_form_flags(F.col("text"))
-    return texts.filter(~scaled & ~grouped)
+    return filters.filter_unmatched(texts, "text", [P.MONEY_SCALED, P.MONEY_GROUPED])
 
 
 def release_date_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,7 +166,7 @@ def release_date_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def running_time_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running-time texts the duration pattern does not match: (pos, text)."""
     texts = field_texts(load_pages(spark, sf_dir), "Running time")
-    return texts.filter(~P.duration_matches(F.col("text")))
+    return filters.filter_unmatched(texts, "text", [P.DURATION], ignore_case=False)
 
 
 def wiki_head(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:

@@ -81,3 +81,23 @@ def test_flatten_text_and_lists(spark):
                   J.text_list(J.get_value(v, "b")).alias("lb"), J.text_list(J.get_value(v, "a")).alias("la")).first()
     assert (r.a, r.b, r.c, r.d) == ("x y", "s", None, "5")
     assert r.lb == ["s"] and r.la == ["x", "y"]
+
+
+def test_small_filters(spark):
+    import datetime as dt
+    from cinecrate.operators import filters
+    df = spark.createDataFrame([(1, "a", "a", dt.date(2000, 1, 1)), (2, "", None, None), (3, None, "b", dt.date(1960, 1, 1))],
+                               "i int, s string, t string, d date")
+    ids = lambda frame: sorted(r.i for r in frame.collect())
+    assert ids(filters.filter_not_null(df, "s")) == [1, 2]
+    assert ids(filters.filter_missing(df, "s")) == [3]
+    assert ids(filters.filter_missing(df, "s", blank=True)) == [2, 3]
+    assert ids(filters.filter_outside_domain(df, "s", ["a"])) == [2, 3]
+    assert ids(filters.filter_mismatch(df, "s", "t")) == [2, 3]
+    assert ids(filters.filter_range(df, {"d": (dt.date(1965, 1, 1), None)})) == [1]
+    assert ids(filters.filter_equals(df, "s", "a", drop=False)) == [1]
+    assert filters.row_count(df).first().rows == 3
+    assert dict(map(tuple, filters.type_profile(df).collect()))["d"] == "date"
+    v = _pages(spark, [(1, '{"a": "x"}'), (2, '{"a": ["x"]}'), (3, '{"a": null}'), (4, '{}')])
+    v = v.select("pos", J.get_value(F.col("v"), "a").alias("a"))
+    assert [r.pos for r in filters.filter_non_string(v, "a").collect()] == [2]
