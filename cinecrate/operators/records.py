@@ -121,6 +121,8 @@ def first_per_key(df: DataFrame, key: str, order_col: str = "pos") -> DataFrame:
     shuffle instead of being sorted in one task.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
+    if not others:
+        return df.groupBy(key).agg(F.min(order_col).alias(order_col)).select(order_col, key)
     kept = (df.groupBy(key)
             .agg(F.min_by(F.struct(F.col(order_col), *[F.col(c) for c in others]),
                           F.col(order_col)).alias("_first")))
