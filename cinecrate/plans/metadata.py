@@ -185,6 +185,34 @@ def describe_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.describe_numeric(df.select(value.alias("popularity")), "popularity")
 
 
+# Metadata columns where 0 stands for "unknown" and the page value may fill in.
+ZERO_MEANS_UNKNOWN = ("budget", "revenue", "runtime")
+
+
+def metadata_unknown_zeros(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For kept rows, how many hold 0 (unknown), null, or a known value per fallback column.
+
+    These are the values the reconciliation tries to fill from the pages.
+    Text is read as a number where it is a plain decimal; other text counts
+    as unreadable.
+    """
+    kept = load_metadata(spark, sf_dir).filter(is_kept(F.col("adult")))
+    items = []
+    for name in ZERO_MEANS_UNKNOWN:
+        c = F.col(name)
+        number = F.when(_matches(c, PLAIN_DECIMAL), c.cast("double"))
+        items.append(F.struct(F.lit(name).alias("column_name"), c.isNull().alias("is_null"),
+                              (number == 0).alias("is_zero"),
+                              (c.isNotNull() & number.isNull()).alias("unreadable")))
+    cells = kept.select(F.explode(F.array(*items)).alias("s")).select("s.*")
+    return cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("is_zero").alias("zeros"),
+        F.count_if("is_null").alias("nulls"),
+        F.count_if("unreadable").alias("unreadable"),
+        F.count_if(~F.col("is_null") & ~F.col("unreadable") & ~F.col("is_zero")).alias("known"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -253,3 +281,14 @@ SELECT count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
        max(x) AS max FROM v
 """
+
+METADATA_UNKNOWN_ZEROS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS rows,
+           count(*) FILTER (WHERE TRY_CAST({c} AS DOUBLE) = 0
+                            AND regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?'))::BIGINT AS zeros,
+           count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls,
+           count(*) FILTER (WHERE {c} IS NOT NULL
+                            AND NOT regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?'))::BIGINT AS unreadable,
+           count(*) FILTER (WHERE regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?')
+                            AND TRY_CAST({c} AS DOUBLE) <> 0)::BIGINT AS known
+    FROM movies_metadata WHERE adult = 'False'""" for c in ZERO_MEANS_UNKNOWN)

@@ -217,6 +217,24 @@ def late_rating_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return late_arrivals(load_ratings(spark, sf_dir))
 
 
+def rating_scale_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per UTC year of the rating time: whole-star, half-star and off-scale ratings.
+
+    The rating scale gained half stars in 2003; half stars in earlier years,
+    and values off the 0.5-5.0 scale, point at bad rows. Rows with a null or
+    non-positive timestamp or a null rating are not counted.
+    """
+    df = load_ratings(spark, sf_dir).filter((F.col("timestamp") > 0) & F.col("rating").isNotNull())
+    year = F.year(epoch_to_timestamp(F.col("timestamp"))).cast("int")
+    on_scale = F.col("rating").isin(RATING_SCALE)
+    whole = on_scale & (F.col("rating") == F.floor("rating"))
+    return df.groupBy(year.alias("year")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_if(whole).alias("whole_stars"),
+        F.count_if(on_scale & ~whole).alias("half_stars"),
+        F.count_if(~on_scale).alias("off_scale"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names): what
 # each job returns, stated independently of the Spark plans above.
@@ -321,3 +339,11 @@ SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, count(*)::BIG
        avg(rating) AS mean_rating
 FROM ratings WHERE "timestamp" > 0 GROUP BY 1
 """
+
+RATING_SCALE_BY_YEAR_SQL = """
+SELECT year(make_timestamp("timestamp" * 1000000))::INT AS year, count(*)::BIGINT AS ratings,
+       count(*) FILTER (WHERE rating IN (1.0, 2.0, 3.0, 4.0, 5.0))::BIGINT AS whole_stars,
+       count(*) FILTER (WHERE rating IN (0.5, 1.5, 2.5, 3.5, 4.5))::BIGINT AS half_stars,
+       count(*) FILTER (WHERE rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))::BIGINT AS off_scale
+FROM ratings WHERE "timestamp" > 0 AND rating IS NOT NULL GROUP BY 1
+"""

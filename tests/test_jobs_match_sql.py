@@ -59,6 +59,8 @@ CASES = {
     "page_metadata_match": (MV.page_metadata_match, MV.PAGE_METADATA_MATCH_SQL),
     "unrated_films": (MV.unrated_films, MV.UNRATED_FILMS_SQL),
     "orphan_ratings": (MV.orphan_ratings, MV.ORPHAN_RATINGS_SQL),
+    "rating_scale_by_year": (R.rating_scale_by_year, R.RATING_SCALE_BY_YEAR_SQL),
+    "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
 }
 
 
