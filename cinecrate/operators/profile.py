@@ -61,27 +61,97 @@ def value_counts(df: DataFrame, col: str, count_name: str = "rows",
     return counts
 
 
+# Distinct values of a bracket small enough to resolve on the driver.
+BRACKET_LIMIT = 100_000
+SKETCH_ACCURACY = 10_000
+
+
+def _value_at_ranks(values: DataFrame, ranks: list[int], n: int, offset: int = 0) -> dict:
+    """Exact values at 0-based ranks of column ``x``; ``values`` holds ranks offset .. offset+n-1.
+
+    Each rank is bracketed by a quantile sketch whose rank error is at most
+    1/SKETCH_ACCURACY of the rows. One aggregate counts the rows below every
+    bracket, and one aggregate lists the distinct values inside the brackets
+    with their counts; when that list has at most BRACKET_LIMIT entries the
+    ranks are resolved from it, otherwise each bracket is narrowed again the
+    same way. Memory on the driver and in every task stays bounded however
+    many rows or distinct values there are; all work is three jobs a level.
+    """
+    eps = 1.0 / SKETCH_ACCURACY
+    probes = []
+    for r in ranks:
+        p = (r - offset) / max(n - 1, 1)
+        probes += [max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)]
+    bounds = values.agg(F.percentile_approx("x", probes, SKETCH_ACCURACY)).first()[0]
+    brackets = [(bounds[2 * i], bounds[2 * i + 1]) for i in range(len(ranks))]
+    x = F.col("x")
+    below = values.agg(*[F.count_if(x < lo) for lo, _ in brackets]).first()
+    inside = F.lit(False)
+    for lo, hi in brackets:
+        inside = inside | ((x >= lo) & (x <= hi))
+    freq = values.filter(inside).groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+    listed = freq.limit(BRACKET_LIMIT + 1).collect()
+    out = {}
+    if len(listed) <= BRACKET_LIMIT:
+        listed.sort(key=lambda row: row["x"])
+        for i, (r, (lo, hi)) in enumerate(zip(ranks, brackets)):
+            seen = offset + below[i]
+            for row in listed:
+                if lo <= row["x"] <= hi:
+                    seen += row["n"]
+                    if seen > r:
+                        out[r] = row["x"]
+                        break
+        return out
+    for i, (r, (lo, hi)) in enumerate(zip(ranks, brackets)):
+        band = values.filter((x >= lo) & (x <= hi))
+        out[r] = _value_at_ranks(band, [r], band.count(), offset + below[i])[r]
+    return out
+
+
+def exact_quantiles(values: DataFrame, qs: list[float], n: int) -> list:
+    """Quantiles of column ``x`` by linear interpolation at q * (n - 1), exactly."""
+    if n == 0:
+        return [None] * len(qs)
+    ranks = sorted({int(q * (n - 1)) for q in qs} | {min(int(q * (n - 1)) + 1, n - 1) for q in qs})
+    # Few distinct values (ratings have about ten): resolve from their counts.
+    listed = values.groupBy("x").agg(F.count(F.lit(1)).alias("n")).limit(BRACKET_LIMIT + 1).collect()
+    if len(listed) <= BRACKET_LIMIT:
+        at, seen, pending = {}, 0, list(ranks)
+        for row in sorted(listed, key=lambda row: row["x"]):
+            seen += row["n"]
+            while pending and seen > pending[0]:
+                at[pending.pop(0)] = row["x"]
+    else:
+        at = _value_at_ranks(values, ranks, n)
+    out = []
+    for q in qs:
+        pos = q * (n - 1)
+        k = int(pos)
+        frac = pos - k
+        v = at[k] if frac == 0 else at[k] + (at[min(k + 1, n - 1)] - at[k]) * frac
+        out.append(float(v))
+    return out
+
+
 def describe_numeric(df: DataFrame, col: str) -> DataFrame:
     """count, mean, sample stddev, min, interpolated quartiles and max of a column.
 
-    Quartiles are exact (linear interpolation at q * (count - 1)). They are
-    computed from the per-value frequencies, so the aggregation buffer grows
-    with the number of distinct values, not with the number of rows.
+    Quartiles are exact (linear interpolation at q * (count - 1)), found by
+    bracketed selection (``exact_quantiles``) rather than by holding every
+    value in one aggregation buffer.
     """
     values = df.select(_q(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    freq = values.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    quart = freq.agg(F.percentile(F.col("x"), [0.25, 0.5, 0.75], F.col("n")).alias("q"))
     moments = values.agg(F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"),
                          F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"),
                          F.max("x").alias("max"))
-    q = quart.scalar()
+    first = moments.first()
+    q = exact_quantiles(values, [0.25, 0.5, 0.75], first["count"])
     return moments.select(
         "count", "mean",
         F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
         "min",
-        F.when(F.col("count") > 0, q[0]).alias("p25"),
-        F.when(F.col("count") > 0, q[1]).alias("p50"),
-        F.when(F.col("count") > 0, q[2]).alias("p75"),
+        *[F.lit(v).cast("double").alias(name) for v, name in zip(q, ("p25", "p50", "p75"))],
         "max")
 
 

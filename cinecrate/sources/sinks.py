@@ -88,6 +88,8 @@ def reports_frame(spark: SparkSession, reports: list[LoadReport], names: list[st
 
 
 PROGRESS_DIR = "_load_progress"
+# Chunk ids (about 40 bytes each) broadcast to every task at most.
+BROADCAST_CHUNK_LIMIT = 200_000
 CHUNK_COL = "_chunk"
 
 
@@ -139,7 +141,9 @@ def resumable_load(df: DataFrame, target: str, chunk_rows: int = CHUNK_ROWS,
     n = wave.count()
     if n == 0:
         return 0
-    rows = tagged.join(wave, CHUNK_COL, "left_semi")
+    # The chunk list is broadcast only while it is small enough to ship to
+    # every task; past that the filter is a shuffled semi-join.
+    rows = tagged.join(F.broadcast(wave) if n <= BROADCAST_CHUNK_LIMIT else wave, CHUNK_COL, "left_semi")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", chunk_rows).partitionBy(CHUNK_COL).parquet(target))
     wave.write.mode("append").parquet(f"{target}/{PROGRESS_DIR}")

@@ -172,3 +172,16 @@ def test_constant_columns_cases(spark):
     df = spark.createDataFrame([(1, None, 1, "a"), (1, None, None, "a ")], "a int, b int, c int, d string")
     got = {r.column_name: r.value for r in profile.constant_columns(df).collect()}
     assert got == {"a": "1", "b": None}
+
+
+@pytest.mark.parametrize("limit", [100_000, 3])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, limit):
+    import numpy as np
+    monkeypatch.setattr(profile, "BRACKET_LIMIT", limit)
+    monkeypatch.setattr(profile, "SKETCH_ACCURACY", 50)
+    rng = np.random.default_rng(3)
+    data = np.concatenate([rng.normal(size=3000).round(3), np.full(500, 1.5), rng.integers(0, 5, 400)])
+    df = spark.createDataFrame([(float(x),) for x in data], "x double").repartition(5)
+    got = profile.exact_quantiles(df, [0.25, 0.5, 0.75], len(data))
+    want = np.quantile(data, [0.25, 0.5, 0.75])
+    assert np.allclose(got, want, rtol=0, atol=1e-12), (got, want)
