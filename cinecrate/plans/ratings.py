@@ -97,13 +97,18 @@ def latest_ratings(df: DataFrame) -> DataFrame:
     The latest row has the greatest timestamp, then the greatest rating
     (nulls lowest). The result does not depend on row order, so merging new
     rows is just running this over the union of the table and the new rows.
+
+    Rows are hashed once on (user, film); both steps then run as hash
+    aggregations inside those partitions: the greatest rating per (user,
+    film, timestamp), then the rating at the greatest timestamp, which is
+    unique by then.
     """
     keyed = df.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                       & F.col("timestamp").isNotNull())
-    latest = keyed.groupBy("userId", "movieId").agg(
-        F.max(F.struct("timestamp", "rating")).alias("s"))
-    return latest.select("userId", "movieId", F.col("s.rating").alias("rating"),
-                         F.col("s.timestamp").alias("timestamp"))
+    per_time = (keyed.repartition("userId", "movieId")
+                .groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating")))
+    return per_time.groupBy("userId", "movieId").agg(
+        F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp"))
 
 
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
