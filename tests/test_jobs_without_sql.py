@@ -185,3 +185,23 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, limit):
     got = profile.exact_quantiles(df, [0.25, 0.5, 0.75], len(data))
     want = np.quantile(data, [0.25, 0.5, 0.75])
     assert np.allclose(got, want, rtol=0, atol=1e-12), (got, want)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_money_coverage_and_leftovers_match_python_regex(spark, tables):
+    sf = data_dir(tables)
+    texts = {}
+    for pos, rec in _records(sf).items():
+        for field in ("Box office", "Budget"):
+            if rec.get(field) is not None:
+                value = rec[field]
+                texts[(pos, field)] = " ".join(value) if isinstance(value, list) else value
+    scaled = {k: bool(re.search(SCALED, t, re.I)) for k, t in texts.items()}
+    grouped = {k: bool(re.search(GROUPED, t, re.I)) for k, t in texts.items()}
+    cov = {r.field: tuple(r)[1:] for r in W.money_form_coverage(spark, sf).collect()}
+    for field in ("Box office", "Budget"):
+        keys = [k for k in texts if k[1] == field]
+        assert cov[field] == (len(keys), sum(scaled[k] for k in keys), sum(grouped[k] for k in keys),
+                              sum(not scaled[k] and not grouped[k] for k in keys))
+    leftovers = {(r.pos, r.field): r.text for r in W.money_unmatched(spark, sf).collect()}
+    assert leftovers == {k: t for k, t in texts.items() if not scaled[k] and not grouped[k]}
