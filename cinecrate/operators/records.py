@@ -78,7 +78,7 @@ def nest_keys(df: DataFrame, keys: Sequence[str], into: str, map_col: str = "m")
     m = F.col(map_col)
     nested = F.map_filter(m, lambda k, _: F.array_contains(wanted, k))
     rest = F.map_filter(m, lambda k, _: ~F.array_contains(wanted, k))
-    return df.withColumn(into, F.when(F.size(nested) > 0, nested)).withColumn(map_col, rest)
+    return df.withColumns({into: F.when(F.size(nested) > 0, nested), map_col: rest})
 
 
 def resolve_alias(m: Column, names: Sequence[str]) -> tuple[Column, Column]:

@@ -48,9 +48,9 @@ def fallback_value(primary: Column, fallback: Column, sentinel=0) -> Column:
 
 def fill_from_fallback(df: DataFrame, pairs: Sequence[tuple[str, str]], sentinel=0) -> DataFrame:
     """Fill each primary column from its fallback where it holds the sentinel, then drop the fallback."""
-    for primary, fallback in pairs:
-        df = df.withColumn(primary, fallback_value(F.col(primary), F.col(fallback), sentinel))
-    return df.drop(*[fallback for _, fallback in pairs])
+    filled = df.withColumns({primary: fallback_value(F.col(primary), F.col(fallback), sentinel)
+                             for primary, fallback in pairs})
+    return filled.drop(*[fallback for _, fallback in pairs])
 
 
 def drop_where(df: DataFrame, condition: Column) -> DataFrame:

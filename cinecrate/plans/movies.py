@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
 from cinecrate.operators import filters, profile
-from cinecrate.operators.relational import (drop_where, fallback_value, fill_from_fallback,
-                                            join_sources, rename_columns)
+from cinecrate.operators.relational import drop_where, fallback_value, join_sources
 from cinecrate.plans import metadata as M
 from cinecrate.plans import wiki as W
 from cinecrate.plans.ratings import load_ratings, rating_counts
@@ -24,9 +23,6 @@ from cinecrate.sources.sinks import stage
 # (metadata column, page column): metadata value, or the page's where metadata is 0.
 FALLBACK_PAIRS = (("runtime", "running_time"), ("budget_kaggle", "budget_wiki"), ("revenue", "box_office"))
 
-# Page columns that lose to metadata and are dropped after the join.
-LOSING_PAGE_COLUMNS = ("title_wiki", "release_date_wiki", "Language", "Production company(s)")
-
 # The movies table: source column names in output order...
 MOVIES_SOURCE_COLUMNS = (
     "imdb_id", "id", "title_kaggle", "original_title", "tagline", "belongs_to_collection", "url",
@@ -61,12 +57,17 @@ def outlier_condition():
 
 
 def reconcile(pairs: DataFrame, drop_outliers: bool = False) -> DataFrame:
-    """The 31-column movies table from matched pairs."""
+    """The 31-column movies table from matched pairs, in one projection.
+
+    Page columns that lose to metadata (title, release date, language,
+    production company) are simply not selected; runtime, budget and revenue
+    take the page value where metadata holds 0.
+    """
     if drop_outliers:
         pairs = drop_where(pairs, outlier_condition())
-    pairs = pairs.drop(*LOSING_PAGE_COLUMNS)
-    pairs = fill_from_fallback(pairs, FALLBACK_PAIRS)
-    return rename_columns(pairs.select(*MOVIES_SOURCE_COLUMNS), MOVIES_RENAMES)
+    filled = {primary: fallback_value(F.col(primary), F.col(fallback)) for primary, fallback in FALLBACK_PAIRS}
+    return pairs.select(*[filled.get(c, F.col(f"`{c}`")).alias(MOVIES_RENAMES.get(c, c))
+                          for c in MOVIES_SOURCE_COLUMNS])
 
 
 def build_movies_table(pages: DataFrame, metadata: DataFrame, drop_outliers: bool = False) -> DataFrame:
