@@ -214,7 +214,7 @@ def metadata_unknown_zeros(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names).
 
 CLEAN_METADATA_SQL = """
 SELECT CAST(id AS BIGINT) AS id, imdb_id, belongs_to_collection, CAST(budget AS BIGINT) AS budget,

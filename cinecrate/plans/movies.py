@@ -228,7 +228,7 @@ def unrated_films(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names).
 
 PAGE_METADATA_MATCH_SQL = f"""WITH {W._FILMS},
 meta AS (SELECT imdb_id FROM movies_metadata WHERE adult = 'False')

@@ -241,7 +241,7 @@ def rating_scale_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names): what
+# Expected results as SQL (DuckDB, tables registered as views under their names): what
 # each job returns, stated independently of the Spark plans above.
 
 RATING_COUNTS_SQL = """

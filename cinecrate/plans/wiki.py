@@ -278,6 +278,28 @@ def wiki_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("s.stage", "s.rows")
 
 
+def wiki_alias_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per canonical key: film pages holding two or more of its names, and those whose values differ.
+
+    Merging keeps one alias per canonical key, so these counts show how much
+    the merge discards. Values are compared as text (strings as they are,
+    other JSON compact); JSON null and absent names are not values. No dedupe.
+    """
+    films = load_pages(spark, sf_dir).filter(film_filter())
+    v = F.col("v")
+    items = []
+    for target, aliases in ALIAS_RULES:
+        names = [*aliases, target]
+        held = sum(J.has_key(v, n).cast("int") for n in names)
+        texts = F.array(*[J.value_as_text(J.get_value(v, n)) for n in names])
+        distinct = F.size(F.array_distinct(F.filter(texts, lambda t: t.isNotNull())))
+        items.append(F.struct(F.lit(ALIAS_OUTPUT_NAMES[target]).alias("target"),
+                              (held >= 2).alias("several"), (distinct >= 2).alias("differ")))
+    cells = films.select(F.explode(F.array(*items)).alias("s")).select("s.*")
+    return cells.groupBy("target").agg(F.count_if("several").alias("pages_with_several"),
+                                       F.count_if("differ").alias("conflicting"))
+
+
 # ---------------------------------------------------------------------------
 # The cleaned page table
 
@@ -407,7 +429,7 @@ def wiki_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names). DuckDB
+# Expected results as SQL (DuckDB, tables registered as views under their names). DuckDB
 # regular expressions are RE2, so white space and digits are spelled out as
 # the Unicode classes the Spark patterns use.
 
@@ -565,3 +587,17 @@ FROM texts"""
 
 RUNNING_TIME_UNMATCHED_SQL = _field_texts("Running time") + f"""
 SELECT pos, text FROM texts WHERE NOT regexp_matches(text, '{_DUR}')"""
+
+
+def _alias_conflicts_sql(target: str, aliases) -> str:
+    names = [*aliases, target]
+    held = " + ".join(f"{_has(n)}::INT" for n in names)
+    texts = ", ".join(_text(n) for n in names)
+    return (f"SELECT '{ALIAS_OUTPUT_NAMES[target]}' AS target, "
+            f"count(*) FILTER (WHERE {held} >= 2)::BIGINT AS pages_with_several, "
+            f"count(*) FILTER (WHERE len(list_distinct(list_filter([{texts}], lambda x: x IS NOT NULL))) >= 2)::BIGINT "
+            f"AS conflicting FROM films")
+
+
+WIKI_ALIAS_CONFLICTS_SQL = f"WITH {_FILMS} " + " UNION ALL ".join(
+    _alias_conflicts_sql(t, a) for t, a in ALIAS_RULES)

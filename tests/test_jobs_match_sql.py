@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on the small and the odd tables."""
+"""Every job with expected-result SQL returns what the SQL returns, on the small and the odd tables."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -61,12 +61,13 @@ CASES = {
     "orphan_ratings": (MV.orphan_ratings, MV.ORPHAN_RATINGS_SQL),
     "rating_scale_by_year": (R.rating_scale_by_year, R.RATING_SCALE_BY_YEAR_SQL),
     "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
+    "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
 }
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     sf = data_dir(tables)
     job, sql = CASES[name]
     assert_same(job(spark, sf), duck(sf), sql)
