@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. JSON objects with a repeated key keep the last
 # value instead of being rejected; times are read and written in UTC.
+# Adaptive execution re-plans each shuffle from its real size: partitions are
+# coalesced towards the advisory size and skewed join partitions are split,
+# so ``spark.sql.shuffle.partitions`` can be set high for large inputs.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
