@@ -12,14 +12,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on. JSON objects with a repeated key keep the last
-# value instead of being rejected; times are read and written in UTC.
-# Adaptive execution re-plans each shuffle from its real size: partitions are
+# Settings the jobs need in any session: JSON objects with a repeated key keep
+# the last value instead of being rejected.
+REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Defaults for sessions built here: times shown in UTC, and adaptive execution
+# (which re-plans each shuffle from its real size: partitions are
 # coalesced towards the advisory size and skewed join partitions are split,
-# so ``spark.sql.shuffle.partitions`` can be set high for large inputs.
+# so ``spark.sql.shuffle.partitions`` can be set high for large inputs).
 JOB_CONF = {
+    **REQUIRED_CONF,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,8 +46,8 @@ def build_session(master: str | None = None, app_name: str = "cinecrate",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the session-level settings the jobs need to an existing session."""
-    for key, value in JOB_CONF.items():
+    """Apply the settings the jobs need to an existing session (other settings are left alone)."""
+    for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
 
 
