@@ -1,8 +1,12 @@
-"""Column expressions over scraped JSON records held as VARIANT.
+"""Expressions over scraped JSON records held as VARIANT.
 
 A record is parsed once into a VARIANT. Key presence, JSON null and the
 string-or-list shape of a value all survive, and every later lookup is a
 binary access inside the JSON-native value rather than another text parse.
+
+The helpers compose Spark SQL expression text (inputs are SQL expressions,
+usually column names from ``col``); a finished expression becomes a Column
+with one ``F.expr`` call, which keeps building large expression trees cheap.
 """
 
 from __future__ import annotations
@@ -11,31 +15,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _lit_path(key: str) -> str:
-    """A VARIANT path that addresses one top-level key by its exact text."""
+def lit(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def col(name: str) -> str:
+    """A column reference by exact name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def expr(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def key_path(key: str) -> str:
+    """A VARIANT path literal that addresses one top-level key by its exact text."""
     escaped = key.replace("\\", "\\\\").replace('"', '\\"')
-    return f'$["{escaped}"]'
+    return lit(f'$["{escaped}"]')
 
 
-def parse_wrapped(record: Column) -> Column:
+def parse_wrapped(record: str) -> str:
     """The record parsed inside a two-element array whose second element is a sentinel.
 
     A bare parse stops after the first complete value and ignores trailing
     text; inside the array, trailing text makes the array longer or invalid.
     """
-    return F.try_parse_json(F.concat(F.lit("["), record, F.lit("\n,0]")))
+    return f"try_parse_json(concat('[', {record}, '\\n,0]'))"
 
 
-def object_of_wrapped(wrapped: Column) -> Column:
+def object_of_wrapped(wrapped: str) -> str:
     """The object from ``parse_wrapped`` when the record was exactly one JSON object, else null."""
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    sentinel_ok = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & \
-        F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return F.when(sentinel_ok & is_object, first)
+    first = f"try_variant_get({wrapped}, '$[0]', 'variant')"
+    return (f"CASE WHEN try_variant_get({wrapped}, '$[1]', 'int') = 0 "
+            f"AND try_variant_get({wrapped}, '$[2]', 'variant') IS NULL "
+            f"AND startswith(schema_of_variant({first}), 'OBJECT') THEN {first} END")
 
 
-def parse_object(record: Column) -> Column:
+def parse_object(record: str) -> str:
     """The record as a VARIANT when it is one complete JSON object, else null.
 
     Truncated text, trailing text, arrays, strings, numbers and JSON null
@@ -44,72 +61,60 @@ def parse_object(record: Column) -> Column:
     return object_of_wrapped(parse_wrapped(record))
 
 
-def get_value(v: Column, key: str) -> Column:
+def get_value(v: str, key: str) -> str:
     """The VARIANT value of a key; SQL null when the key is absent."""
-    return F.variant_get(v, _lit_path(key), "variant")
+    return f"variant_get({v}, {key_path(key)}, 'variant')"
 
 
-def has_key(v: Column, key: str) -> Column:
+def has_key(v: str, key: str) -> str:
     """True when the key is present, even if its value is JSON null."""
-    return F.coalesce(get_value(v, key).isNotNull(), F.lit(False))
-
-
-def is_json_null(value: Column) -> Column:
-    """True for a JSON null value (which is not a SQL null)."""
-    return F.coalesce(F.is_variant_null(value), F.lit(False))
+    return f"coalesce({get_value(v, key)} IS NOT NULL, false)"
 
 
-def present_value(value: Column) -> Column:
+def present_value(value: str) -> str:
     """The value when present and not JSON null, else SQL null."""
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), value)
+    return f"CASE WHEN NOT is_variant_null({value}) THEN {value} END"
 
 
-def value_as_text(value: Column) -> Column:
+def value_as_text(value: str) -> str:
     """A JSON value as text: a string as it is, anything else as compact JSON.
 
     JSON null and an absent key give SQL null.
     """
-    value = present_value(value)
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")) \
-        .otherwise(F.to_json(value))
+    return (f"CASE WHEN is_variant_null({value}) THEN NULL "
+            f"WHEN schema_of_variant({value}) = 'STRING' THEN variant_get({value}, '$', 'string') "
+            f"ELSE to_json({value}) END")
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: str) -> str:
     """The value's text only when it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN variant_get({value}, '$', 'string') END"
 
 
-def flatten_text(value: Column, sep: str = " ") -> Column:
+def flatten_text(value: str, sep: str = " ") -> str:
     """Free text from a string or a list of strings.
 
     A list becomes its elements' text joined by ``sep``; a string passes as it
     is; other JSON values become their compact JSON text; JSON null is null.
     """
-    value = present_value(value)
-    as_list = F.try_variant_get(value, "$", "array<string>")
-    return F.coalesce(F.array_join(as_list, sep), value_as_text(value))
+    return (f"coalesce(array_join(try_variant_get({value}, '$', 'array<string>'), {lit(sep)}), "
+            f"{value_as_text(value)})")
 
 
-def text_list(value: Column) -> Column:
-    """A string or list value as ARRAY<STRING>; a string gives one element."""
-    value = present_value(value)
-    as_list = F.try_variant_get(value, "$", "array<string>")
-    return F.when(value.isNull(), F.lit(None).cast("array<string>")) \
-        .when(as_list.isNotNull(), as_list) \
-        .otherwise(F.array(value_as_text(value)))
+def text_list(value: str) -> str:
+    """A string or list value as ARRAY<STRING>; a string gives one element; JSON null is null."""
+    return (f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN CAST(NULL AS ARRAY<STRING>) "
+            f"ELSE coalesce(try_variant_get({value}, '$', 'array<string>'), array({value_as_text(value)})) END")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> str:
     """The JSON type name of a VARIANT value: string, number, boolean, array, object or null."""
-    schema = F.schema_of_variant(value)
-    return (F.when(schema == "STRING", F.lit("string"))
-            .when(schema == "VOID", F.lit("null"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .otherwise(F.lit("number")))
+    schema = f"schema_of_variant({value})"
+    return (f"CASE WHEN {schema} = 'STRING' THEN 'string' WHEN {schema} = 'VOID' THEN 'null' "
+            f"WHEN {schema} = 'BOOLEAN' THEN 'boolean' WHEN startswith({schema}, 'ARRAY') THEN 'array' "
+            f"WHEN startswith({schema}, 'OBJECT') THEN 'object' ELSE 'number' END")
 
 
-def as_map(v: Column) -> Column:
+def as_map(v: str) -> str:
     """A parsed object as MAP<STRING, VARIANT>, keeping every top-level key."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"

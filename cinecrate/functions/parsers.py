@@ -1,7 +1,9 @@
-"""Native column parsers for free-text money, dates and running times.
+"""Native expressions that parse free-text money, dates and running times.
 
 All work is done with Spark's regular-expression and cast functions, so the
-parsing stays inside whole-stage code generation. The patterns are Java
+parsing stays inside whole-stage code generation. Each function takes a
+Spark SQL expression (usually a column from ``json_values.col``) and returns
+Spark SQL text; ``F.expr`` turns the finished text into a Column. The patterns are Java
 regular expressions; ``(?U)`` makes ``\\s`` and ``\\d`` Unicode-aware, so a
 no-break space counts as white space, and ``(?d)`` makes ``.`` stop only at
 ``\\n``.
@@ -9,8 +11,7 @@ no-break space counts as white space, and ``(?d)`` makes ``.`` stop only at
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from cinecrate.functions.json_values import lit
 
 # Money forms.
 # A range such as "$10-12 million" is collapsed to its upper end by replacing
@@ -40,45 +41,50 @@ _U = "(?Ud)"
 _UI = "(?Uid)"
 
 
+def _re(pattern: str, ignore_case: bool = False) -> str:
+    """A SQL string literal holding a Java regular expression with the module's flags."""
+    return lit((_UI if ignore_case else _U) + pattern)
+
+
 def _full(pattern: str) -> str:
     return f"^(?:{pattern})$"
 
 
-def collapse_ranges(text: Column) -> Column:
+def collapse_ranges(text: str) -> str:
     """Keep the upper end of a money range (case-sensitive, single line)."""
-    return F.regexp_replace(text, F.lit(_U + MONEY_RANGE), F.lit("\\$"))
+    return f"regexp_replace({text}, {_re(MONEY_RANGE)}, {lit(chr(92) + '$')})"
 
 
-def strip_citations(text: Column) -> Column:
+def strip_citations(text: str) -> str:
     """Remove "[n]" citation markers and the white space after them."""
-    return F.regexp_replace(text, F.lit(_U + CITATION), F.lit(""))
+    return f"regexp_replace({text}, {_re(CITATION)}, '')"
 
 
-def money_match(text: Column) -> Column:
-    """The leftmost scaled or grouped amount in the text, scaled first at a tie."""
-    return F.regexp_extract(text, _UI + f"({MONEY_SCALED}|{MONEY_GROUPED})", 1)
+def money_match(text: str) -> str:
+    """The leftmost scaled or grouped amount in the text, scaled first at a tie ('' if none)."""
+    return f"regexp_extract({text}, {_re(f'({MONEY_SCALED}|{MONEY_GROUPED})', True)}, 1)"
 
 
-def money_value(amount: Column) -> Column:
+def money_value(amount: str) -> str:
     """Dollars from a matched amount; null when it is no accepted form.
 
     A scaled amount is its number times 10^6 or 10^9. A grouped amount loses
     "$", white space and commas and is read as a decimal, so "$4.500" is 4.5
     and a text with two dots is null.
     """
-    scaled = _UI + r"^\$\s*(\d+\.?\d*)\s*([mb])illi?on"
-    number = F.regexp_extract(amount, scaled, 1)
-    unit = F.lower(F.regexp_extract(amount, scaled, 2))
-    scale = F.when(unit == "m", F.lit(1e6)).when(unit == "b", F.lit(1e9))
-    grouped_text = F.regexp_replace(amount, _U + r"[\$\s,]", "")
-    grouped = F.when(F.length(F.regexp_replace(grouped_text, r"[^.]", "")) <= 1,
-                     grouped_text.try_cast("double"))
-    return (F.when(amount.isNull() | (amount == ""), F.lit(None).cast("double"))
-            .when(number != "", number.try_cast("double") * scale)
-            .when(F.regexp_like(amount, F.lit(_UI + "^" + MONEY_GROUPED)), grouped))
-
-
-def parse_money(text: Column, strip_citation_marks: bool = False) -> Column:
+    scaled = _re(r"^\$\s*(\d+\.?\d*)\s*([mb])illi?on", True)
+    number = f"regexp_extract({amount}, {scaled}, 1)"
+    unit = f"lower(regexp_extract({amount}, {scaled}, 2))"
+    digits = f"regexp_replace({amount}, {_re(r'[\$\s,]')}, '')"
+    return (f"CASE WHEN {amount} IS NULL OR {amount} = '' THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {number} <> '' THEN try_cast({number} AS DOUBLE) * "
+            f"CASE {unit} WHEN 'm' THEN 1e6 WHEN 'b' THEN 1e9 END "
+            f"WHEN regexp_like({amount}, {_re('^' + MONEY_GROUPED, True)}) THEN "
+            f"CASE WHEN length(regexp_replace({digits}, '[^.]', '')) <= 1 "
+            f"THEN try_cast({digits} AS DOUBLE) END END")
+
+
+def parse_money(text: str, strip_citation_marks: bool = False) -> str:
     """Dollars from free text: collapse ranges, optionally strip citations, match, scale."""
     cleaned = collapse_ranges(text)
     if strip_citation_marks:
@@ -86,72 +92,69 @@ def parse_money(text: Column, strip_citation_marks: bool = False) -> Column:
     return money_value(money_match(cleaned))
 
 
-def money_form_flags(text: Column) -> tuple[Column, Column]:
+def money_form_flags(text: str) -> tuple[str, str]:
     """Whether the text contains a scaled and a grouped amount, ignoring case."""
-    return (F.regexp_like(text, F.lit(_UI + MONEY_SCALED)),
-            F.regexp_like(text, F.lit(_UI + MONEY_GROUPED)))
+    return (f"regexp_like({text}, {_re(MONEY_SCALED, True)})",
+            f"regexp_like({text}, {_re(MONEY_GROUPED, True)})")
 
 
-def date_match(text: Column) -> Column:
-    """The leftmost date form match; at one position the lower form wins."""
-    return F.regexp_extract(text, _U + "(" + "|".join(DATE_FORMS) + ")", 1)
+def date_match(text: str) -> str:
+    """The leftmost date form match ('' if none); at one position the lower form wins."""
+    return f"regexp_extract({text}, {_re('(' + '|'.join(DATE_FORMS) + ')')}, 1)"
 
 
-def date_value(matched: Column) -> Column:
+def date_value(matched: str) -> str:
     """The date a matched form stands for; null for impossible dates."""
-    spaced = F.regexp_replace(matched, _U + r"\s", " ")
-    form1 = F.try_to_date(spaced, "MMMM d, yyyy")
-    form2 = F.try_to_date(F.concat_ws("-", F.substring(matched, 1, 4), F.substring(matched, 6, 2),
-                                      F.substring(matched, 9, 2)), "yyyy-MM-dd")
-    form3 = F.try_to_date(F.concat(F.lit("1 "), spaced), "d MMMM yyyy")
-    form4 = F.try_to_date(F.concat(matched, F.lit("-01-01")), "yyyy-MM-dd")
-    return (F.when(F.regexp_like(matched, F.lit(_U + _full(DATE_FORM_1))), form1)
-            .when(F.regexp_like(matched, F.lit(_U + _full(DATE_FORM_2))), form2)
-            .when(F.regexp_like(matched, F.lit(_U + _full(DATE_FORM_3))), form3)
-            .when(F.regexp_like(matched, F.lit(_U + _full(DATE_FORM_4))), form4))
-
-
-def parse_release_date(text: Column) -> Column:
+    spaced = f"regexp_replace({matched}, {_re(r'\s')}, ' ')"
+    form2 = (f"concat_ws('-', substring({matched}, 1, 4), substring({matched}, 6, 2), "
+             f"substring({matched}, 9, 2))")
+    return (f"CASE WHEN regexp_like({matched}, {_re(_full(DATE_FORM_1))}) "
+            f"THEN try_to_date({spaced}, 'MMMM d, yyyy') "
+            f"WHEN regexp_like({matched}, {_re(_full(DATE_FORM_2))}) THEN try_to_date({form2}, 'yyyy-MM-dd') "
+            f"WHEN regexp_like({matched}, {_re(_full(DATE_FORM_3))}) "
+            f"THEN try_to_date(concat('1 ', {spaced}), 'd MMMM yyyy') "
+            f"WHEN regexp_like({matched}, {_re(_full(DATE_FORM_4))}) "
+            f"THEN try_to_date(concat({matched}, '-01-01'), 'yyyy-MM-dd') END")
+
+
+def parse_release_date(text: str) -> str:
     """A date from free text using the four accepted forms (case-sensitive)."""
     return date_value(date_match(text))
 
 
-def date_form_flags(text: Column) -> list[Column]:
+def date_form_flags(text: str) -> list[str]:
     """Whether the text contains each of the four date forms anywhere."""
-    return [F.regexp_like(text, F.lit(_U + form)) for form in DATE_FORMS]
+    return [f"regexp_like({text}, {_re(form)})" for form in DATE_FORMS]
 
 
-def _group_number(text: Column, idx: int) -> Column:
-    return F.coalesce((F.regexp_extract(text, _U + DURATION, idx)).try_cast("double"), F.lit(0.0))
+def _group_number(text: str, idx: int) -> str:
+    return f"coalesce(try_cast(regexp_extract({text}, {_re(DURATION)}, {idx}) AS DOUBLE), 0D)"
 
 
-def parse_minutes(text: Column) -> Column:
+def parse_minutes(text: str) -> str:
     """Minutes from a running-time text; no match gives 0, null stays null.
 
     The minutes-only group wins unless it is 0; otherwise hours times 60 plus
     the minutes after the hours.
     """
     hours, after, minutes = (_group_number(text, i) for i in (1, 2, 3))
-    return F.when(text.isNull(), F.lit(None).cast("double")) \
-        .when(minutes != 0, minutes).otherwise(hours * 60 + after)
+    return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {minutes} <> 0 THEN {minutes} "
+            f"ELSE {hours} * 60 + {after} END")
 
 
-def duration_matches(text: Column) -> Column:
+def duration_matches(text: str) -> str:
     """Whether the running-time pattern matches anywhere (case-sensitive)."""
-    return F.regexp_like(text, F.lit(_U + DURATION))
+    return f"regexp_like({text}, {_re(DURATION)})"
 
 
 IMDB_ID = r"tt[0-9]{7}"
 
 
-def extract_imdb_id(text: Column) -> Column:
+def extract_imdb_id(text: str) -> str:
     """The first "tt" plus seven ASCII digits in the text; null if none."""
-    return F.regexp_substr(text, F.lit(IMDB_ID))
-
-
-NTZ_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return f"regexp_substr({text}, {lit(IMDB_ID)})"
 
 
-def epoch_to_timestamp(seconds: Column) -> Column:
+def epoch_to_timestamp(seconds: str) -> str:
     """Unix seconds to a zone-less UTC wall-clock time, whatever the session zone."""
-    return F.timestamp_add("SECOND", seconds, F.expr(NTZ_EPOCH))
+    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"

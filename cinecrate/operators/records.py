@@ -33,8 +33,8 @@ def parse_records(df: DataFrame, record_col: str = "record", into: str = "v") ->
 
     The text is parsed exactly once per record; see ``with_column_once``.
     """
-    wrapped = with_column_once(df, "_wrapped", J.parse_wrapped(F.col(record_col)))
-    parsed = with_column_once(wrapped, into, J.object_of_wrapped(F.col("_wrapped")))
+    wrapped = with_column_once(df, "_wrapped", F.expr(J.parse_wrapped(J.col(record_col))))
+    parsed = with_column_once(wrapped, into, F.expr(J.object_of_wrapped("_wrapped")))
     return parsed.drop("_wrapped")
 
 
@@ -47,18 +47,13 @@ def split_parsed(df: DataFrame, v_col: str = "v") -> tuple[DataFrame, DataFrame]
 def key_filter(any_of: Sequence[str] = (), all_of: Sequence[str] = (),
                none_of: Sequence[str] = (), v_col: str = "v") -> Column:
     """A predicate on key presence (not value): one of, all of, and none of the keys."""
-    v = F.col(v_col)
-    cond = v.isNotNull()
+    v = J.col(v_col)
+    parts = [f"{v} IS NOT NULL"]
     if any_of:
-        anyc = F.lit(False)
-        for key in any_of:
-            anyc = anyc | J.has_key(v, key)
-        cond = cond & anyc
-    for key in all_of:
-        cond = cond & J.has_key(v, key)
-    for key in none_of:
-        cond = cond & ~J.has_key(v, key)
-    return cond
+        parts.append("(" + " OR ".join(J.has_key(v, k) for k in any_of) + ")")
+    parts += [J.has_key(v, k) for k in all_of]
+    parts += [f"NOT {J.has_key(v, k)}" for k in none_of]
+    return F.expr(" AND ".join(parts))
 
 
 def filter_by_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
@@ -69,27 +64,28 @@ def filter_by_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[s
 
 def to_key_map(df: DataFrame, v_col: str = "v", into: str = "m") -> DataFrame:
     """Add the object's top-level keys and values as MAP<STRING, VARIANT>."""
-    return with_column_once(df, into, J.as_map(F.col(v_col)))
+    return with_column_once(df, into, F.expr(J.as_map(J.col(v_col))))
+
+
+def _key_array(keys: Sequence[str]) -> str:
+    return "array(" + ", ".join(J.lit(k) for k in keys) + ")"
 
 
 def nest_keys(df: DataFrame, keys: Sequence[str], into: str, map_col: str = "m") -> DataFrame:
     """Move the given keys into one nested map column; null when none is present."""
-    wanted = F.array(*[F.lit(k) for k in keys])
-    m = F.col(map_col)
-    nested = F.map_filter(m, lambda k, _: F.array_contains(wanted, k))
-    rest = F.map_filter(m, lambda k, _: ~F.array_contains(wanted, k))
-    return df.withColumns({into: F.when(F.size(nested) > 0, nested), map_col: rest})
+    m, wanted = J.col(map_col), _key_array(keys)
+    nested = f"map_filter({m}, (k, v) -> array_contains({wanted}, k))"
+    rest = f"map_filter({m}, (k, v) -> NOT array_contains({wanted}, k))"
+    return df.withColumns({into: F.expr(f"CASE WHEN size({nested}) > 0 THEN {nested} END"),
+                           map_col: F.expr(rest)})
 
 
-def resolve_alias(m: Column, names: Sequence[str]) -> tuple[Column, Column]:
-    """(present, value) of the first present key among names, in that order."""
-    present = F.lit(False)
-    value = F.lit(None).cast("variant")
-    for name in reversed(names):
-        has = F.map_contains_key(m, F.lit(name))
-        value = F.when(has, F.element_at(m, F.lit(name))).otherwise(value)
-        present = present | has
-    return present, value
+def resolve_alias(m: str, names: Sequence[str]) -> tuple[str, str]:
+    """(present, value) SQL of the first present key among names, in that order."""
+    present = " OR ".join(f"map_contains_key({m}, {J.lit(n)})" for n in names)
+    value = "CASE " + " ".join(f"WHEN map_contains_key({m}, {J.lit(n)}) THEN element_at({m}, {J.lit(n)})"
+                               for n in names) + " END"
+    return f"({present})", value
 
 
 def merge_aliases(df: DataFrame, rules: Sequence[tuple[str, Sequence[str]]],
@@ -101,16 +97,15 @@ def merge_aliases(df: DataFrame, rules: Sequence[tuple[str, Sequence[str]]],
     null; a value already under the target name loses to every alias. The
     aliases are removed from the map.
     """
-    m = F.col(map_col)
+    m = J.col(map_col)
     removed = sorted({name for target, aliases in rules for name in [target, *aliases]})
-    removed_arr = F.array(*[F.lit(k) for k in removed])
-    kept = F.map_filter(m, lambda k, _: ~F.array_contains(removed_arr, k))
+    kept = f"map_filter({m}, (k, v) -> NOT array_contains({_key_array(removed)}, k))"
     entries = []
     for target, aliases in rules:
         present, value = resolve_alias(m, [*aliases, target])
-        entries.append(F.when(present, F.struct(F.lit(target).alias("key"), value.alias("value"))))
-    merged = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return df.withColumn(map_col, F.map_concat(kept, F.map_from_entries(merged)))
+        entries.append(f"CASE WHEN {present} THEN named_struct('key', {J.lit(target)}, 'value', {value}) END")
+    merged = "filter(array(" + ", ".join(entries) + "), e -> e IS NOT NULL)"
+    return df.withColumn(map_col, F.expr(f"map_concat({kept}, map_from_entries({merged}))"))
 
 
 def first_per_key(df: DataFrame, key: str, order_col: str = "pos") -> DataFrame:
@@ -141,28 +136,28 @@ def key_profile(df: DataFrame, map_col: str = "m") -> DataFrame:
 def value_type_profile(df: DataFrame, map_col: str = "m") -> DataFrame:
     """Per (key, JSON type): number of records holding that key with that type."""
     exploded = df.select(F.explode(F.col(map_col)).alias("key", "value"))
-    return (exploded.select("key", J.json_type(F.col("value")).alias("json_type"))
+    return (exploded.select("key", F.expr(J.json_type("value")).alias("json_type"))
             .groupBy("key", "json_type").agg(F.count(F.lit(1)).alias("pages")))
 
 
 def add_money(df: DataFrame, text_col: str, into: str, strip_citation_marks: bool = False) -> DataFrame:
     """Add dollars parsed from a free-text column; the matched amount is found once per row."""
     from cinecrate.functions import parsers as P
-    text = P.collapse_ranges(F.col(text_col))
+    text = P.collapse_ranges(J.col(text_col))
     if strip_citation_marks:
         text = P.strip_citations(text)
-    staged = with_column_once(df, "_amount", P.money_match(text))
-    return staged.withColumn(into, P.money_value(F.col("_amount"))).drop("_amount")
+    staged = with_column_once(df, "_amount", F.expr(P.money_match(text)))
+    return staged.withColumn(into, F.expr(P.money_value("_amount"))).drop("_amount")
 
 
 def add_release_date(df: DataFrame, text_col: str, into: str) -> DataFrame:
     """Add a date parsed from a free-text column; the matched form is found once per row."""
     from cinecrate.functions import parsers as P
-    staged = with_column_once(df, "_date_text", P.date_match(F.col(text_col)))
-    return staged.withColumn(into, P.date_value(F.col("_date_text"))).drop("_date_text")
+    staged = with_column_once(df, "_date_text", F.expr(P.date_match(J.col(text_col))))
+    return staged.withColumn(into, F.expr(P.date_value("_date_text"))).drop("_date_text")
 
 
 def add_minutes(df: DataFrame, text_col: str, into: str) -> DataFrame:
     """Add minutes parsed from a free-text running time."""
     from cinecrate.functions import parsers as P
-    return df.withColumn(into, P.parse_minutes(F.col(text_col)))
+    return df.withColumn(into, F.expr(P.parse_minutes(J.col(text_col))))

@@ -27,13 +27,13 @@ def load_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def with_rated_at(df: DataFrame) -> DataFrame:
-    return df.withColumn("rated_at", epoch_to_timestamp(F.col("timestamp")))
+    return df.withColumn("rated_at", F.expr(epoch_to_timestamp("`timestamp`")))
 
 
 def typed_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings with Unix seconds as a zone-less UTC timestamp (rated_at)."""
     df = load_ratings(spark, sf_dir)
-    return df.select("userId", "movieId", "rating", epoch_to_timestamp(F.col("timestamp")).alias("rated_at"))
+    return df.select("userId", "movieId", "rating", F.expr(epoch_to_timestamp("`timestamp`")).alias("rated_at"))
 
 
 def rating_counts(df: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def top_films_by_ratings(spark: SparkSession, sf_dir: str, k: int = 20) -> DataF
 def ratings_per_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC calendar year of the rating time: rows, mean rating, distinct users."""
     df = load_ratings(spark, sf_dir).filter(F.col("timestamp").isNotNull())
-    year = F.year(epoch_to_timestamp(F.col("timestamp"))).cast("int")
+    year = F.year(F.expr(epoch_to_timestamp("`timestamp`"))).cast("int")
     return df.groupBy(year.alias("year")).agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"),
         F.count_distinct("userId").alias("users"))
@@ -230,7 +230,7 @@ def rating_scale_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     non-positive timestamp or a null rating are not counted.
     """
     df = load_ratings(spark, sf_dir).filter((F.col("timestamp") > 0) & F.col("rating").isNotNull())
-    year = F.year(epoch_to_timestamp(F.col("timestamp"))).cast("int")
+    year = F.year(F.expr(epoch_to_timestamp("`timestamp`"))).cast("int")
     on_scale = F.col("rating").isin(RATING_SCALE)
     whole = on_scale & (F.col("rating") == F.floor("rating"))
     return df.groupBy(year.alias("year")).agg(

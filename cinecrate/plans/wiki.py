@@ -72,8 +72,8 @@ def film_filter(v_col: str = "v") -> Column:
 
 def with_imdb_id(df: DataFrame, v_col: str = "v") -> DataFrame:
     """Add ``imdb_id``: the first tt+7 digits in the link when the link is a string."""
-    link = J.string_value(J.get_value(F.col(v_col), "imdb_link"))
-    return records.with_column_once(df, "imdb_id", P.extract_imdb_id(link))
+    link = J.string_value(J.get_value(J.col(v_col), "imdb_link"))
+    return records.with_column_once(df, "imdb_id", F.expr(P.extract_imdb_id(link)))
 
 
 def film_pages(pages: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def field_texts(pages: DataFrame, field: str) -> DataFrame:
 
     A string passes as it is; a list's elements are joined by one space.
     """
-    value = J.present_value(J.get_value(F.col("v"), field))
-    return pages.filter(value.isNotNull()).select("pos", J.flatten_text(value).alias("text"))
+    value = J.present_value(J.get_value("v", field))
+    return pages.filter(F.expr(f"{value} IS NOT NULL")).select("pos", F.expr(J.flatten_text(value)).alias("text"))
 
 
 def parse_box_office(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,17 +128,17 @@ def parse_running_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _money_texts(pages: DataFrame) -> DataFrame:
     """(pos, field, text) for both money fields from one pass over the records."""
     v = F.col("v")
-    items = F.array(*[F.struct(F.lit(f).alias("field"), J.present_value(J.get_value(v, f)).alias("value"))
+    items = F.array(*[F.struct(F.lit(f).alias("field"), F.expr(J.present_value(J.get_value("v", f))).alias("value"))
                       for f in MONEY_FIELDS])
     return (pages.filter(v.isNotNull()).select("pos", F.explode(items).alias("s"))
             .filter(F.col("s.value").isNotNull())
-            .select("pos", F.col("s.field").alias("field"), J.flatten_text(F.col("s.value")).alias("text")))
+            .select("pos", F.col("s.field").alias("field"), F.expr(J.flatten_text("s.value")).alias("text")))
 
 
 def money_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per money field: texts, and how many the scaled, the grouped, and neither form matches."""
     texts = _money_texts(load_pages(spark, sf_dir))
-    scaled, grouped = P.money_form_flags(F.col("text"))
+    scaled, grouped = (F.expr(f) for f in P.money_form_flags("text"))
     return (texts.groupBy("field")
             .agg(F.count(F.lit(1)).alias("values"), F.count_if(scaled).alias("scaled"),
                  F.count_if(grouped).alias("grouped"), F.count_if(~scaled & ~grouped).alias("neither")))
@@ -153,7 +153,7 @@ def money_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
 def release_date_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Texts matching each date form anywhere, those matching none, and all texts."""
     texts = field_texts(load_pages(spark, sf_dir), "Release date")
-    flags = P.date_form_flags(F.col("text"))
+    flags = [F.expr(f) for f in P.date_form_flags("text")]
     none = ~(flags[0] | flags[1] | flags[2] | flags[3])
     counts = texts.agg(*[F.count_if(f).alias(f"form{i + 1}") for i, f in enumerate(flags)],
                        F.count_if(none).alias("none"), F.count(F.lit(1)).alias("all"))
@@ -210,7 +210,7 @@ def wiki_alt_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     films = records.to_key_map(load_pages(spark, sf_dir).filter(film_filter()))
     nested = records.nest_keys(films, ALT_TITLE_KEYS, "alt_titles")
     return nested.select("pos", F.explode("alt_titles").alias("alt_key", "value")) \
-        .select("pos", "alt_key", J.value_as_text(F.col("value")).alias("value"))
+        .select("pos", "alt_key", F.expr(J.value_as_text("value")).alias("value"))
 
 
 def merged_film_records(pages: DataFrame) -> DataFrame:
@@ -224,25 +224,25 @@ def wiki_merge_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Film pages with the aliased keys resolved onto ten canonical names; no dedupe."""
     merged = merged_film_records(load_pages(spark, sf_dir))
     return merged.select("pos", *[
-        J.value_as_text(F.element_at("m", F.lit(target))).alias(ALIAS_OUTPUT_NAMES[target])
+        F.expr(J.value_as_text(f"element_at(m, {J.lit(target)})")).alias(ALIAS_OUTPUT_NAMES[target])
         for target, _ in ALIAS_RULES])
 
 
 def wiki_cast_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per listed performer of deduplicated film pages: (pos, imdb_id, ord, name)."""
     films = deduplicated_films(load_pages(spark, sf_dir), carry=["v"])
-    starring = J.present_value(J.get_value(F.col("v"), "Starring"))
+    starring = F.expr(J.present_value(J.get_value("v", "Starring")))
     as_list = F.try_variant_get(starring, "$", "array<variant>")
     items = F.when(as_list.isNotNull(), as_list).when(starring.isNotNull(), F.array(starring))
     return films.select("pos", "imdb_id", F.posexplode(items).alias("i", "item")).select(
         "pos", "imdb_id", (F.col("i") + 1).cast("int").alias("ord"),
-        J.value_as_text(F.col("item")).alias("name"))
+        F.expr(J.value_as_text("item")).alias("name"))
 
 
 def wiki_language_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language values of deduplicated film pages with page counts; a list is one value."""
     films = deduplicated_films(load_pages(spark, sf_dir), carry=["v"])
-    value = J.value_as_text(J.get_value(F.col("v"), "Language"))
+    value = F.expr(J.value_as_text(J.get_value("v", "Language")))
     return films.select(value.alias("value")).filter(F.col("value").isNotNull()) \
         .groupBy("value").agg(F.count(F.lit(1)).alias("pages"))
 
@@ -286,13 +286,12 @@ def wiki_alias_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     other JSON compact); JSON null and absent names are not values. No dedupe.
     """
     films = load_pages(spark, sf_dir).filter(film_filter())
-    v = F.col("v")
     items = []
     for target, aliases in ALIAS_RULES:
         names = [*aliases, target]
-        held = sum(J.has_key(v, n).cast("int") for n in names)
-        texts = F.array(*[J.value_as_text(J.get_value(v, n)) for n in names])
-        distinct = F.size(F.array_distinct(F.filter(texts, lambda t: t.isNotNull())))
+        held = F.expr(" + ".join(f"CAST({J.has_key('v', n)} AS INT)" for n in names))
+        texts = "array(" + ", ".join(J.value_as_text(J.get_value("v", n)) for n in names) + ")"
+        distinct = F.expr(f"size(array_distinct(filter({texts}, t -> t IS NOT NULL)))")
         items.append(F.struct(F.lit(ALIAS_OUTPUT_NAMES[target]).alias("target"),
                               (held >= 2).alias("several"), (distinct >= 2).alias("differ")))
     cells = films.select(F.explode(F.array(*items)).alias("s")).select("s.*")
@@ -332,7 +331,7 @@ def page_table(pages: DataFrame) -> DataFrame:
     keys = sorted(set(keys) | set(REQUIRED_PAGE_COLUMNS))
     keys = [k for k in keys if k not in ("pos", "imdb_id", "alt_titles")]
     cols = [F.col("pos"), F.col("imdb_id"), F.col("alt_titles")]
-    cols += [J.present_value(F.element_at("m", F.lit(k))).alias(k) for k in keys]
+    cols += [F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(k) for k in keys]
     return merged.select(*cols)
 
 
@@ -356,8 +355,8 @@ def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
         if c == "alt_titles":
             out.append(F.to_json(F.col("alt_titles")).alias("alt_titles"))
         else:
-            out.append(J.value_as_text(F.col(f"`{c}`")).alias(c))
-    texts = [J.flatten_text(F.col(f"`{c}`")).alias(f"_text{i}") for i, c in enumerate(raw)]
+            out.append(F.expr(J.value_as_text(J.col(c))).alias(c))
+    texts = [F.expr(J.flatten_text(J.col(c))).alias(f"_text{i}") for i, c in enumerate(raw)]
     return _add_parsed(table.select(*out, *texts))
 
 
@@ -368,15 +367,15 @@ def _add_parsed(df: DataFrame) -> DataFrame:
     per row; the values are then computed from those plain columns.
     """
     matched = df.select("*", F.inline(F.array(F.struct(
-        P.money_match(P.collapse_ranges(F.col("_text0"))).alias("_box"),
-        P.money_match(P.strip_citations(P.collapse_ranges(F.col("_text1")))).alias("_budget"),
-        P.date_match(F.col("_text2")).alias("_date")))))
+        F.expr(P.money_match(P.collapse_ranges("_text0"))).alias("_box"),
+        F.expr(P.money_match(P.strip_citations(P.collapse_ranges("_text1")))).alias("_budget"),
+        F.expr(P.date_match("_text2")).alias("_date")))))
     keep = [F.col(f"`{c}`") for c in df.columns if not c.startswith("_text")]
     return matched.select(*keep,
-                          P.money_value(F.col("_box")).alias("box_office"),
-                          P.money_value(F.col("_budget")).alias("budget"),
-                          P.date_value(F.col("_date")).alias("release_date"),
-                          P.parse_minutes(F.col("_text3")).alias("running_time"))
+                          F.expr(P.money_value("_box")).alias("box_office"),
+                          F.expr(P.money_value("_budget")).alias("budget"),
+                          F.expr(P.date_value("_date")).alias("release_date"),
+                          F.expr(P.parse_minutes("_text3")).alias("running_time"))
 
 
 # Page keys the movies table uses, with their column names there.
@@ -400,13 +399,13 @@ def typed_pages(pages: DataFrame) -> DataFrame:
     merged = deduplicated_merged(pages)
     keys = [*PAGE_TEXT_KEYS, *PAGE_LIST_KEYS, *PAGE_PARSED_KEYS]
     values = merged.select("pos", "imdb_id", *[
-        J.present_value(F.element_at("m", F.lit(k))).alias(f"_v{i}") for i, k in enumerate(keys)])
-    v = {k: F.col(f"_v{i}") for i, k in enumerate(keys)}
+        F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(f"_v{i}") for i, k in enumerate(keys)])
+    v = {k: f"_v{i}" for i, k in enumerate(keys)}
     typed = values.select(
         "pos", "imdb_id",
-        *[J.value_as_text(v[k]).alias(name) for k, name in PAGE_TEXT_KEYS.items()],
-        *[J.text_list(v[k]).alias(name) for k, name in PAGE_LIST_KEYS.items()],
-        *[J.flatten_text(v[k]).alias(f"_text{i}") for i, k in enumerate(PAGE_PARSED_KEYS)])
+        *[F.expr(J.value_as_text(v[k])).alias(name) for k, name in PAGE_TEXT_KEYS.items()],
+        *[F.expr(J.text_list(v[k])).alias(name) for k, name in PAGE_LIST_KEYS.items()],
+        *[F.expr(J.flatten_text(v[k])).alias(f"_text{i}") for i, k in enumerate(PAGE_PARSED_KEYS)])
     return _add_parsed(typed)
 
 

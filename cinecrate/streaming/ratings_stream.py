@@ -83,7 +83,7 @@ def daily_updates(stream: DataFrame) -> DataFrame:
     day. The state is one row per calendar day, so it stays small however
     long the stream runs.
     """
-    day = F.to_date(epoch_to_timestamp(F.col("timestamp")))
+    day = F.to_date(F.expr(epoch_to_timestamp("`timestamp`")))
     return (stream.filter(F.col("timestamp").isNotNull() & (F.col("timestamp") > 0))
             .groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))

@@ -65,7 +65,7 @@ def _one_col(spark, values):
 @pytest.mark.parametrize("cite", [False, True])
 def test_money(spark, cite):
     df = _one_col(spark, [m[0] for m in MONEY])
-    got = dict(df.select("i", P.parse_money(F.col("t"), cite).alias("v")).collect())
+    got = dict(df.select("i", F.expr(P.parse_money("t", cite)).alias("v")).collect())
     for i, (text, box_office, budget) in enumerate(MONEY):
         want = budget if cite else box_office
         assert got[i] == want, (text, got[i], want)
@@ -73,14 +73,14 @@ def test_money(spark, cite):
 
 def test_dates(spark):
     df = _one_col(spark, [d[0] for d in DATES])
-    got = dict(df.select("i", P.parse_release_date(F.col("t")).alias("v")).collect())
+    got = dict(df.select("i", F.expr(P.parse_release_date("t")).alias("v")).collect())
     for i, (text, want) in enumerate(DATES):
         assert got[i] == want, (text, got[i], want)
 
 
 def test_durations(spark):
     df = _one_col(spark, [d[0] for d in DURATIONS])
-    got = dict(df.select("i", P.parse_minutes(F.col("t")).alias("v")).collect())
+    got = dict(df.select("i", F.expr(P.parse_minutes("t")).alias("v")).collect())
     for i, (text, want) in enumerate(DURATIONS):
         assert got[i] == want, (text, got[i], want)
 
@@ -88,8 +88,8 @@ def test_durations(spark):
 def test_imdb_id_and_epoch(spark):
     df = spark.createDataFrame([("/title/tt12345678/", 0), ("/name/nm1/", 86_400), (None, None)],
                                "link string, ts bigint")
-    rows = df.select(P.extract_imdb_id(F.col("link")).alias("id"),
-                     P.epoch_to_timestamp(F.col("ts")).alias("t")).collect()
+    rows = df.select(F.expr(P.extract_imdb_id("link")).alias("id"),
+                     F.expr(P.epoch_to_timestamp("ts")).alias("t")).collect()
     assert [r.id for r in rows] == ["tt1234567", None, None]
     assert [r.t for r in rows] == [dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 2), None]
 
@@ -98,6 +98,6 @@ def test_epoch_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([(0,)], "ts bigint")
-        assert df.select(P.epoch_to_timestamp(F.col("ts"))).first()[0] == dt.datetime(1970, 1, 1)
+        assert df.select(F.expr(P.epoch_to_timestamp("ts"))).first()[0] == dt.datetime(1970, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -22,7 +22,7 @@ def test_parse_object_rejects_everything_but_one_object(spark):
 
 def test_repeated_key_keeps_last_value(spark):
     df = _pages(spark, [(1, '{"a": 1, "a": 2}')])
-    assert df.select(J.value_as_text(J.get_value(F.col("v"), "a"))).first()[0] == "2"
+    assert df.select(F.expr(J.value_as_text(J.get_value("v", "a")))).first()[0] == "2"
 
 
 def test_film_filter_tests_presence_not_value(spark):
@@ -47,7 +47,7 @@ def test_merge_aliases_last_alias_wins(spark):
     ]
     merged = W.merged_film_records(_pages(spark, rows))
     out = {r.pos: r for r in merged.select(
-        "pos", *[J.value_as_text(F.element_at("m", F.lit(k))).alias(k.replace(" ", "_"))
+        "pos", *[F.expr(J.value_as_text(f"element_at(m, {J.lit(k)})")).alias(k.replace(" ", "_"))
                  for k in ("Writer(s)", "Director", "Release date", "Production company(s)")]).collect()}
     assert out[1]["Writer(s)"] == "C"
     assert out[2]["Director"] is None
@@ -76,9 +76,9 @@ def test_first_per_key_keeps_lowest_pos_null_group_included(spark):
 
 def test_flatten_text_and_lists(spark):
     df = _pages(spark, [(1, '{"a": ["x", "y"], "b": "s", "c": null, "d": 5}')])
-    v = F.col("v")
-    r = df.select(*[J.flatten_text(J.get_value(v, k)).alias(k) for k in "abcd"],
-                  J.text_list(J.get_value(v, "b")).alias("lb"), J.text_list(J.get_value(v, "a")).alias("la")).first()
+    r = df.select(*[F.expr(J.flatten_text(J.get_value("v", k))).alias(k) for k in "abcd"],
+                  F.expr(J.text_list(J.get_value("v", "b"))).alias("lb"),
+                  F.expr(J.text_list(J.get_value("v", "a"))).alias("la")).first()
     assert (r.a, r.b, r.c, r.d) == ("x y", "s", None, "5")
     assert r.lb == ["s"] and r.la == ["x", "y"]
 
@@ -99,5 +99,5 @@ def test_small_filters(spark):
     assert filters.row_count(df).first().rows == 3
     assert dict(map(tuple, filters.type_profile(df).collect()))["d"] == "date"
     v = _pages(spark, [(1, '{"a": "x"}'), (2, '{"a": ["x"]}'), (3, '{"a": null}'), (4, '{}')])
-    v = v.select("pos", J.get_value(F.col("v"), "a").alias("a"))
+    v = v.select("pos", F.expr(J.get_value("v", "a")).alias("a"))
     assert [r.pos for r in filters.filter_non_string(v, "a").collect()] == [2]
