@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecrate.functions.json_values import lit
 from cinecrate.operators import filters, profile
 from cinecrate.session import new_run_dir
 from cinecrate.sources.readers import read_table
@@ -39,37 +40,36 @@ def is_kept(adult: Column) -> Column:
     return F.coalesce(adult == "False", F.lit(False))
 
 
-def _matches(c: Column, pattern: str) -> Column:
-    return F.coalesce(F.regexp_like(c, F.lit(pattern)), F.lit(False))
+def _matches(c: str, pattern: str) -> str:
+    """SQL: the text matches the pattern (null never does)."""
+    return f"coalesce(regexp_like({c}, {lit(pattern)}), false)"
 
 
-def valid_date(c: Column) -> Column:
-    """A real calendar date written yyyy-MM-dd."""
-    return _matches(c, ISO_DATE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+def valid_date(c: str) -> str:
+    """SQL: a real calendar date written yyyy-MM-dd."""
+    return f"({_matches(c, ISO_DATE)} AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL)"
 
 
-def failure_reason(df: DataFrame) -> Column:
+def failure_reason() -> Column:
     """The first column whose text would not type, in check order; null if none."""
-    c = F.col
     checks = [
-        ("adult", ~c("adult").isin("True", "False") | c("adult").isNull()),
-        ("id", ~_matches(c("id"), WHOLE_NUMBER)),
-        ("budget", ~_matches(c("budget"), WHOLE_NUMBER)),
-        *[(name, c(name).isNotNull() & ~_matches(c(name), PLAIN_DECIMAL)) for name in DECIMAL_COLUMNS],
-        ("vote_count", c("vote_count").isNotNull() & ~_matches(c("vote_count"), COUNT_NUMBER)),
-        ("release_date", c("release_date").isNotNull() & ~valid_date(c("release_date"))),
+        ("adult", "adult IS NULL OR adult NOT IN ('True', 'False')"),
+        ("id", f"NOT {_matches('id', WHOLE_NUMBER)}"),
+        ("budget", f"NOT {_matches('budget', WHOLE_NUMBER)}"),
+        *[(name, f"{name} IS NOT NULL AND NOT {_matches(name, PLAIN_DECIMAL)}") for name in DECIMAL_COLUMNS],
+        ("vote_count", f"vote_count IS NOT NULL AND NOT {_matches('vote_count', COUNT_NUMBER)}"),
+        ("release_date", f"release_date IS NOT NULL AND NOT {valid_date('release_date')}"),
     ]
-    reason = F.lit(None).cast("string")
-    for name, failed in reversed(checks):
-        reason = F.when(F.coalesce(failed, F.lit(True)), F.lit(name)).otherwise(reason)
-    return reason
+    return F.expr("CASE " + " ".join(f"WHEN {cond} THEN {lit(name)}" for name, cond in checks) + " END")
 
 
-def _strict(c: Column, name: str, valid: Column, value: Column, required: bool = False) -> Column:
-    """The typed value, raising an error for a kept value that does not type."""
-    bad = (c.isNull() & F.lit(required)) | (c.isNotNull() & ~valid)
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"metadata column {name} does not type: "),
-                                              F.coalesce(c, F.lit("null"))))).otherwise(value)
+def _strict(name: str, valid: str, value: str, required: bool = False) -> str:
+    """SQL: the typed value, raising an error for a kept value that does not type."""
+    bad = f"({name} IS NOT NULL AND NOT {valid})"
+    if required:
+        bad = f"({name} IS NULL OR {bad})"
+    message = f"concat({lit(f'metadata column {name} does not type: ')}, coalesce({name}, 'null'))"
+    return f"CASE WHEN {bad} THEN raise_error({message}) ELSE {value} END"
 
 
 def type_metadata(df: DataFrame) -> DataFrame:
@@ -79,22 +79,19 @@ def type_metadata(df: DataFrame) -> DataFrame:
     guarded by the flag, so a corrupt row can never reach a cast.
     """
     kept = df.filter(is_kept(F.col("adult")))
-    c = F.col
     typed = {
-        "id": _strict(c("id"), "id", _matches(c("id"), WHOLE_NUMBER), c("id").cast("bigint")),
-        "budget": _strict(c("budget"), "budget", _matches(c("budget"), WHOLE_NUMBER),
-                          c("budget").cast("bigint"), required=True),
-        **{name: _strict(c(name), name, _matches(c(name), PLAIN_DECIMAL), c(name).cast("double"))
+        "id": _strict("id", _matches("id", WHOLE_NUMBER), "CAST(id AS BIGINT)"),
+        "budget": _strict("budget", _matches("budget", WHOLE_NUMBER), "CAST(budget AS BIGINT)", required=True),
+        **{name: _strict(name, _matches(name, PLAIN_DECIMAL), f"CAST({name} AS DOUBLE)")
            for name in DECIMAL_COLUMNS},
-        "vote_count": _strict(c("vote_count"), "vote_count", _matches(c("vote_count"), COUNT_NUMBER),
-                              F.regexp_replace(c("vote_count"), r"\.0$", "").cast("bigint")),
-        "release_date": _strict(c("release_date"), "release_date", valid_date(c("release_date")),
-                                F.try_to_date(c("release_date"), "yyyy-MM-dd")),
-        "video": filters.flag_to_boolean("video"),
+        "vote_count": _strict("vote_count", _matches("vote_count", COUNT_NUMBER),
+                              "CAST(regexp_replace(vote_count, '\\\\.0$', '') AS BIGINT)"),
+        "release_date": _strict("release_date", valid_date("release_date"),
+                                "try_to_date(release_date, 'yyyy-MM-dd')"),
+        "video": "video <=> 'True'",
     }
-    guard = is_kept(c("adult"))
-    out = [F.when(guard, typed[name]).alias(name) if name in typed else c(name)
-           for name in METADATA_COLUMNS if name != "adult"]
+    out = [F.expr(f"CASE WHEN adult = 'False' THEN {typed[name]} END").alias(name) if name in typed
+           else F.col(name) for name in METADATA_COLUMNS if name != "adult"]
     return kept.select(*out)
 
 
@@ -109,7 +106,7 @@ def metadata_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns the quarantine table as read back: (id, imdb_id, reason).
     """
     df = load_metadata(spark, sf_dir)
-    bad = df.select("id", "imdb_id", failure_reason(df).alias("reason")).filter(F.col("reason").isNotNull())
+    bad = df.select("id", "imdb_id", failure_reason().alias("reason")).filter(F.col("reason").isNotNull())
     target = new_run_dir(spark, "metadata_quarantine")
     bad.write.parquet(target)
     return spark.read.parquet(target)
@@ -181,7 +178,7 @@ def describe_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summary statistics of popularity over rows whose adult flag is 'False'."""
     df = load_metadata(spark, sf_dir).filter(is_kept(F.col("adult")))
     pop = F.col("popularity")
-    value = F.when(_matches(pop, READABLE_NUMBER), F.trim(pop).cast("double"))
+    value = F.when(F.expr(_matches("popularity", READABLE_NUMBER)), F.trim(pop).cast("double"))
     return profile.describe_numeric(df.select(value.alias("popularity")), "popularity")
 
 
@@ -200,7 +197,7 @@ def metadata_unknown_zeros(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = []
     for name in ZERO_MEANS_UNKNOWN:
         c = F.col(name)
-        number = F.when(_matches(c, PLAIN_DECIMAL), c.cast("double"))
+        number = F.when(F.expr(_matches(name, PLAIN_DECIMAL)), c.cast("double"))
         items.append(F.struct(F.lit(name).alias("column_name"), c.isNull().alias("is_null"),
                               (number == 0).alias("is_zero"),
                               (c.isNotNull() & number.isNull()).alias("unreadable")))
