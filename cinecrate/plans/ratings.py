@@ -98,15 +98,14 @@ def latest_ratings(df: DataFrame) -> DataFrame:
     (nulls lowest). The result does not depend on row order, so merging new
     rows is just running this over the union of the table and the new rows.
 
-    Rows are hashed once on (user, film); both steps then run as hash
-    aggregations inside those partitions: the greatest rating per (user,
-    film, timestamp), then the rating at the greatest timestamp, which is
-    unique by then.
+    Both steps are hash aggregations with map-side partial results, so
+    repeated rows and a hot (user, film) pair are reduced on every executor
+    before each shuffle: first the greatest rating per (user, film,
+    timestamp), then the rating at the greatest timestamp, unique by then.
     """
     keyed = df.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                       & F.col("timestamp").isNotNull())
-    per_time = (keyed.repartition("userId", "movieId")
-                .groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating")))
+    per_time = keyed.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
     return per_time.groupBy("userId", "movieId").agg(
         F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp"))
 

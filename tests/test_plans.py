@@ -68,3 +68,15 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
         assert a == b
     once = df.distinct()
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, once.distinct().collect()), key=repr)
+
+
+def test_hot_key_aggregations_reduce_before_every_shuffle(spark):
+    sf = data_dir("sf0.001")
+    for job in (R.current_ratings, R.film_rating_summary, R.film_rating_counts, MV.orphan_ratings):
+        plan = _plan(job(spark, sf))
+        assert "SortAggregate" not in plan
+        ops = re.findall(r"(HashAggregate|Exchange hashpartitioning)", plan)
+        # Read bottom-up: every hash exchange is fed by a (partial) aggregation.
+        for above, below in zip(ops, ops[1:]):
+            if above == "Exchange hashpartitioning":
+                assert below == "HashAggregate", ops
