@@ -205,3 +205,42 @@ def test_money_coverage_and_leftovers_match_python_regex(spark, tables):
                               sum(not scaled[k] and not grouped[k] for k in keys))
     leftovers = {(r.pos, r.field): r.text for r in W.money_unmatched(spark, sf).collect()}
     assert leftovers == {k: t for k, t in texts.items() if not scaled[k] and not grouped[k]}
+
+
+def test_clean_wiki_agrees_with_the_verified_jobs(spark):
+    sf = data_dir("sf0.001")
+    clean = {r.pos: r for r in W.clean_wiki(spark, sf).collect()}
+    valid = {r.pos: r.imdb_id for r in W.valid_pages(spark, sf).collect()}
+    assert {p: r.imdb_id for p, r in clean.items()} == valid
+    box = {r.pos: r.box_office for r in W.parse_box_office(spark, sf).collect()}
+    budget = {r.pos: r.budget for r in W.parse_budget(spark, sf).collect()}
+    for pos, row in clean.items():
+        assert row.box_office == box.get(pos) and row.budget == budget.get(pos)
+    sparse = {r.column_name: r for r in W.wiki_sparse_columns(spark, sf).collect()}
+    assert all(r.rows == len(valid) and r.kept == (r.nulls < 0.9 * r.rows) for r in sparse.values())
+    kept = {c for c, r in sparse.items() if r.kept}
+    raw_parsed = {"Box office", "Budget", "Release date", "Running time"}
+    assert (kept - raw_parsed) <= set(clean[next(iter(clean))].asDict())
+
+
+def test_reconcile_and_comparisons_follow_the_pairs(spark):
+    sf = data_dir("sf0.001")
+    pairs = MV.reconcile_zero_fallback(spark, sf).collect()
+    for r in pairs:
+        for kaggle, wiki, out in (("runtime_kaggle", "runtime_wiki", "runtime"),
+                                  ("budget_kaggle", "budget_wiki", "budget"),
+                                  ("revenue_kaggle", "revenue_wiki", "revenue")):
+            want = r[wiki] if r[kaggle] == 0 else r[kaggle]
+            assert r[out] == want
+    runtime = Counter({(r.runtime_kaggle, r.runtime_wiki): r.rows for r in MV.compare_runtime_sources(spark, sf).collect()})
+    assert runtime == Counter((r.runtime_kaggle or 0.0, r.runtime_wiki or 0.0) for r in pairs)
+    money = Counter({(r.measure, r.kaggle, r.wiki): r.rows for r in MV.compare_money_sources(spark, sf).collect()})
+    want = Counter()
+    for r in pairs:
+        want[("budget", float(r.budget_kaggle or 0), r.budget_wiki or 0.0)] += 1
+        want[("revenue", r.revenue_kaggle or 0.0, r.revenue_wiki or 0.0)] += 1
+    assert money == want
+    outliers = MV.release_date_outliers(spark, sf).collect()
+    import datetime as dt
+    assert all(r.release_date_wiki > dt.date(1996, 1, 1) and r.release_date_kaggle < dt.date(1965, 1, 1)
+               for r in outliers)
