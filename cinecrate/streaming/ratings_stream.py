@@ -63,13 +63,44 @@ def run_upserting(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, sink: str):
+    """(batch id, frame) of the newest snapshot under the sink, or (None, None)."""
+    try:
+        snaps = spark.read.parquet(f"{sink}/{SNAPSHOTS}")
+    except Exception as err:  # no snapshot written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None, None
+        raise
+    last = snaps.agg(F.max(BATCH_COL)).first()[0]
+    return last, snaps.filter(F.col(BATCH_COL) == last)
+
+
 def current_groups(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest emitted values per key across all batches written so far."""
+    """The latest emitted values per key across all batches written so far.
+
+    Starts from the newest snapshot (if any) and reads only the change
+    partitions written after it, so the read does not grow with the history.
+    """
     changes = spark.read.parquet(sink)
+    last, snap = _latest_snapshot(spark, sink)
+    if last is not None:
+        changes = snap.select(*changes.columns).unionByName(changes.filter(F.col(BATCH_COL) > last))
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("s"))
     return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
 
 
+def snapshot_groups(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> None:
+    """Write the current groups as a snapshot tagged with the newest batch id already written."""
+    last = spark.read.parquet(sink).agg(F.max(BATCH_COL)).first()[0]
+    if last is None:
+        return
+    current = current_groups(spark, sink, keys, values).withColumn(BATCH_COL, F.lit(last))
+    current.write.mode("append").partitionBy(BATCH_COL).parquet(f"{sink}/{SNAPSHOTS}")
+
+
 def rating_counts_updates(stream: DataFrame) -> DataFrame:
     """Running count of rows with a user per (movieId, rating)."""
     return (stream.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
