@@ -170,9 +170,9 @@ def kept_metadata(metadata: DataFrame) -> DataFrame:
 
 def title_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Matched pairs whose titles differ byte for byte (a null on either side differs)."""
-    pages = W.deduplicated_films(W.load_pages(spark, sf_dir), carry=["v"])
-    pages = pages.filter(F.col("imdb_id").isNotNull()).select(
-        "imdb_id", "pos", F.expr(J.value_as_text(J.get_value("v", "title"))).alias("title_wiki"))
+    title = F.expr(J.value_as_text(J.get_value("v", "title")))
+    pages = W.deduplicated_films(W.load_pages(spark, sf_dir), carry={"title_wiki": title})
+    pages = pages.filter(F.col("imdb_id").isNotNull()).select("imdb_id", "pos", "title_wiki")
     meta = kept_metadata(M.load_metadata(spark, sf_dir)).select("imdb_id", F.col("title").alias("title_kaggle"))
     return filters.filter_mismatch(pages.join(meta, "imdb_id"), "title_wiki", "title_kaggle")
 

@@ -81,9 +81,13 @@ def film_pages(pages: DataFrame) -> DataFrame:
     return with_imdb_id(pages.filter(film_filter()))
 
 
-def deduplicated_films(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Film pages, keeping the lowest ``pos`` per IMDb id (null ids one group)."""
-    films = film_pages(pages).select("pos", "imdb_id", *(carry or []))
+def deduplicated_films(pages: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
+    """Film pages, keeping the lowest ``pos`` per IMDb id (null ids one group).
+
+    ``carry`` names the values to keep for each page; they are computed
+    before the dedupe, so only they (not whole records) travel through it.
+    """
+    films = film_pages(pages).select("pos", "imdb_id", *[c.alias(n) for n, c in (carry or {}).items()])
     return records.first_per_key(films, "imdb_id", "pos")
 
 
@@ -230,10 +234,10 @@ def wiki_merge_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def wiki_cast_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per listed performer of deduplicated film pages: (pos, imdb_id, ord, name)."""
-    films = deduplicated_films(load_pages(spark, sf_dir), carry=["v"])
     starring = F.expr(J.present_value(J.get_value("v", "Starring")))
-    as_list = F.try_variant_get(starring, "$", "array<variant>")
-    items = F.when(as_list.isNotNull(), as_list).when(starring.isNotNull(), F.array(starring))
+    films = deduplicated_films(load_pages(spark, sf_dir), carry={"starring": starring})
+    as_list = F.try_variant_get(F.col("starring"), "$", "array<variant>")
+    items = F.when(as_list.isNotNull(), as_list).when(F.col("starring").isNotNull(), F.array("starring"))
     return films.select("pos", "imdb_id", F.posexplode(items).alias("i", "item")).select(
         "pos", "imdb_id", (F.col("i") + 1).cast("int").alias("ord"),
         F.expr(J.value_as_text("item")).alias("name"))
@@ -241,9 +245,9 @@ def wiki_cast_members(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def wiki_language_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language values of deduplicated film pages with page counts; a list is one value."""
-    films = deduplicated_films(load_pages(spark, sf_dir), carry=["v"])
-    value = F.expr(J.value_as_text(J.get_value("v", "Language")))
-    return films.select(value.alias("value")).filter(F.col("value").isNotNull()) \
+    language = F.expr(J.value_as_text(J.get_value("v", "Language")))
+    films = deduplicated_films(load_pages(spark, sf_dir), carry={"value": language})
+    return films.select("value").filter(F.col("value").isNotNull()) \
         .groupBy("value").agg(F.count(F.lit(1)).alias("pages"))
 
 
