@@ -392,25 +392,41 @@ PAGE_LIST_KEYS = {"Country": "country", "Distributor": "distributor", "Producer(
 PAGE_PARSED_KEYS = ("Box office", "Budget", "Release date", "Running time")
 
 
+def merged_value(key: str, v: str = "v") -> str:
+    """SQL: the value a key has after alias merging, read straight from the parsed record.
+
+    For a canonical key the first present alias wins (even when null), then
+    the key itself; other keys are read as they are. JSON null becomes SQL
+    null. This gives what ``merged_film_records`` would hold under the key,
+    without building the whole key map.
+    """
+    aliases = dict(ALIAS_RULES).get(key, ())
+    names = [*aliases, key]
+    if len(names) == 1:
+        return J.present_value(J.get_value(v, key))
+    chain = " ".join(f"WHEN {J.has_key(v, n)} THEN {J.get_value(v, n)}" for n in names)
+    return J.present_value(f"CASE {chain} END")
+
+
 def typed_pages(pages: DataFrame) -> DataFrame:
     """Deduplicated film pages with the columns the movies table uses, typed.
 
     Credits become ARRAY<STRING> (a string is one element); money, dates and
-    running time are parsed. Unlike ``clean_pages`` the schema is fixed, so no
-    column discovery is needed. Values are first taken out of the key map as
-    plain columns, so later expressions refer to columns, not to map lookups.
+    running time are parsed. The schema is fixed, so values are read
+    straight from the parsed records (aliases resolved by key presence) and
+    typed before the first-page dedupe, which then carries only these
+    columns rather than whole records.
     """
-    merged = deduplicated_merged(pages)
+    films = film_pages(pages)
     keys = [*PAGE_TEXT_KEYS, *PAGE_LIST_KEYS, *PAGE_PARSED_KEYS]
-    values = merged.select("pos", "imdb_id", *[
-        F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(f"_v{i}") for i, k in enumerate(keys)])
+    values = films.select("pos", "imdb_id", *[F.expr(merged_value(k)).alias(f"_v{i}") for i, k in enumerate(keys)])
     v = {k: f"_v{i}" for i, k in enumerate(keys)}
     typed = values.select(
         "pos", "imdb_id",
         *[F.expr(J.value_as_text(v[k])).alias(name) for k, name in PAGE_TEXT_KEYS.items()],
         *[F.expr(J.text_list(v[k])).alias(name) for k, name in PAGE_LIST_KEYS.items()],
         *[F.expr(J.flatten_text(v[k])).alias(f"_text{i}") for i, k in enumerate(PAGE_PARSED_KEYS)])
-    return _add_parsed(typed)
+    return records.first_per_key(_add_parsed(typed), "imdb_id", "pos")
 
 
 def clean_wiki(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -244,3 +244,20 @@ def test_reconcile_and_comparisons_follow_the_pairs(spark):
     import datetime as dt
     assert all(r.release_date_wiki > dt.date(1996, 1, 1) and r.release_date_kaggle < dt.date(1965, 1, 1)
                for r in outliers)
+
+
+def test_typed_pages_agree_with_clean_wiki(spark):
+    import json as _json
+    sf = data_dir("sf0.01")
+    typed = {r.pos: r for r in W.typed_pages(W.load_pages(spark, sf)).collect()}
+    clean = {r.pos: r.asDict() for r in W.clean_wiki(spark, sf).collect()}
+    assert typed.keys() == clean.keys()
+    for pos, row in typed.items():
+        c = clean[pos]
+        assert (row.url, row.title, row.imdb_id) == (c.get("url"), c.get("title"), c["imdb_id"])
+        for key, name in W.PAGE_LIST_KEYS.items():
+            text = c.get(key)
+            want = None if text is None else (_json.loads(text) if text.startswith("[") else [text])
+            assert row[name] == want, (pos, key)
+        for name in ("box_office", "budget", "release_date", "running_time"):
+            assert row[name] == c[name], (pos, name)
