@@ -16,7 +16,7 @@ from cinecrate.operators import filters, profile, records
 from cinecrate.operators.relational import drop_sparse_columns
 from cinecrate.session import apply_job_conf, new_run_dir
 from cinecrate.sources.sinks import stage
-from cinecrate.sources.readers import read_table
+from cinecrate.sources.readers import read_table, spread_for_cpu
 
 # Keys whose presence marks a film page: a director key, an IMDb link, and no
 # episode count (which marks a TV series).
@@ -63,7 +63,7 @@ MONEY_FIELDS = ("Box office", "Budget")
 def load_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scraped pages with each record parsed (``v`` null when not a JSON object)."""
     apply_job_conf(spark)
-    return records.parse_records(read_table(spark, sf_dir, "wiki_movies"))
+    return records.parse_records(spread_for_cpu(read_table(spark, sf_dir, "wiki_movies")))
 
 
 def film_filter(v_col: str = "v") -> Column:

@@ -109,3 +109,15 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ratings CSV with its fixed schema; splittable, read in parallel."""
     return (spark.read.option("header", True).option("mode", "FAILFAST")
             .schema(RATINGS_SCHEMA).csv(path))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer splits than the cluster has task slots.
+
+    Parsing records is CPU-bound, and a file with a single row group is a
+    single task. Only when the scan has fewer partitions than the default
+    parallelism is it repartitioned, which shuffles at most that many splits
+    of input; large inputs, which arrive in many splits, pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
