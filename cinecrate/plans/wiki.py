@@ -159,11 +159,12 @@ def release_date_form_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = field_texts(load_pages(spark, sf_dir), "Release date")
     flags = [F.expr(f) for f in P.date_form_flags("text")]
     none = ~(flags[0] | flags[1] | flags[2] | flags[3])
-    counts = texts.agg(*[F.count_if(f).alias(f"form{i + 1}") for i, f in enumerate(flags)],
-                       F.count_if(none).alias("none"), F.count(F.lit(1)).alias("all"))
-    names = ["form1", "form2", "form3", "form4", "none", "all"]
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("form"), F.col(f"`{n}`").alias("texts")) for n in names])).alias("s")) \
+    named = [(f"form{i + 1}", f) for i, f in enumerate(flags)] + [("none", none)]
+    counts = profile.pattern_coverage(texts, "text", named)
+    names = [n for n, _ in named]
+    return counts.select(F.explode(F.array(
+        *[F.struct(F.lit(n).alias("form"), F.col(n).alias("texts")) for n in names],
+        F.struct(F.lit("all").alias("form"), F.col("values").alias("texts")))).alias("s")) \
         .select("s.form", "s.texts")
 
 
