@@ -36,16 +36,28 @@ def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def ingest(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append every arriving row to a Parquet sink exactly once; returns when caught up.
+def _start(writer, every: str | None, path: str | None = None):
+    """Run to completion over what has arrived (``every`` None), or keep running every interval."""
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    query = writer.start(path) if path else writer.start()
+    if every is not None:
+        return query
+    query.awaitTermination()
+    return None
+
+
+def ingest(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None):
+    """Append every arriving row to a Parquet sink exactly once.
 
     The file sink commits each batch in its own log, and the checkpoint
     records the input files taken by each batch, so stops and restarts
     neither lose nor repeat rows. Late rows are written like any other.
+    With ``every`` (such as "1 minute") the query keeps running and is
+    returned; otherwise it processes what has arrived and returns None.
     """
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(sink))
-    query.awaitTermination()
+    writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _start(writer, every, sink)
 
 
 def _upsert_batches(sink: str):
@@ -56,11 +68,14 @@ def _upsert_batches(sink: str):
     return write
 
 
-def run_upserting(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run a streaming aggregation, writing each batch's changed groups idempotently."""
-    query = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_batches(sink)).trigger(availableNow=True).start())
-    query.awaitTermination()
+def run_upserting(aggregated: DataFrame, sink: str, checkpoint: str, every: str | None = None):
+    """Run a streaming aggregation, writing each batch's changed groups idempotently.
+
+    As for ``ingest``, ``every`` keeps the query running and returns it.
+    """
+    writer = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_upsert_batches(sink)))
+    return _start(writer, every)
 
 
 SNAPSHOTS = "_snapshots"
