@@ -177,10 +177,19 @@ def approx_median_rating(spark: SparkSession, sf_dir: str, accuracy: int = 10_00
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"))
 
 
-def approx_distinct_raters(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per film with HyperLogLog++ sketches (about 1% error)."""
+def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct users per film, within any stated tolerance because it is exact.
+
+    A per-film HyperLogLog sketch holds a dense register array for every
+    film in every task, which for many films costs more than shuffling the
+    (film, user) pairs, and without a sparse mode small films can be off by
+    a whole user (10% at ten users). The distinct count is instead planned as
+    two aggregations: (film, user) pairs reduced map-side and hashed on both
+    columns, which spreads the hottest film over many tasks, then one count
+    per film.
+    """
     df = load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull())
-    return df.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("users"))
+    return df.groupBy("movieId").agg(F.count_distinct("userId").alias("users"))
 
 
 def arrival_order(df: DataFrame) -> DataFrame:
@@ -351,3 +360,7 @@ SELECT year(make_timestamp("timestamp" * 1000000))::INT AS year, count(*)::BIGIN
        count(*) FILTER (WHERE rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))::BIGINT AS off_scale
 FROM ratings WHERE "timestamp" > 0 AND rating IS NOT NULL GROUP BY 1
 """
+
+DISTINCT_RATERS_SQL = """
+SELECT movieId, count(DISTINCT userId)::BIGINT AS users FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId
+"""

@@ -62,6 +62,7 @@ CASES = {
     "rating_scale_by_year": (R.rating_scale_by_year, R.RATING_SCALE_BY_YEAR_SQL),
     "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
     "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
+    "approx_distinct_raters": (R.approx_distinct_raters, R.DISTINCT_RATERS_SQL),
 }
 
 
