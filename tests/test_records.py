@@ -12,6 +12,7 @@ def _pages(spark, rows):
 
 
 def test_parse_object_rejects_everything_but_one_object(spark):
+    # Made-up records for this test, most of them deliberately malformed.
     rows = [(1, '{"a": 1}'), (2, '{"a": 1} x'), (3, '{"a": 1}}'), (4, '[1, 2]'), (5, '"text"'),
             (6, ''), (7, 'null'), (8, '{"a": '), (9, ' {"a": 1}\n'), (10, '{"a": 1, "a": 2}'),
             (11, '{"a": 1}, 0'), (12, '{"a": 1}]'), (13, '{}')]
@@ -26,6 +27,7 @@ def test_repeated_key_keeps_last_value(spark):
 
 
 def test_film_filter_tests_presence_not_value(spark):
+    # Made-up page records for this test.
     rows = [
         (1, '{"Director": null, "imdb_link": "x/tt0000001/"}'),           # kept: null director
         (2, '{"Directed by": "A", "imdb_link": "x", "No. of episodes": null}'),  # series
