@@ -142,11 +142,6 @@ def parse_minutes(text: str) -> str:
             f"ELSE {hours} * 60 + {after} END")
 
 
-def duration_matches(text: str) -> str:
-    """Whether the running-time pattern matches anywhere (case-sensitive)."""
-    return f"regexp_like({text}, {_re(DURATION)})"
-
-
 IMDB_ID = r"tt[0-9]{7}"
 
 

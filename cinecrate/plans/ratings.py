@@ -26,10 +26,6 @@ def load_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "ratings")
 
 
-def with_rated_at(df: DataFrame) -> DataFrame:
-    return df.withColumn("rated_at", F.expr(epoch_to_timestamp("`timestamp`")))
-
-
 def typed_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings with Unix seconds as a zone-less UTC timestamp (rated_at)."""
     df = load_ratings(spark, sf_dir)
