@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cinecrate.functions import json_values as J
 from cinecrate.functions import parsers as P
 from cinecrate.operators import filters, profile, records
-from cinecrate.operators.relational import drop_sparse_columns
 from cinecrate.session import apply_job_conf, new_run_dir
 from cinecrate.sources.sinks import stage
 from cinecrate.sources.readers import read_table, spread_for_cpu
@@ -322,21 +321,35 @@ def deduplicated_merged(pages: DataFrame) -> DataFrame:
                                  "imdb_id", "pos")
 
 
-def page_table(pages: DataFrame) -> DataFrame:
-    """One column per key seen on deduplicated film pages, plus pos, imdb_id and alt_titles.
+def page_column_counts(merged: DataFrame) -> tuple[int, dict[str, int]]:
+    """Rows, and non-null values per page column, of deduplicated merged records.
 
-    The deduplicated records are staged as a table in the shared working
-    folder, because three jobs read them: the key list (a small aggregate,
-    one row per distinct key, that fixes the table's schema), the null
-    counts and the table itself. Values stay VARIANT, JSON null as SQL null.
+    One job: per-key counts over the exploded key maps, unioned with the row
+    count and the counts of the two derived columns (alt_titles, imdb_id).
+    Only one row per distinct key reaches the driver. Columns the movies
+    table needs are always listed, with 0 when no page has them.
     """
-    merged = stage(deduplicated_merged(pages), "film_pages")
-    keys = sorted(r["key"] for r in
-                  merged.select(F.explode(F.map_keys("m")).alias("key")).distinct().collect())
-    keys = sorted(set(keys) | set(REQUIRED_PAGE_COLUMNS))
-    keys = [k for k in keys if k not in ("pos", "imdb_id", "alt_titles")]
+    per_key = (merged.select(F.explode("m").alias("key", "value"))
+               .groupBy("key").agg(F.count_if(~F.is_variant_null("value")).alias("n"))
+               .select(F.lit("key").alias("kind"), "key", "n"))
+    derived = merged.agg(F.count(F.lit(1)).alias("rows"), F.count("alt_titles").alias("alt_titles"),
+                         F.count("imdb_id").alias("imdb_id"))
+    derived = derived.select(F.explode(F.array(*[
+        F.struct(F.lit("derived").alias("kind"), F.lit(c).alias("key"), F.col(c).alias("n"))
+        for c in ("rows", "alt_titles", "imdb_id")])).alias("s")).select("s.*")
+    found = per_key.unionByName(derived).collect()
+    counts = {k: 0 for k in REQUIRED_PAGE_COLUMNS}
+    counts.update({r["key"]: r["n"] for r in found if r["kind"] == "key"})
+    extra = {r["key"]: r["n"] for r in found if r["kind"] == "derived"}
+    counts.update({"alt_titles": extra["alt_titles"], "imdb_id": extra["imdb_id"]})
+    return extra["rows"], counts
+
+
+def page_table(merged: DataFrame, columns: list[str]) -> DataFrame:
+    """One column per page key (VARIANT values, JSON null as SQL null), plus pos, imdb_id and alt_titles."""
     cols = [F.col("pos"), F.col("imdb_id"), F.col("alt_titles")]
-    cols += [F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(k) for k in keys]
+    cols += [F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(k)
+             for k in columns if k not in ("pos", "imdb_id", "alt_titles")]
     return merged.select(*cols)
 
 
@@ -346,23 +359,24 @@ def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
     Filters film pages, nests alternate titles, merges aliased keys, keeps the
     first page per IMDb id, drops columns at least 90% null (the columns the
     movies table needs are kept), and parses box office, budget, release date
-    and running time. Column discovery and null counts are two small
-    aggregates whose results are one row per key. Remaining JSON values are
-    text: a string as it is, anything else compact JSON.
+    and running time. The deduplicated records are staged as a table in the
+    shared working folder because two jobs read them: one aggregation of
+    per-column counts (which fixes the schema and the pruning) and the table
+    itself. Remaining JSON values are text: a string as it is, anything else
+    compact JSON.
     """
-    table = page_table(pages)
-    table, kept = drop_sparse_columns(table, threshold, protect=("pos", "imdb_id", *REQUIRED_PAGE_COLUMNS))
+    merged = stage(deduplicated_merged(pages), "film_pages")
+    rows, counts = page_column_counts(merged)
+    kept = sorted(c for c, n in counts.items()
+                  if c in REQUIRED_PAGE_COLUMNS or c == "imdb_id" or (rows - n) < rows * threshold)
     raw = ("Box office", "Budget", "Release date", "Running time")
     out = [F.col("pos"), F.col("imdb_id")]
-    for c in kept:
-        if c in ("pos", "imdb_id") or c in raw:
-            continue
-        if c == "alt_titles":
-            out.append(F.to_json(F.col("alt_titles")).alias("alt_titles"))
-        else:
-            out.append(F.expr(J.value_as_text(J.col(c))).alias(c))
+    if "alt_titles" in kept:
+        out.append(F.to_json(F.col("alt_titles")).alias("alt_titles"))
+    out += [F.expr(J.value_as_text(J.col(c))).alias(c) for c in kept
+            if c not in ("imdb_id", "alt_titles") and c not in raw]
     texts = [F.expr(J.flatten_text(J.col(c))).alias(f"_text{i}") for i, c in enumerate(raw)]
-    return _add_parsed(table.select(*out, *texts))
+    return _add_parsed(page_table(merged, kept).select(*out, *texts))
 
 
 def _add_parsed(df: DataFrame) -> DataFrame:
@@ -439,13 +453,13 @@ def wiki_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null counts per page column after filtering, alias merging and dedupe, with the keep decision.
 
     A column is kept when fewer than 90% of the pages lack a value for it
-    (absent and JSON null both count as missing).
+    (absent and JSON null both count as missing). The counts come from one
+    aggregation and are one row per column.
     """
-    table = page_table(load_pages(spark, sf_dir))
-    rows = table.select(F.count(F.lit(1))).scalar()
-    nulls = profile.null_profile(table.drop("pos"))
-    return nulls.select("column_name", rows.alias("rows"), "nulls", "non_null",
-                        (F.col("nulls") < rows * F.lit(0.9)).alias("kept"))
+    merged = deduplicated_merged(load_pages(spark, sf_dir))
+    rows, counts = page_column_counts(merged)
+    result = [(c, rows, rows - n, n, (rows - n) < rows * 0.9) for c, n in sorted(counts.items())]
+    return spark.createDataFrame(result, "column_name string, rows bigint, nulls bigint, non_null bigint, kept boolean")
 
 
 # ---------------------------------------------------------------------------
