@@ -54,8 +54,10 @@ def apply_job_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, quarantines and checkpoints.
 
-    Read from the session; only when nothing is set (local runs and tests)
-    is a fresh local folder created and registered as the checkpoint folder.
+    Read from the session. Only when nothing is set and the session runs in
+    local mode (local runs and tests) is a fresh local folder created and
+    registered; on a cluster an unset folder is an error, since a local one
+    would not be visible to the executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
@@ -64,6 +66,8 @@ def work_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(current)
             current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinecrate-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")
