@@ -103,8 +103,9 @@ def current_groups(spark: SparkSession, sink: str, keys: list[str], values: list
     last, snap = _latest_snapshot(spark, sink)
     if last is not None:
         changes = snap.select(*changes.columns).unionByName(changes.filter(F.col(BATCH_COL) > last))
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("s"))
-    return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
+    # A key is emitted at most once per batch, so the batch id orders its
+    # rows without ties and each value can be taken on its own.
+    return changes.groupBy(*keys).agg(*[F.max_by(v, BATCH_COL).alias(v) for v in values])
 
 
 def snapshot_groups(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> None:
