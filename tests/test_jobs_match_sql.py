@@ -83,3 +83,13 @@ def test_clean_metadata_fails_on_kept_null_budget(spark):
     sf = data_dir("odd")
     with pytest.raises((PySparkException, Py4JJavaError)):
         M.clean_metadata(spark, sf).collect()
+
+
+def test_strict_typing_does_not_rely_on_ansi_casts(spark):
+    sf = data_dir("odd")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            M.clean_metadata(spark, sf).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
