@@ -1,5 +1,6 @@
 """Record parsing, key filters, alias merging and first-per-key dedupe."""
 
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
@@ -103,3 +104,39 @@ def test_small_filters(spark):
     v = _pages(spark, [(1, '{"a": "x"}'), (2, '{"a": ["x"]}'), (3, '{"a": null}'), (4, '{}')])
     v = v.select("pos", F.expr(J.get_value("v", "a")).alias("a"))
     assert [r.pos for r in filters.filter_non_string(v, "a").collect()] == [2]
+
+
+_scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=5),
+                     st.floats(allow_nan=False, allow_infinity=False, width=32))
+_values = st.recursive(_scalars, lambda inner: st.lists(inner, max_size=3)
+                       | st.dictionaries(st.text(max_size=4), inner, max_size=3), max_leaves=6)
+_objects = st.dictionaries(st.text(max_size=6), _values, max_size=5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_objects, st.sampled_from(["", "cut", "tail", "array", "space"])), min_size=1, max_size=40))
+def test_parse_object_agrees_with_python_json(spark, cases):
+    import json
+    texts = []
+    for obj, change in cases:
+        text = json.dumps(obj, ensure_ascii=bool(len(texts) % 2))
+        if change == "cut":
+            text = text[: max(1, len(text) // 2)]
+        elif change == "tail":
+            text += " x"
+        elif change == "array":
+            text = f"[{text}]"
+        elif change == "space":
+            text = f" \n{text}\t "
+        texts.append(text)
+    got = {r.pos: r.keys for r in _pages(spark, list(enumerate(texts))).select(
+        "pos", F.map_keys(F.expr("try_variant_get(v, '$', 'map<string,variant>')")).alias("keys")).collect()}
+    for i, text in enumerate(texts):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = None
+        if isinstance(value, dict):
+            assert got[i] is not None and sorted(got[i]) == sorted(value), text
+        else:
+            assert got[i] is None, text
