@@ -107,6 +107,8 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     counts = stage(rating_counts(ratings.withColumn("rating", F.col("rating") + F.lit(0.0))), "rating_counts")
     values = sorted(r["rating"] for r in counts.select("rating").distinct().collect())
+    if not values:
+        return movies
     labels = [rating_value_label(v) for v in values]
     per_film = counts.groupBy("movieId").agg(*[
         F.sum(F.when(F.col("rating") == F.lit(v), F.col("n"))).alias(lbl) for v, lbl in zip(values, labels)])

@@ -33,3 +33,18 @@ def test_drop_rename_prefix_fill(spark):
 def test_drop_where_keeps_null_conditions(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 1)], "i int, v int")
     assert sorted(r.i for r in REL.drop_where(df, F.col("v") > 3).collect()) == [2, 3]
+
+
+def test_empty_inputs(spark):
+    from cinecrate.operators import profile
+    from cinecrate.plans import movies as MV
+    from cinecrate.plans import ratings as R
+    ratings = spark.createDataFrame([], "userId bigint, movieId bigint, rating double, timestamp bigint")
+    movies = spark.createDataFrame([("tt0000001", 1)], "imdb_id string, kaggle_id bigint")
+    assert MV.with_rating_counts(movies, ratings).collect() == [("tt0000001", 1)]
+    described = profile.describe_numeric(ratings, "rating").first()
+    assert described["count"] == 0 and described["p50"] is None and described["stddev"] is None
+    assert profile.histogram(ratings, "rating").count() == 0
+    assert R.latest_ratings(ratings).count() == 0
+    assert profile.constant_columns(ratings).count() == 0
+    assert {r.nulls for r in profile.null_profile(ratings).collect()} == {0}
