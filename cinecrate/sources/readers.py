@@ -19,6 +19,9 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()),
 ])
 
+# Largest raw page file read as one value (a task holds the whole file).
+MAX_WHOLE_FILE_BYTES = 1 << 30
+
 # Bits of a record position taken by the line or element index within a file;
 # the file's ordinal among the input files fills the bits above.
 POSITION_BITS = 32
@@ -64,8 +67,12 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     text, including malformed ones, so they can be parsed and quarantined
     record by record; blank lines are skipped.
     """
+    too_big = F.col("_metadata.file_size") > F.lit(MAX_WHOLE_FILE_BYTES)
+    value = F.when(too_big, F.raise_error(F.concat(
+        F.lit("page dump file too large to number its lines; write it in smaller files: "),
+        F.col("_metadata.file_path")))).otherwise(F.col("value"))
     whole = spark.read.text(path, wholetext=True).select(
-        "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
+        value.alias("value"), _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
     ordinals = F.broadcast(_file_ordinals(spark, whole))
     lines = whole.join(ordinals, "file_path").select(
         "ordinal", F.posexplode(F.split(F.col("value"), "\n")).alias("line", "record"))
