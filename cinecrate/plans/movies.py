@@ -229,6 +229,29 @@ def unrated_films(spark: SparkSession, sf_dir: str) -> DataFrame:
     return films.join(rated, films["id"] == rated["movieId"], "left_anti")
 
 
+def votes_vs_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per kept metadata film: exported vote count and average beside the ratings loaded for it.
+
+    Ratings are reduced to one row per film first (map-side partial
+    aggregation), so the join sees one row per film on each side. Films with
+    no ratings show 0 ratings and a null mean. Vote columns are read where
+    they are well-formed numbers, else null.
+    """
+    meta = kept_metadata(M.load_metadata(spark, sf_dir)).filter(
+        F.regexp_like(F.col("id"), F.lit(M.WHOLE_NUMBER)))
+    films = meta.select(
+        F.col("id").try_cast("bigint").alias("movieId"), "imdb_id",
+        F.when(F.regexp_like("vote_count", F.lit(M.COUNT_NUMBER)),
+               F.regexp_replace("vote_count", r"\.0$", "").try_cast("bigint")).alias("vote_count"),
+        F.when(F.regexp_like("vote_average", F.lit(M.PLAIN_DECIMAL)),
+               F.col("vote_average").try_cast("double")).alias("vote_average"))
+    per_film = (load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull())
+                .groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
+    return films.join(per_film, "movieId", "left").select(
+        "movieId", "imdb_id", "vote_count", "vote_average",
+        F.coalesce(F.col("ratings"), F.lit(0)).alias("ratings"), "mean_rating")
+
+
 # ---------------------------------------------------------------------------
 # Expected results as SQL (DuckDB, tables registered as views under their names).
 
@@ -262,3 +285,19 @@ WHERE movieId IS NOT NULL AND movieId NOT IN (
   WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL)
 GROUP BY movieId
 """
+
+VOTES_VS_RATINGS_SQL = """
+WITH films AS (
+  SELECT TRY_CAST(id AS BIGINT) AS movieId, imdb_id,
+         CASE WHEN regexp_full_match(vote_count, '[0-9]+(\\.0)?')
+              THEN CAST(regexp_replace(vote_count, '\\.0$', '') AS BIGINT) END AS vote_count,
+         CASE WHEN regexp_full_match(vote_average, '-?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(vote_average AS DOUBLE) END AS vote_average
+  FROM movies_metadata WHERE adult = 'False' AND regexp_full_match(id, '[0-9]+')),
+per_film AS (
+  SELECT movieId, count(*) AS ratings, avg(rating) AS mean_rating FROM ratings
+  WHERE movieId IS NOT NULL GROUP BY movieId)
+SELECT f.movieId, f.imdb_id, f.vote_count, f.vote_average, coalesce(p.ratings, 0)::BIGINT AS ratings,
+       p.mean_rating
+FROM films f LEFT JOIN per_film p ON f.movieId = p.movieId
+"""

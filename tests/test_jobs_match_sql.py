@@ -63,6 +63,7 @@ CASES = {
     "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
     "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
     "approx_distinct_raters": (R.approx_distinct_raters, R.DISTINCT_RATERS_SQL),
+    "votes_vs_ratings": (MV.votes_vs_ratings, MV.VOTES_VS_RATINGS_SQL),
 }
 
 
