@@ -111,9 +111,10 @@ def merge_aliases(df: DataFrame, rules: Sequence[tuple[str, Sequence[str]]],
 def first_per_key(df: DataFrame, key: str, order_col: str = "pos") -> DataFrame:
     """Keep the row with the lowest ``order_col`` per key; null keys form one group.
 
-    Runs as one hash aggregation with map-side partial results, so a hot key
-    (including the null group) is reduced on every executor before the
-    shuffle instead of being sorted in one task.
+    Runs as one aggregation with map-side partial results (a hash
+    aggregation when only the key is kept, sort-based when other columns are
+    carried), so a hot key, including the null group, is reduced to one row
+    per task before the shuffle instead of being gathered into one task.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
     if not others:
