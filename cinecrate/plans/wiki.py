@@ -60,12 +60,17 @@ MONEY_FIELDS = ("Box office", "Budget")
 
 
 def load_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scraped pages with each record parsed (``v`` null when not a JSON object)."""
+    """The scraped pages with each record parsed (``v`` null when not a JSON object).
+
+    A scan that arrives in fewer splits than there are task slots is spread
+    first, since parsing is the CPU-heavy step of every page job.
+    """
     apply_job_conf(spark)
     return records.parse_records(spread_for_cpu(read_table(spark, sf_dir, "wiki_movies")))
 
 
 def film_filter(v_col: str = "v") -> Column:
+    """Film pages: a director key and an IMDb link present, no episode count (presence, not value)."""
     return records.key_filter(DIRECTOR_KEYS, REQUIRED_KEYS, EXCLUDED_KEYS, v_col)
 
 
