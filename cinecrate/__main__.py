@@ -45,6 +45,7 @@ JOBS = {
     "reconcile_zero_fallback": movies.reconcile_zero_fallback,
     "page_metadata_match": movies.page_metadata_match, "unrated_films": movies.unrated_films,
     "orphan_ratings": movies.orphan_ratings, "votes_vs_ratings": movies.votes_vs_ratings,
+    "ratings_before_release": movies.ratings_before_release,
     "typed_ratings": ratings.typed_ratings, "film_rating_counts": ratings.film_rating_counts,
     "ratings_describe": ratings.ratings_describe, "rating_histogram": ratings.rating_histogram,
     "rating_value_counts": ratings.rating_value_counts, "ratings_dedupe": ratings.ratings_dedupe,

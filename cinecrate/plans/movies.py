@@ -252,6 +252,28 @@ def votes_vs_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(F.col("ratings"), F.lit(0)).alias("ratings"), "mean_rating")
 
 
+def ratings_before_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per kept metadata film with a valid release date: ratings whose UTC day is before it.
+
+    Ratings are first reduced to counts per (film, day), map-side, so the
+    join with the metadata sees films times days rather than raw ratings.
+    Only films with at least one such rating are listed; repeated metadata
+    rows for one film count once.
+    """
+    from cinecrate.functions.parsers import epoch_to_timestamp
+    meta = kept_metadata(M.load_metadata(spark, sf_dir)).filter(
+        F.regexp_like(F.col("id"), F.lit(M.WHOLE_NUMBER)))
+    released = (meta.select(F.col("id").try_cast("bigint").alias("movieId"),
+                            F.try_to_date("release_date", "yyyy-MM-dd").alias("release_date"))
+                .filter(F.col("release_date").isNotNull()).distinct())
+    day = F.to_date(F.expr(epoch_to_timestamp("`timestamp`")))
+    per_day = (load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull() & F.col("timestamp").isNotNull())
+               .groupBy("movieId", day.alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    early = per_day.join(released, "movieId").filter(F.col("day") < F.col("release_date"))
+    return early.groupBy("movieId", "release_date").agg(
+        F.sum("n").cast("bigint").alias("ratings_before"), F.min("day").alias("first_day"))
+
+
 # ---------------------------------------------------------------------------
 # Expected results as SQL (DuckDB, tables registered as views under their names).
 
@@ -301,3 +323,16 @@ SELECT f.movieId, f.imdb_id, f.vote_count, f.vote_average, coalesce(p.ratings, 0
        p.mean_rating
 FROM films f LEFT JOIN per_film p ON f.movieId = p.movieId
 """
+
+RATINGS_BEFORE_RELEASE_SQL = """
+WITH released AS (
+  SELECT DISTINCT TRY_CAST(id AS BIGINT) AS movieId, CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date
+  FROM movies_metadata WHERE adult = 'False' AND regexp_full_match(id, '[0-9]+')
+    AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL),
+days AS (
+  SELECT movieId, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day FROM ratings
+  WHERE movieId IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT d.movieId, r.release_date, count(*)::BIGINT AS ratings_before, min(d.day) AS first_day
+FROM days d JOIN released r ON d.movieId = r.movieId
+WHERE d.day < r.release_date GROUP BY d.movieId, r.release_date
+"""

@@ -64,6 +64,7 @@ CASES = {
     "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
     "approx_distinct_raters": (R.approx_distinct_raters, R.DISTINCT_RATERS_SQL),
     "votes_vs_ratings": (MV.votes_vs_ratings, MV.VOTES_VS_RATINGS_SQL),
+    "ratings_before_release": (MV.ratings_before_release, MV.RATINGS_BEFORE_RELEASE_SQL),
 }
 
 
