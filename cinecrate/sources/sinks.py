@@ -48,6 +48,8 @@ def write_table(df: DataFrame, target: str, mode: str, fmt: str = "parquet",
     The row count is taken by an ``Observation`` during the write itself, so
     the data is scanned once.
     """
+    if fmt == "jdbc" and not {"url", "dbtable"} <= set(options or {}):
+        raise ValueError("a JDBC target needs the 'url' and 'dbtable' options")
     obs = Observation("load")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = _writer(observed, mode, fmt, options, chunk_rows)

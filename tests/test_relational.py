@@ -48,3 +48,9 @@ def test_empty_inputs(spark):
     assert R.latest_ratings(ratings).count() == 0
     assert profile.constant_columns(ratings).count() == 0
     assert {r.nulls for r in profile.null_profile(ratings).collect()} == {0}
+
+
+def test_jdbc_target_needs_url_and_table(spark):
+    from cinecrate.sources import sinks
+    with pytest.raises(ValueError):
+        sinks.append_table(spark.range(1), "ignored", fmt="jdbc", options={"url": "jdbc:none"})
