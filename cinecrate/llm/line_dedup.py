@@ -44,7 +44,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     their lines are repeated too, but always in the same place, and dropping
     them would lose the text from every copy.
 
-    ``docs`` needs doc_id (unique, not null), text and source; all its columns
+    ``docs`` needs doc_id, text and source; all its columns
     are returned. Blank lines stay; a null text stays null, with 0 lines
     removed; null counts as a source; a text of boilerplate only becomes
     empty. An empty table gives no rows.

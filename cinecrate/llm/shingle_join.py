@@ -122,11 +122,12 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by similar shingle sets: (doc_id, n_shingles, component_id).
 
-    ``docs`` needs the columns doc_id (unique, not null) and text. Two
+    ``docs`` needs the columns doc_id and text. Two
     documents link when 100 * |intersection| >= percent * |union| of their
     sets of distinct ``width``-word shingles. component_id is the smallest
     doc_id reachable by links. Null and empty texts have 0 shingles and link
-    with nothing; an empty table gives no rows; further columns are ignored.
+    with nothing; repeated rows are returned alike; an empty table gives no
+    rows; further columns are ignored.
 
     No link is lost: list heads are compared first, and what they leave
     unconnected is compared pair by pair. Pairs already connected through
@@ -141,10 +142,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same_set = ["size", "set_a", "set_b"]
     copies = table.filter("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     in_class = stage(table.filter("size > 0").select("doc_id", *same_set).join(copies, same_set)
-                     .select("doc_id", "class_id"), "shingle_classes")
+                     .select("doc_id", "class_id").distinct(), "shingle_classes")
     heads = in_class.filter("doc_id = class_id").select("doc_id")
-    classes = table.join(heads, "doc_id", "left_semi").select(F.col("doc_id").alias("class_id"), "size", "prefix_id",
-                                                               "prefix")
+    classes = (table.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+               .select(F.col("doc_id").alias("class_id"), "size", "prefix_id", "prefix"))
     # Classes with equal sizes and prefixes become one group.
     groups = classes.groupBy("size", "prefix_id").agg(F.min("class_id").alias("group_id"))
     members = stage(classes.select("class_id", "size", "prefix_id").join(groups, ["size", "prefix_id"])

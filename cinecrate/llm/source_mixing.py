@@ -99,7 +99,7 @@ def with_repeats(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """(doc_id, size, source_size, target, taken): the words that the mix takes of each document.
 
-    ``docs`` needs doc_id (unique, not null), text and source; further columns
+    ``docs`` needs doc_id, text and source; further columns
     are ignored. A null text has size 0, and documents without words are taken
     0 times their size; null is a source of its own. A source's taken words
     differ from its target by at most half of its largest document. An empty

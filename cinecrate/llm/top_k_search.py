@@ -62,8 +62,8 @@ def top_k(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id", v
     column ``id``. Scores are exact, ties go to the smaller id, and a query
     has fewer than k rows only where fewer other vectors exist. Vectors that
     are null, empty or hold a null or non-finite component take no part;
-    shorter vectors count as padded with zeros. Ids must be unique and at
-    least 0; an empty table gives no rows; further columns are ignored.
+    shorter vectors count as padded with zeros. Ids are at least 0; rows that
+    repeat one count once; an empty table gives no rows; further columns are ignored.
 
     First every query searches its own group, which sets the score it must
     reach elsewhere; then packed queries meet packed groups.

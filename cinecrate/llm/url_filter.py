@@ -71,7 +71,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     is the mean log ratio of the two likelihoods per character, and the
     threshold is set on a fifth of the ruled urls that the models never saw.
 
-    ``pages`` needs page_id (unique, not null) and url; further columns are
+    ``pages`` needs page_id and url; further columns are
     ignored. Null urls and urls without :// have an empty host and path, fit
     no rule and score 0, as all do when rules fit no url at all. An empty
     table gives no rows.

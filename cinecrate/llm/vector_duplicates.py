@@ -182,8 +182,8 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.9, id_col: str = "
     component_id is the smallest id reachable by links, and a vector is kept
     when that is its own. Vectors that are null, empty, all zero, or hold a
     null or non-finite component link with nothing; shorter vectors count as
-    padded with zeros. Ids must be unique; an empty table gives no rows;
-    further columns are ignored.
+    padded with zeros. Rows that repeat an id are returned alike and count as
+    one vector; an empty table gives no rows; further columns are ignored.
 
     Links are never listed: a pair of groups reports each vector's number of
     links and the smallest id they reach, so thousands of near copies cost

@@ -16,10 +16,13 @@ PACKED = "group_id long, ids binary, marked binary, matrix binary, width int"
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, v) of the rows whose vector is not null or empty and holds only finite components."""
+    """(id, v) of the rows whose vector is not null or empty and holds only finite components.
+
+    Rows without an id are left out; of rows that repeat an id the smallest vector counts.
+    """
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return (rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-            .filter(F.size("v") > 0).filter(finite))
+            .filter("id IS NOT NULL AND size(v) > 0").filter(finite).groupBy("id").agg(F.min("v").alias("v")))
 
 
 def matrix(packed: bytes, n: int, width: int) -> np.ndarray:
