@@ -45,7 +45,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     them would lose the text from every copy.
 
     ``docs`` needs doc_id, text and source; all its columns
-    are returned. Blank lines stay; a null text stays null, with 0 lines
+    are returned, a lines_removed of its own aside. Blank lines stay; a null text stays null, with 0 lines
     removed; null counts as a source; a text of boilerplate only becomes
     empty. An empty table gives no rows.
 
@@ -60,9 +60,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     removed = (shared.join(boilerplate_lines(shared, min_sites), "line", "left_semi")
                .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate", F.xxhash64(F.trim(x))))
-    cleaned = docs.join(removed, "doc_id", "left").withColumn(
-        "kept_lines", F.when(F.col("boilerplate").isNotNull(), kept))
+    cleaned = (docs.select("doc_id", "text", F.struct("*").alias("row")).join(removed, "doc_id", "left")
+               .withColumn("kept_lines", F.when(F.col("boilerplate").isNotNull(), kept)))
     text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
     return cleaned.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size(F.split("text", "\n")) - F.size("kept_lines"), F.lit(0)).alias("lines_removed"))

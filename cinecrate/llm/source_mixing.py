@@ -113,7 +113,8 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus itself: each document as many times as the mix takes it, with its columns."""
-    keyed = with_keys(docs.withColumns({"size": word_count("text"), "weight": quality_weight("text")}), seed)
+    keyed = with_keys(docs.select("doc_id", "source", F.struct("*").alias("row"), word_count("text").alias("size"),
+                                  quality_weight("text").alias("weight")), seed)
     plan = mixing_plan(stage(keyed.select("doc_id", "source", "size", "sample_key", "key_range"), "document_sizes"))
     return (with_repeats(keyed, plan).filter("repeats > 0")
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns))
+            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*"))
