@@ -24,7 +24,10 @@ from cinecrate.sources.sinks import stage
 # How many of the most repeated shingles are known to every task (8 bytes each).
 COMMON_SHINGLES = 1 << 18
 
-PREFIXES = ("doc_id long, size int, set_a long, set_b long, prefix_id long, prefix array<long>")
+# Bits of the filter that picks the documents to compare; more documents than that only make it less selective.
+FILTER_BITS = 1 << 27
+
+PREFIXES = "doc_id long, size int, set_a long, set_b long, prefix_id long, rare int, prefix array<long>"
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +38,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """The most repeated shingles of all texts, ascending; at most COMMON_SHINGLES.
+    """The most repeated shingles of all texts, the rarest first; at most COMMON_SHINGLES.
 
     Shingles found in several texts of a batch are counted over all batches.
     They only order the shingles (rare ones first), so any choice gives the
@@ -52,17 +55,23 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     counts = docs.select("text").mapInArrow(repeated, "shingle long, n long")
     top = (counts.groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow())
-    return np.sort(top.column(0).to_numpy().view(np.uint64))
+    return top.column(0).to_numpy().view(np.uint64)[::-1]
 
 
 def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per document: its set's size and fingerprint, and its prefix under the order (common last, hash)."""
-    known = docs.sparkSession.sparkContext.broadcast(common)
+    """Per document: its set's size and fingerprint, and its prefix.
+
+    The prefix holds the first shingles in an order common to all documents:
+    by hash, but the common ones last, by how common they are. ``rare`` is
+    how many of it are not common.
+    """
+    order = np.argsort(common)
+    known = docs.sparkSession.sparkContext.broadcast((common[order], order))
 
     def build(batches):
-        common = known.value
+        common, ranks = known.value
         for batch in _batches(batches):
-            sizes, prints, ids, rows = [], [], [], []
+            sizes, prints, ids, rare, rows = [], [], [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
@@ -70,9 +79,11 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
                 if len(common):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     frequent = common[at] == found
-                    chosen = np.concatenate([found[~frequent][:keep], found[frequent]])[:keep]
+                    first = found[~frequent][:keep]
+                    chosen = np.concatenate([first, found[frequent][np.argsort(ranks[at[frequent]])]])[:keep]
                 else:
-                    chosen = found[:keep]
+                    first = chosen = found[:keep]
+                rare.append(len(first))
                 spread = mix(found ^ np.uint64(0x5851F42D4C957F2D))
                 prints.append((found.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
                 ids.append(mix(np.sort(chosen) + np.uint64(1)).sum(dtype=np.uint64))
@@ -81,19 +92,50 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
             offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(np.array(sizes, np.int32)), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                pa.array(np.array(ids, np.uint64).view(np.int64)),
+                pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(np.array(rare, np.int32)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))),
-            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "prefix"])
+            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "rare", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(build, PREFIXES)
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> str:
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+def can_be_similar(a: str, b: str, percent: int) -> str:
+    """Whether two documents whose first common shingle stands at these places can be similar enough.
+
+    ``a`` and ``b`` name structs with a set's size and the shingle's place in
+    its order: the sets can share no more than what follows in either.
+    """
+    return (f"{100 + percent} * least({a}.size - {a}.place, {b}.size - {b}.place) "
+            f">= {percent} * ({a}.size + {b}.size)")
+
+
+def candidate_filter(pairs: DataFrame) -> np.ndarray:
+    """A bit for every hashed document id that occurs in the pairs; FILTER_BITS in all."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place.alias("place"))
+    parts = (ids.groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow())
+    bits = np.zeros((FILTER_BITS // (1 << 15) + 2, 1 << 12), np.uint8)
+    for part, packed in zip(parts.column(0).to_pylist(), parts.column(1).to_pylist()):
+        bits[part] = np.frombuffer(packed, np.uint8)
+    return bits
+
 
+def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of document ids, those whose whole shingle sets are similar enough."""
+    bits = docs.sparkSession.sparkContext.broadcast(candidate_filter(pairs))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    placed = docs.select("doc_id", "text", F.bitmap_bucket_number(place).cast("int").alias("part"),
+                         F.bitmap_bit_position(place).cast("int").alias("bit"))
+
+    def build(batches):
+        for batch in batches:
+            part, bit = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            wanted = (bits.value[part, bit >> 3] >> (bit & 7)) & 1
+            for piece in _batches([batch.select([0, 1]).filter(pa.array(wanted == 1))]):
+                packed = [s.tobytes() for s in shingle_sets(piece.column(1), width)]
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those whose whole sets are similar enough."""
     def check(batches):
         for batch in batches:
             keep = []
@@ -105,18 +147,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"))
-
-
-def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's shingle set as packed 64-bit hashes, ascending."""
-    def build(batches):
-        for batch in _batches(batches):
-            packed = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
-
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, packed binary")
+    sets = stage(placed.mapInArrow(build, "id long, packed binary").dropDuplicates(["id"]), "shingle_sets")
+    return stage(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                 .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"), "shingle_links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -138,66 +171,58 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     common = common_shingles(docs, width)
     table = stage(prefixes(docs, common, width, percent), "shingle_prefixes")
 
-    # Equal sets become one class, named by its smallest document.
-    same_set = ["size", "set_a", "set_b"]
-    copies = table.filter("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
-    in_class = stage(table.filter("size > 0").select("doc_id", *same_set).join(copies, same_set)
-                     .select("doc_id", "class_id").distinct(), "shingle_classes")
-    heads = in_class.filter("doc_id = class_id").select("doc_id")
-    classes = (table.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-               .select(F.col("doc_id").alias("class_id"), "size", "prefix_id", "prefix"))
-    # Classes with equal sizes and prefixes become one group.
-    groups = classes.groupBy("size", "prefix_id").agg(F.min("class_id").alias("group_id"))
-    members = stage(classes.select("class_id", "size", "prefix_id").join(groups, ["size", "prefix_id"])
-                    .select("class_id", "group_id", "size"), "shingle_groups")
-    lists = (classes.join(groups.select(F.col("group_id").alias("class_id")), "class_id", "left_semi")
-             .select(F.explode("prefix").alias("shingle"), F.col("class_id").alias("group_id"), "size"))
-
-    # Only shingles of several groups matter. The common ones are counted with partial results before
-    # the shuffle and are at most COMMON_SHINGLES rows, so they may be broadcast.
-    spark = docs.sparkSession
-    known = spark.createDataFrame(pa.table({"shingle": pa.array(common.view(np.int64), pa.int64())}))
-    head = F.min(F.struct("group_id", "size"))
-    is_common = lists.join(F.broadcast(known), "shingle", "left_semi")
-    heads = is_common.groupBy("shingle").agg(head.alias("head"), F.count(F.lit(1)).alias("n"))
-    rare = lists.join(F.broadcast(known), "shingle", "left_anti")
+    # Equal sets become one class, named by its smallest document; classes of one size and prefix become one group.
+    same_set, same_prefix = ["size", "set_a", "set_b"], ["size", "prefix_id"]
+    copies = table.filter("size > 0").groupBy(*same_set, "prefix_id").agg(F.min("doc_id").alias("class_id"))
+    groups = copies.groupBy(*same_prefix).agg(F.min("class_id").alias("group_id"))
+    members = stage(copies.join(groups, same_prefix).select("class_id", "group_id", *same_set), "shingle_groups")
+    in_class = table.filter("size > 0").select("doc_id", *same_set).join(
+        members.select("class_id", *same_set), same_set).select("doc_id", "class_id").distinct()
+
+    # Only shingles of several groups matter. The common ones are reduced to their first group before the
+    # shuffle, and are at most COMMON_SHINGLES, so those may be broadcast.
+    lists = (table.join(members.select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("group_id"), "size", "rare", F.posexplode("prefix"))
+             .select("group_id", F.col("col").alias("shingle"), (F.col("pos") >= F.col("rare")).alias("common"),
+                     F.struct("size", F.col("pos").alias("place")).alias("at")))
+    head, n = F.min(F.struct("group_id", "at")), F.count(F.lit(1))
+    common_lists = lists.filter("common").drop("common")
+    heads = common_lists.groupBy("shingle").agg(head.alias("head"), n.alias("n"))
     by_shingle = Window.partitionBy("shingle")
     shared = stage(
-        is_common.join(F.broadcast(heads), "shingle").select("shingle", "group_id", "size", "head", "n")
-        .union(rare.select("shingle", "group_id", "size", head.over(by_shingle).alias("head"),
-                           F.count(F.lit(1)).over(by_shingle).alias("n")))
+        common_lists.join(F.broadcast(heads), "shingle").select("shingle", "group_id", "at", "head", "n")
+        .union(lists.filter("NOT common").select("shingle", "group_id", "at", head.over(by_shingle).alias("head"),
+                                                 n.over(by_shingle).alias("n")))
         .filter("n > 1"), "shingle_lists")
 
     # First comparisons: each list's head with its other groups, and each group's first class with the rest.
-    with_head = (shared.filter("group_id <> head.group_id").filter(_similar_sizes("size", "head.size", percent))
+    with_head = (shared.filter("group_id <> head.group_id").filter(can_be_similar("at", "head.at", percent))
                  .select("group_id", F.col("head.group_id").alias("a")).distinct()
                  .join(members, "group_id").select("a", F.col("class_id").alias("b")))
     within = members.filter("class_id <> group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))
-    involved = shared.select("group_id").union(within.select("a")).distinct()
-    texts = docs.join(members.join(involved, "group_id", "left_semi")
-                      .select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = stage(whole_sets(texts, width), "shingle_sets")
     first = stage(with_head.union(within).distinct(), "shingle_pairs")
-    links = stage(verified(first, sets, percent), "shingle_links")
+    links = verified(first, docs, width, percent)
     joined = components(links, "a", "b")
 
-    # Then every pair of a list that is still apart.
+    # Then every pair of a list that is still apart. Two groups with the same previous shingle have met in its list.
     labelled = members.join(joined, F.col("class_id") == F.col("node"), "left").select(
         "class_id", "group_id", "size", F.coalesce("component", "class_id").alias("component"))
-    entries = (shared.filter("n > 2").select("shingle", "group_id")
-               .union(members.filter("class_id <> group_id").select(F.xxhash64("group_id").alias("shingle"), "group_id")
-                      .distinct())
-               .join(labelled, "group_id"))
+    whole_groups = members.filter("class_id <> group_id").select(
+        F.xxhash64("group_id").alias("shingle"), "group_id", F.struct("size", F.lit(0).alias("place")).alias("at"),
+        F.lit(None).cast("long").alias("previous")).distinct()
+    previous = F.lag("shingle").over(Window.partitionBy("group_id").orderBy("at.place"))
+    entries = (shared.filter("n > 2").select("shingle", "group_id", "at", previous.alias("previous"))
+               .union(whole_groups).join(labelled.drop("size"), "group_id"))
     apart = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low < high").select("shingle")
     entries = stage(entries.join(apart, "shingle", "left_semi"), "shingle_open")
     left, right = entries.alias("l"), entries.alias("r")
-    rest = (left.join(right, F.expr("l.shingle = r.shingle AND l.component < r.component AND "
-                                    + _similar_sizes("l.size", "r.size", percent)))
-            .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
-            .distinct().join(first, ["a", "b"], "left_anti"))
-    more = stage(verified(rest, sets, percent), "shingle_links")
-    found = components(links.union(more), "a", "b")
+    rest = stage(left.join(right, F.expr("l.shingle = r.shingle AND l.component < r.component AND "
+                                         "coalesce(l.previous <> r.previous, true) AND "
+                                         + can_be_similar("l.at", "r.at", percent)))
+                 .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
+                 .distinct().join(first, ["a", "b"], "left_anti"), "shingle_pairs")
+    found = components(links.union(verified(rest, docs, width, percent)), "a", "b")
 
     named = in_class.join(found, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))
