@@ -55,6 +55,8 @@ JOBS = {
     "rating_scale_by_year": ratings.rating_scale_by_year,
     "late_rating_arrivals": ratings.late_rating_arrivals,
     "approx_median_rating": ratings.approx_median_rating,
+    "merge_current_ratings": ratings.merge_current_ratings,
+    "wiki_non_string_values": wiki.wiki_non_string_values,
     "approx_distinct_raters": ratings.approx_distinct_raters,
     "create_movies_table": loads.create_movies_table, "load_ratings": loads.load_ratings_table,
     "write_ratings_by_year": loads.write_ratings_by_year,

@@ -40,8 +40,12 @@ def parse_wrapped(record: str) -> str:
 
     A bare parse stops after the first complete value and ignores trailing
     text; inside the array, trailing text makes the array longer or invalid.
+    Text that could close the array itself is also parsed inside an object,
+    where the same text cannot be valid.
     """
-    return f"try_parse_json(concat('[', {record}, '\\n,0]'))"
+    closes = f"regexp_like({record}, {lit(chr(92) + '}' + chr(92) + 's*,')})"
+    return (f"CASE WHEN {closes} AND try_parse_json(concat('{{\"r\":', {record}, '\\n}}')) IS NULL THEN NULL "
+            f"ELSE try_parse_json(concat('[', {record}, '\\n,0]')) END")
 
 
 def object_of_wrapped(wrapped: str) -> str:

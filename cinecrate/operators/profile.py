@@ -173,8 +173,8 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     tagged, lo, width = bounds(values)
     raw = F.floor((F.col("x") - lo) / width).cast("int") + 1
     k = F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
-    k = F.when((k > 1) & (F.col("x") < lo + (k - 1) * width), k - 1).otherwise(k)
-    k = F.when((k < bins) & (F.col("x") >= lo + k * width), k + 1).otherwise(k)
+    k = F.when((width > 0) & (k > 1) & (F.col("x") < lo + (k - 1) * width), k - 1).otherwise(k)
+    k = F.when((width > 0) & (k < bins) & (F.col("x") >= lo + k * width), k + 1).otherwise(k)
     counts = tagged.select(k.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
     grid, glo, gwidth = bounds(df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
     # No bins at all when there are no values.

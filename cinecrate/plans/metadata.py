@@ -24,10 +24,10 @@ METADATA_COLUMNS = (
 )
 
 # Text forms accepted for typed columns (ASCII digits, no surrounding spaces).
-WHOLE_NUMBER = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-COUNT_NUMBER = r"^[0-9]+(\.0)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE_NUMBER = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+COUNT_NUMBER = r"^[0-9]+(\.0)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_COLUMNS = ("revenue", "runtime", "popularity", "vote_average")
 
 
@@ -160,11 +160,11 @@ def metadata_missing_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metadata_sample(spark: SparkSession, sf_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly n rows drawn at random without replacement, reproducible by seed.
 
-    Each row occurrence is identified by its file and row index, so repeated
-    rows can each be drawn.
+    Each row occurrence is identified by its file's name and row index, so repeated
+    rows can each be drawn and a copied table gives the same rows.
     """
     df = load_metadata(spark, sf_dir)
-    identity = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+    identity = F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
     return profile.sample_rows(df.select("id", "imdb_id", "title", identity.alias("_row")),
                                n, seed, F.col("_row")).drop("_row")
 

@@ -182,22 +182,19 @@ def title_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_metadata_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row: kept pages, matched pages, matching pairs, metadata rows, unmatched metadata rows.
 
-    Metadata is reduced to one row per IMDb id with its multiplicity before
-    it meets the pages, so each count is an aggregate over a join of
-    per-id rows.
+    Both sides are counted per IMDb id first, then one full join of the ids
+    gives every count.
     """
-    pages = W.valid_pages(spark, sf_dir)
-    meta = kept_metadata(M.load_metadata(spark, sf_dir))
-    per_id = meta.filter(F.col("imdb_id").isNotNull()).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("m"))
-    page_ids = pages.filter(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
-    joined = pages.join(per_id, "imdb_id", "left")
-    page_side = joined.agg(F.count(F.lit(1)).alias("pages"), F.count("m").alias("matched_pages"),
-                           F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("pairs"))
-    meta_rows = meta.select(F.count(F.lit(1))).scalar()
-    matched_meta = per_id.join(page_ids, "imdb_id", "left_semi").select(
-        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint")).scalar()
-    return page_side.select("pages", "matched_pages", "pairs", meta_rows.alias("metadata_rows"),
-                            (meta_rows - matched_meta).alias("unmatched_metadata"))
+    pages = W.valid_pages(spark, sf_dir).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("p"))
+    meta = kept_metadata(M.load_metadata(spark, sf_dir)).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("m"))
+
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    return pages.join(meta, "imdb_id", "full").agg(
+        total("p").alias("pages"), total(F.when(F.col("m").isNotNull(), F.col("p"))).alias("matched_pages"),
+        total(F.col("p") * F.col("m")).alias("pairs"), total("m").alias("metadata_rows"),
+        total(F.when(F.col("p").isNull(), F.col("m"))).alias("unmatched_metadata"))
 
 
 def known_film_ids(metadata: DataFrame) -> DataFrame:

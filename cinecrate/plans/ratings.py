@@ -16,6 +16,7 @@ from cinecrate.functions.parsers import epoch_to_timestamp
 from cinecrate.operators import profile
 from cinecrate.session import new_run_dir
 from cinecrate.sources.readers import read_table
+from cinecrate.sources.sinks import stage
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 # The rating scale: half stars from 0.5 to 5.0.
@@ -80,11 +81,12 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ratings_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write failing rating rows to a quarantine table and return it as read back."""
-    _, bad = split_valid(load_ratings(spark, sf_dir).select(*RATING_COLUMNS))
-    target = new_run_dir(spark, "ratings_quarantine")
-    bad.write.parquet(target)
-    return spark.read.parquet(target)
+    """Write valid rating rows to one table and failing ones to another; return the latter as read back."""
+    valid, bad = split_valid(load_ratings(spark, sf_dir).select(*RATING_COLUMNS))
+    run = new_run_dir(spark, "ratings_checked")
+    valid.write.parquet(f"{run}/valid")
+    bad.write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def latest_ratings(df: DataFrame) -> DataFrame:
@@ -111,6 +113,12 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_ratings(current.select(*RATING_COLUMNS).unionByName(updates.select(*RATING_COLUMNS)))
 
 
+def merge_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the latest rating per user and film, then merge the later arrivals into that table."""
+    stored = stage(latest_ratings(load_ratings(spark, sf_dir)), "current_ratings")
+    return stage(merge_latest(stored, read_table(spark, sf_dir, "rating_arrivals")), "current_ratings")
+
+
 def current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest rating per user and film."""
     return latest_ratings(load_ratings(spark, sf_dir))
@@ -174,18 +182,15 @@ def approx_median_rating(spark: SparkSession, sf_dir: str, accuracy: int = 10_00
 
 
 def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct users per film, within any stated tolerance because it is exact.
-
-    A per-film HyperLogLog sketch holds a dense register array for every
-    film in every task, which for many films costs more than shuffling the
-    (film, user) pairs, and without a sparse mode small films can be off by
-    a whole user (10% at ten users). The distinct count is instead planned as
-    two aggregations: (film, user) pairs reduced map-side and hashed on both
-    columns, which spreads the hottest film over many tasks, then one count
-    per film.
+    """Approximate number of distinct users per film, from mergeable HyperLogLog sketches.
+
+    Sketches of few users are small and exact; 2**12 registers bring the
+    standard error of the largest to 1.6%. They merge on every executor
+    before the shuffle, so the hottest film sends one sketch per task.
     """
     df = load_ratings(spark, sf_dir).filter(F.col("movieId").isNotNull())
-    return df.groupBy("movieId").agg(F.count_distinct("userId").alias("users"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(12)))
+    return df.groupBy("movieId").agg(F.coalesce(users, F.lit(0)).alias("users"))
 
 
 def arrival_order(df: DataFrame) -> DataFrame:
@@ -301,6 +306,15 @@ SELECT * FROM (
   FROM ratings) WHERE reason IS NOT NULL
 """
 
+MERGED_RATINGS_SQL = """
+WITH every AS (
+  SELECT userId, movieId, rating, timestamp FROM ratings
+  UNION ALL SELECT userId, movieId, rating, timestamp FROM rating_arrivals)
+SELECT userId, movieId, rating, timestamp FROM every
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC NULLS LAST) = 1
+"""
+
 CURRENT_RATINGS_SQL = """
 SELECT userId, movieId, rating, "timestamp" FROM ratings
 WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL
@@ -356,7 +370,3 @@ SELECT year(make_timestamp("timestamp" * 1000000))::INT AS year, count(*)::BIGIN
        count(*) FILTER (WHERE rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))::BIGINT AS off_scale
 FROM ratings WHERE "timestamp" > 0 AND rating IS NOT NULL GROUP BY 1
 """
-
-DISTINCT_RATERS_SQL = """
-SELECT movieId, count(DISTINCT userId)::BIGINT AS users FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId
-"""

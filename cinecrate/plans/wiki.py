@@ -271,6 +271,23 @@ def wiki_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
             .filter(F.col("pages") >= 2))
 
 
+# Free-text fields that are parsed into amounts, dates and durations.
+FREE_TEXT_FIELDS = ("Box office", "Budget", "Release date", "Running time")
+
+
+def wiki_non_string_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Values of the free-text fields that are not plain strings, to see what needs flattening before parsing."""
+    films = deduplicated_films(load_pages(spark, sf_dir),
+                               {name: F.expr(J.get_value("v", name)) for name in FREE_TEXT_FIELDS})
+    cells = films.select("pos", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(f"`{name}`").alias("value")) for name in FREE_TEXT_FIELDS])))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+                 .when(kind == "BOOLEAN", "boolean").otherwise("number"))
+    return cells.filter(F.col("value").isNotNull() & ~kind.isin("VOID", "STRING")).select(
+        "pos", "field", json_type.alias("json_type"), F.to_json("value").alias("value"))
+
+
 def wiki_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows at each cleaning stage: raw, parsed, films, deduplicated — from one scan."""
     pages = with_imdb_id(load_pages(spark, sf_dir))
@@ -280,7 +297,7 @@ def wiki_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.col("v").isNotNull()).alias("parsed"),
         F.count_if(film).alias("films"),
         (F.count_distinct(F.when(film, F.col("imdb_id")))
-         + F.max(F.when(film & F.col("imdb_id").isNull(), 1).otherwise(0))).alias("deduplicated"))
+         + F.coalesce(F.max(F.when(film & F.col("imdb_id").isNull(), 1)), F.lit(0))).alias("deduplicated"))
     names = ["raw", "parsed", "films", "deduplicated"]
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("rows")) for n in names])).alias("s")) \

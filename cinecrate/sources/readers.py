@@ -19,12 +19,11 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()),
 ])
 
-# Largest raw page file read as one value (a task holds the whole file).
-MAX_WHOLE_FILE_BYTES = 1 << 30
-
-# Bits of a record position taken by the line or element index within a file;
-# the file's ordinal among the input files fills the bits above.
-POSITION_BITS = 32
+# Bits of a record position taken by the place within a file; the file's
+# ordinal among the input files fills the bits above.
+POSITION_BITS = 43
+# The low bits of monotonically_increasing_id, which count the rows of a task.
+TASK_ROW = (1 << 33) - 1
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -62,23 +61,19 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scraped records, one JSON text per line, as (pos, record).
 
     ``pos`` orders records as they appear: file path order, then line order
-    within a file. Each file is read as one value and split into lines inside
-    its task, so files should be written in bounded sizes. Lines are kept as
-    text, including malformed ones, so they can be parsed and quarantined
-    record by record; blank lines are skipped.
+    within a file. Large files are read in splits by many tasks: a split's
+    first byte plus the line's number in its task keeps the order, since no
+    task reads more lines than its splits have bytes. Lines are kept as text,
+    including malformed ones, so they can be parsed and quarantined record by
+    record; blank lines are skipped.
     """
-    too_big = F.col("_metadata.file_size") > F.lit(MAX_WHOLE_FILE_BYTES)
-    value = F.when(too_big, F.raise_error(F.concat(
-        F.lit("page dump file too large to number its lines; write it in smaller files: "),
-        F.col("_metadata.file_path")))).otherwise(F.col("value"))
-    whole = spark.read.text(path, wholetext=True).select(
-        value.alias("value"), _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
-    ordinals = F.broadcast(_file_ordinals(spark, whole))
-    lines = whole.join(ordinals, "file_path").select(
-        "ordinal", F.posexplode(F.split(F.col("value"), "\n")).alias("line", "record"))
-    lines = lines.withColumn("record", F.regexp_replace("record", "\r$", ""))
-    return lines.filter(F.trim(F.col("record")) != "").select(
-        (F.shiftleft(F.col("ordinal"), POSITION_BITS) + F.col("line")).alias("pos"), "record")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    ordinals = _file_ordinals(spark, lines)
+    lines = lines.select(
+        F.regexp_replace("value", "\r$", "").alias("record"), _normal_path_col(F.col("_metadata.file_path")).alias("file_path"),
+        (F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(TASK_ROW)).alias("place"))
+    return lines.join(ordinals, "file_path").filter(F.trim(F.col("record")) != "").select(
+        (F.shiftleft(F.col("ordinal"), POSITION_BITS) + F.col("place")).alias("pos"), "record")
 
 
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +84,7 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """
     whole = spark.read.text(path, wholetext=True).select(
         "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
-    ordinals = F.broadcast(_file_ordinals(spark, whole))
+    ordinals = _file_ordinals(spark, whole)
     arr = F.parse_json(F.col("value"))
     elements = F.variant_get(arr, "$", "array<variant>")
     checked = F.when(elements.isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("file_path")))) \

@@ -70,8 +70,12 @@ def create_table(df: DataFrame, target: str, **kw) -> LoadReport:
 
 
 def replace_table(df: DataFrame, target: str, **kw) -> LoadReport:
-    """Replace a table's contents."""
-    return write_table(df, target, "overwrite", **kw)
+    """Replace a table's contents.
+
+    The new rows are computed into the shared working folder first, so a
+    failing computation leaves the old table as it was.
+    """
+    return write_table(stage(df, "replacement"), target, "overwrite", **kw)
 
 
 def append_table(df: DataFrame, target: str, **kw) -> LoadReport:

@@ -25,13 +25,13 @@ BATCH_COL = "batch_id"
 
 def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving rating rows read as a stream with the source's fixed schema."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(source)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
+    folder, _, name = source.rstrip("/").rpartition("/")
+    if [file.rpartition("/")[2] for file in table.inputFiles()] == [name]:
         # A single table file: watch its folder for that file name only.
-        folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 

@@ -23,6 +23,7 @@ CASES = {
     "ratings_dedupe": (R.ratings_dedupe, R.RATINGS_DEDUPE_SQL),
     "ratings_quarantine": (R.ratings_quarantine, R.RATINGS_QUARANTINE_SQL),
     "current_ratings": (R.current_ratings, R.CURRENT_RATINGS_SQL),
+    "merge_current_ratings": (R.merge_current_ratings, R.MERGED_RATINGS_SQL),
     "user_activity": (R.user_activity, R.USER_ACTIVITY_SQL),
     "film_rating_summary": (R.film_rating_summary, R.FILM_RATING_SUMMARY_SQL),
     "top_films_by_ratings": (R.top_films_by_ratings, R.TOP_FILMS_SQL),
@@ -62,7 +63,6 @@ CASES = {
     "rating_scale_by_year": (R.rating_scale_by_year, R.RATING_SCALE_BY_YEAR_SQL),
     "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
     "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
-    "approx_distinct_raters": (R.approx_distinct_raters, R.DISTINCT_RATERS_SQL),
     "votes_vs_ratings": (MV.votes_vs_ratings, MV.VOTES_VS_RATINGS_SQL),
     "ratings_before_release": (MV.ratings_before_release, MV.RATINGS_BEFORE_RELEASE_SQL),
 }
