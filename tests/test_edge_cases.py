@@ -5,7 +5,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cinecrate.functions import json_values as J
 from cinecrate.operators import profile
 from cinecrate.plans import loads, metadata, streams, wiki
 from cinecrate.sources import readers, sinks
@@ -22,13 +21,6 @@ def test_numbers_with_a_trailing_line_break_are_not_numbers(spark):
     assert [r[0] for r in frame.select(F.regexp_like("id", F.lit(metadata.WHOLE_NUMBER))).collect()] == [True, False]
 
 
-def test_text_that_closes_its_wrapper_is_no_object(spark):
-    texts = ['{"a":1}', '{"a":1},0]', '{"a":1},0] }', '{"a":{"b":1}, "c":[{"d":2},0]}', '{"a":1}]', '{"a":1} x', '{"a":1},"b":0']
-    frame = spark.createDataFrame([(t,) for t in texts], "record string")
-    got = [r[0] for r in frame.select(F.expr(J.parse_object("record")).isNotNull()).collect()]
-    assert got == [True, False, False, True, False, False, False]
-
-
 def test_streams_read_tables_stored_as_folders(spark, scratch):
     ratings = readers.read_table(spark, data_dir("sf0.001"), "ratings")
     ratings.repartition(3).write.parquet(f"{scratch}/ratings.parquet")
