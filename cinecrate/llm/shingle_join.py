@@ -27,7 +27,13 @@ COMMON_SHINGLES = 1 << 18
 # Bits of the filter that picks the documents to compare; more documents than that only make it less selective.
 FILTER_BITS = 1 << 27
 
-PREFIXES = "doc_id long, size int, set_a long, set_b long, prefix_id long, rare int, prefix array<long>"
+# Before a list is compared pair by pair, all of it meets this many of its members.
+PIVOTS = 16
+
+# Words of 64 bits that sketch a set: each shingle sets one bit.
+SKETCH_WORDS = 8
+
+PREFIXES = "doc_id long, size int, set_a long, set_b long, prefix_id long, rare int, prefix array<long>, sketch array<long>"
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
     def build(batches):
         common, ranks = known.value
         for batch in _batches(batches):
-            sizes, prints, ids, rare, rows = [], [], [], [], []
+            sizes, prints, ids, rare, rows, sketches = [], [], [], [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
@@ -85,6 +91,9 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
                     first = chosen = found[:keep]
                 rare.append(len(first))
                 spread = mix(found ^ np.uint64(0x5851F42D4C957F2D))
+                bits = np.zeros(64 * SKETCH_WORDS, bool)
+                bits[spread % np.uint64(len(bits))] = True
+                sketches.append(np.packbits(bits).view(np.int64))
                 prints.append((found.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
                 ids.append(mix(np.sort(chosen) + np.uint64(1)).sum(dtype=np.uint64))
                 rows.append(chosen.view(np.int64))
@@ -94,7 +103,8 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
                 batch.column(0), pa.array(np.array(sizes, np.int32)), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
                 pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(np.array(rare, np.int32)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))),
-            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "rare", "prefix"])
+                pa.array(sketches, pa.list_(pa.int64())),
+            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "rare", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(build, PREFIXES)
 
@@ -109,6 +119,18 @@ def can_be_similar(a: str, b: str, percent: int) -> str:
             f">= {percent} * ({a}.size + {b}.size)")
 
 
+def sketches_allow(a: str, b: str, percent: int) -> str:
+    """Whether two sets can be similar enough by their sketches.
+
+    Every bit that only one sketch has stands for a shingle that the other
+    set lacks, so this rules out no similar pair.
+    """
+    def shared(x, y):
+        lacking = " + ".join(f"bit_count({x}.sketch[{i}] & ~{y}.sketch[{i}])" for i in range(SKETCH_WORDS))
+        return f"{x}.at.size - ({lacking})"
+    return f"{100 + percent} * least({shared(a, b)}, {shared(b, a)}) >= {percent} * ({a}.at.size + {b}.at.size)"
+
+
 def candidate_filter(pairs: DataFrame) -> np.ndarray:
     """A bit for every hashed document id that occurs in the pairs; FILTER_BITS in all."""
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
@@ -152,6 +174,31 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                  .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"), "shingle_links")
 
 
+def open_lists(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries with their present components, of those lists whose members are not all connected."""
+    labelled = entries.join(components(links, "a", "b").withColumnRenamed("node", "class_id"), "class_id", "left") \
+        .withColumn("component", F.coalesce("component", "class_id"))
+    apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low < high").select("shingle")
+    return stage(labelled.join(apart, "shingle", "left_semi"), "shingle_open")
+
+
+def pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """The members of each open list with PIVOTS members of it, drawn by hash."""
+    drawn = [F.min(F.struct(F.xxhash64("class_id", F.lit(k)), "class_id", "component", "at", "sketch"))
+             for k in range(PIVOTS)]
+    pivots = entries.groupBy("shingle").agg(F.array(*drawn).alias("drawn")).select("shingle", F.explode("drawn").alias("r"))
+    return entries.alias("l").join(pivots, "shingle").filter("l.component <> r.component").filter(
+        can_be_similar("l.at", "r.at", percent)).filter(sketches_allow("l", "r", percent))
+
+
+def all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Every pair that is still apart in a list. Two groups with the same previous shingle have met in its list."""
+    return entries.alias("l").join(entries.alias("r"), F.expr(
+        "l.shingle = r.shingle AND l.component < r.component AND coalesce(l.previous <> r.previous, true) AND "
+        + can_be_similar("l.at", "r.at", percent) + " AND " + sketches_allow("l", "r", percent)))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by similar shingle sets: (doc_id, n_shingles, component_id).
 
@@ -162,10 +209,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     with nothing; repeated rows are returned alike; an empty table gives no
     rows; further columns are ignored.
 
-    No link is lost: list heads are compared first, and what they leave
-    unconnected is compared pair by pair. Pairs already connected through
-    others need no check, so a large group of near copies costs a number of
-    comparisons in proportion to its size rather than to its square.
+    No link is lost: list heads are compared first, then a few members drawn
+    from each list, and what they leave unconnected is compared pair by pair.
+    Pairs already connected through others need no check, so a large group of
+    near copies costs a number of comparisons in proportion to its size
+    rather than to its square.
     """
     docs = docs.select("doc_id", "text")
     common = common_shingles(docs, width)
@@ -173,9 +221,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Equal sets become one class, named by its smallest document; classes of one size and prefix become one group.
     same_set, same_prefix = ["size", "set_a", "set_b"], ["size", "prefix_id"]
-    copies = table.filter("size > 0").groupBy(*same_set, "prefix_id").agg(F.min("doc_id").alias("class_id"))
+    copies = table.filter("size > 0").groupBy(*same_set, "prefix_id").agg(
+        F.min("doc_id").alias("class_id"), F.any_value("sketch").alias("sketch"))
     groups = copies.groupBy(*same_prefix).agg(F.min("class_id").alias("group_id"))
-    members = stage(copies.join(groups, same_prefix).select("class_id", "group_id", *same_set), "shingle_groups")
+    members = stage(copies.join(groups, same_prefix).select("class_id", "group_id", "sketch", *same_set), "shingle_groups")
     in_class = table.filter("size > 0").select("doc_id", *same_set).join(
         members.select("class_id", *same_set), same_set).select("doc_id", "class_id").distinct()
 
@@ -202,27 +251,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     within = members.filter("class_id <> group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))
     first = stage(with_head.union(within).distinct(), "shingle_pairs")
     links = verified(first, docs, width, percent)
-    joined = components(links, "a", "b")
 
-    # Then every pair of a list that is still apart. Two groups with the same previous shingle have met in its list.
-    labelled = members.join(joined, F.col("class_id") == F.col("node"), "left").select(
-        "class_id", "group_id", "size", F.coalesce("component", "class_id").alias("component"))
+    # Then the lists that are still apart: against drawn members first, which connect large groups, and at last in full.
     whole_groups = members.filter("class_id <> group_id").select(
         F.xxhash64("group_id").alias("shingle"), "group_id", F.struct("size", F.lit(0).alias("place")).alias("at"),
         F.lit(None).cast("long").alias("previous")).distinct()
     previous = F.lag("shingle").over(Window.partitionBy("group_id").orderBy("at.place"))
     entries = (shared.filter("n > 2").select("shingle", "group_id", "at", previous.alias("previous"))
-               .union(whole_groups).join(labelled.drop("size"), "group_id"))
-    apart = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low < high").select("shingle")
-    entries = stage(entries.join(apart, "shingle", "left_semi"), "shingle_open")
-    left, right = entries.alias("l"), entries.alias("r")
-    rest = stage(left.join(right, F.expr("l.shingle = r.shingle AND l.component < r.component AND "
-                                         "coalesce(l.previous <> r.previous, true) AND "
-                                         + can_be_similar("l.at", "r.at", percent)))
-                 .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
-                 .distinct().join(first, ["a", "b"], "left_anti"), "shingle_pairs")
-    found = components(links.union(verified(rest, docs, width, percent)), "a", "b")
+               .union(whole_groups).join(members.select("group_id", "class_id", "sketch"), "group_id"))
+    compared = first
+    for candidates in (pivot_pairs, all_pairs):
+        entries = open_lists(entries.drop("component"), links)
+        pairs = stage(candidates(entries, percent).select(F.least("l.class_id", "r.class_id").alias("a"),
+                                   F.greatest("l.class_id", "r.class_id").alias("b"))
+                      .distinct().join(compared, ["a", "b"], "left_anti"), "shingle_pairs")
+        compared, links = compared.union(pairs), links.union(verified(pairs, docs, width, percent))
+    found = components(links, "a", "b")
 
     named = in_class.join(found, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))
