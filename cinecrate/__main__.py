@@ -57,6 +57,7 @@ JOBS = {
     "approx_median_rating": ratings.approx_median_rating,
     "merge_current_ratings": ratings.merge_current_ratings,
     "wiki_non_string_values": wiki.wiki_non_string_values,
+    "genre_ratings": movies.genre_ratings, "distributor_results": movies.distributor_results,
     "approx_distinct_raters": ratings.approx_distinct_raters,
     "create_movies_table": loads.create_movies_table, "load_ratings": loads.load_ratings_table,
     "write_ratings_by_year": loads.write_ratings_by_year,
@@ -73,6 +74,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     etl.add_argument("--metadata", required=True)
     etl.add_argument("--ratings", required=True)
     etl.add_argument("--out", required=True)
+    etl.add_argument("--page-arrays", action="store_true", help="each page file is one JSON array, not JSON Lines")
+    etl.add_argument("--format", default="parquet")
+    etl.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="passed to the table writers")
     job = sub.add_parser("job", help="run one job over a folder of tables and write its result")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("--tables", required=True)
@@ -88,7 +92,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         from cinecrate.session import build_session
         spark = build_session()
     if args.command == "etl":
-        loads.run_etl(spark, args.pages, args.metadata, args.ratings, args.out).show(truncate=False)
+        loads.run_etl(spark, args.pages, args.metadata, args.ratings, args.out, args.format,
+                      page_arrays=args.page_arrays,
+                      options=dict(o.split("=", 1) for o in args.option)).show(truncate=False)
     else:
         result = JOBS[args.name](spark, args.tables)
         result = movies.as_text_lists(result) if args.format == "csv" else result

@@ -35,21 +35,26 @@ def key_path(key: str) -> str:
     return lit(f'$["{escaped}"]')
 
 
+# Ends the array that a record is parsed in. Malformed text can close that array itself, but not after this number.
+SENTINEL = 7_264_919_035_482
+
+
 def parse_wrapped(record: str) -> str:
     """The record parsed inside a two-element array whose second element is a sentinel.
 
     A bare parse stops after the first complete value and ignores trailing
-    text; inside the array, trailing text makes the array longer or invalid.
+    text; inside the array, trailing text makes the array longer or invalid,
+    or ends it before the sentinel.
     """
-    return f"try_parse_json(concat('[', {record}, '\\n,0]'))"
+    return f"try_parse_json(concat('[', {record}, '\\n,{SENTINEL}]'))"
 
 
-def object_of_wrapped(wrapped: str) -> str:
-    """The object from ``parse_wrapped`` when the record was exactly one JSON object, else null."""
+def object_of_wrapped(wrapped: str, kind: str = "OBJECT") -> str:
+    """The object from ``parse_wrapped`` when the record was exactly one JSON object (or ARRAY), else null."""
     first = f"try_variant_get({wrapped}, '$[0]', 'variant')"
-    return (f"CASE WHEN try_variant_get({wrapped}, '$[1]', 'int') = 0 "
+    return (f"CASE WHEN try_variant_get({wrapped}, '$[1]', 'bigint') = {SENTINEL} "
             f"AND try_variant_get({wrapped}, '$[2]', 'variant') IS NULL "
-            f"AND startswith(schema_of_variant({first}), 'OBJECT') THEN {first} END")
+            f"AND startswith(schema_of_variant({first}), '{kind}') THEN {first} END")
 
 
 def parse_object(record: str) -> str:
@@ -107,6 +112,13 @@ def text_list(value: str) -> str:
             f"ELSE coalesce(try_variant_get({value}, '$', 'array<string>'), array({value_as_text(value)})) END")
 
 
+def string_list(value: str) -> str:
+    """The strings a value holds as ARRAY<STRING>: itself, or those in its list; anything else gives none."""
+    items = f"filter(try_variant_get({value}, '$', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
+    return (f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN array(variant_get({value}, '$', 'string')) "
+            f"ELSE transform({items}, x -> variant_get(x, '$', 'string')) END")
+
+
 def json_type(value: str) -> str:
     """The JSON type name of a VARIANT value: string, number, boolean, array, object or null."""
     schema = f"schema_of_variant({value})"

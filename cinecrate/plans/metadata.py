@@ -95,6 +95,13 @@ def type_metadata(df: DataFrame) -> DataFrame:
     return kept.select(*out)
 
 
+def require_typed(df: DataFrame) -> DataFrame:
+    """Type the metadata, failing now if any kept row does not type, whether or not a later join reads that row."""
+    typed = type_metadata(df)
+    typed.agg(F.max(F.hash("id", "budget", *DECIMAL_COLUMNS, "vote_count", "release_date"))).collect()
+    return typed
+
+
 def clean_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metadata export without adult or corrupt rows, strictly typed."""
     return type_metadata(load_metadata(spark, sf_dir))

@@ -8,12 +8,14 @@ to the page's parsed value where metadata holds 0 (unknown).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
 from cinecrate.operators import filters, profile
+from cinecrate.operators.records import add_money
 from cinecrate.operators.relational import drop_where, fallback_value, join_sources
 from cinecrate.plans import metadata as M
 from cinecrate.plans import wiki as W
@@ -70,19 +72,27 @@ def reconcile(pairs: DataFrame, drop_outliers: bool = False) -> DataFrame:
                           for c in MOVIES_SOURCE_COLUMNS])
 
 
-def build_movies_table(pages: DataFrame, metadata: DataFrame, drop_outliers: bool = False) -> DataFrame:
-    """Pages and metadata to the reconciled movies table."""
-    return reconcile(matched_pairs(pages, metadata), drop_outliers)
+def build_movies_table(pages: DataFrame, metadata: DataFrame, drop_outliers: bool = False,
+                       credit: Callable[[str], str] = J.text_list) -> DataFrame:
+    """Pages and metadata to the reconciled movies table.
+
+    Fails if any metadata row that is kept does not type, matched or not.
+    ``credit`` gives the form of the page's lists (see ``typed_pages``).
+    """
+    pairs = join_sources(W.typed_pages(pages, credit), M.require_typed(metadata), "imdb_id")
+    return reconcile(pairs, drop_outliers)
 
 
 def as_text_lists(df: DataFrame) -> DataFrame:
     """List columns as compact JSON text, for sinks and readers that want scalars."""
-    return df.withColumns({c: F.to_json(F.col(c)) for c in LIST_COLUMNS if c in df.columns})
+    return df.withColumns({c: F.to_json(F.col(c)) for c, kind in df.dtypes
+                           if c in LIST_COLUMNS and kind.startswith("array")})
 
 
 def build_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reconciled movies table (list columns as JSON text)."""
-    return as_text_lists(build_movies_table(W.load_pages(spark, sf_dir), M.load_metadata(spark, sf_dir)))
+    """The reconciled movies table. Page values are text: a string as it is, a list as compact JSON."""
+    movies = build_movies_table(W.load_pages(spark, sf_dir), M.load_metadata(spark, sf_dir), credit=J.value_as_text)
+    return movies.withColumn("budget", F.col("budget").cast("double"))
 
 
 def build_movies_without_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,15 +164,68 @@ def compare_runtime_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compare_money_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(metadata, page) value pairs with counts for budget and for revenue, nulls as 0."""
-    pairs = _pairs(spark, sf_dir)
-    both = pairs.select(F.explode(F.array(
-        F.struct(F.lit("budget").alias("measure"), F.col("budget_kaggle").cast("double").alias("kaggle"),
-                 F.col("budget_wiki").alias("wiki")),
-        F.struct(F.lit("revenue").alias("measure"), F.col("revenue").alias("kaggle"),
-                 F.col("box_office").alias("wiki")))).alias("s")).select("s.*")
-    both = both.fillna(0, subset=["kaggle", "wiki"])
-    return both.groupBy("measure", "kaggle", "wiki").agg(F.count(F.lit(1)).alias("rows"))
+    """(metadata, page) value pairs with counts for budget and for revenue.
+
+    Metadata rows need not type: whatever is missing or not a plain number
+    counts as 0 on either side. Amounts are rounded to three decimals, so
+    that equal ones written differently meet.
+    """
+    pages = W.deduplicated_films(W.load_pages(spark, sf_dir), {
+        name: F.expr(J.flatten_text(J.present_value(J.get_value("v", key))))
+        for name, key in (("budget_text", "Budget"), ("box_office_text", "Box office"))}).filter("imdb_id IS NOT NULL")
+    pages = add_money(pages, "budget_text", "budget_wiki", strip_citation_marks=True)
+    pages = add_money(pages, "box_office_text", "revenue_wiki").select("imdb_id", "budget_wiki", "revenue_wiki")
+
+    def number(name):
+        return F.when(F.regexp_like(name, F.lit(M.PLAIN_DECIMAL)), F.col(name).try_cast("double")).alias(name)
+
+    metadata = kept_metadata(M.load_metadata(spark, sf_dir)).select("imdb_id", number("budget"), number("revenue"))
+    cells = pages.join(metadata, "imdb_id").select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.round(F.coalesce(name, F.lit(0.0)), 3).alias("kaggle"),
+                 F.round(F.coalesce(f"{name}_wiki", F.lit(0.0)), 3).alias("wiki")) for name in ("budget", "revenue")])))
+    return cells.groupBy("measure", "kaggle", "wiki").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def distributor_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per distributor: films, their revenue, and the number and mean of their ratings.
+
+    A film with several distributors counts in full for each. Ratings are
+    reduced to one row per film before they meet the distributors.
+    """
+    movies = build_movies_table(W.load_pages(spark, sf_dir), M.load_metadata(spark, sf_dir), credit=J.string_list)
+    named = stage(movies.select("imdb_id", "kaggle_id", "revenue",
+                                F.explode(F.array_distinct("distributor")).alias("distributor")), "distributor_films")
+    films = (named.groupBy("distributor", "imdb_id").agg(F.max("revenue").alias("revenue"))
+             .groupBy("distributor").agg(F.count(F.lit(1)).alias("films"), F.sum("revenue").alias("revenue")))
+    per_film = load_ratings(spark, sf_dir).groupBy(F.col("movieId").alias("kaggle_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    ratings = (named.select("distributor", "kaggle_id").distinct().join(per_film, "kaggle_id").groupBy("distributor")
+               .agg(F.sum("n").alias("n"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating")))
+    return films.join(ratings, "distributor", "left").select(
+        "distributor", "films", "revenue", F.coalesce("n", F.lit(0)).cast("long").alias("ratings"), "mean_rating")
+
+
+def genre_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per genre: films, their ratings, the users who gave them, and the mean rating.
+
+    Ratings are first reduced to one row per film and user, so that a film
+    with very many ratings is spread over its users when genres are joined.
+    """
+    metadata = kept_metadata(M.load_metadata(spark, sf_dir)).filter(F.regexp_like("id", F.lit(M.WHOLE_NUMBER)))
+    genres = metadata.select(
+        F.col("id").try_cast("bigint").alias("movieId"),
+        F.explode(F.regexp_extract_all("genres", F.lit("'name': '([^']*)'"), F.lit(1))).alias("genre")) \
+        .filter("movieId IS NOT NULL").distinct()
+    per_user = load_ratings(spark, sf_dir).groupBy("movieId", "userId").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    ratings = (per_user.join(genres, "movieId").groupBy("genre", "userId")
+               .agg(F.sum("n").alias("n"), F.sum("rated").alias("rated"), F.sum("stars").alias("stars"))
+               .groupBy("genre").agg(F.sum("n").alias("n"), F.count("userId").alias("users"),
+                                     F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating")))
+    films = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    return films.join(ratings, "genre", "left").select(
+        "genre", "films", F.coalesce("n", F.lit(0)).cast("long").alias("ratings"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"), "mean_rating")
 
 
 def kept_metadata(metadata: DataFrame) -> DataFrame:
@@ -305,6 +368,17 @@ WHERE movieId IS NOT NULL AND movieId NOT IN (
 GROUP BY movieId
 """
 
+GENRE_RATINGS_SQL = """
+WITH genres AS (
+  SELECT DISTINCT TRY_CAST(id AS BIGINT) AS movieId, unnest(regexp_extract_all(genres, '''name'': ''([^'']*)''', 1)) AS genre
+  FROM movies_metadata WHERE adult = 'False' AND regexp_full_match(id, '[0-9]+')),
+films AS (SELECT genre, count(*) AS films FROM genres WHERE movieId IS NOT NULL GROUP BY genre)
+SELECT f.genre, f.films::BIGINT AS films, count(r.movieId)::BIGINT AS ratings,
+       count(DISTINCT r.userId)::BIGINT AS users, avg(r.rating) AS mean_rating
+FROM films f JOIN genres g ON f.genre = g.genre LEFT JOIN ratings r ON r.movieId = g.movieId
+GROUP BY f.genre, f.films
+"""
+
 VOTES_VS_RATINGS_SQL = """
 WITH films AS (
   SELECT TRY_CAST(id AS BIGINT) AS movieId, imdb_id,

@@ -193,42 +193,31 @@ def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return df.groupBy("movieId").agg(F.coalesce(users, F.lit(0)).alias("users"))
 
 
-def arrival_order(df: DataFrame) -> DataFrame:
-    """Add (file, row index) of each row: the order in which rows arrived."""
-    return df.withColumn("arrival_file", F.col("_metadata.file_path")) \
-        .withColumn("arrival_row", F.col("_metadata.row_index"))
-
-
-def late_arrivals(df: DataFrame, allowed_lateness_s: int = 86_400, block_rows: int = 1_000_000) -> DataFrame:
-    """Rows that arrived after a row with a much later timestamp.
-
-    For every row, the greatest timestamp among rows that arrived before it
-    is a prefix maximum in arrival order. It is computed in two levels so no
-    task sees more than one block: each block of ``block_rows`` consecutive
-    rows gets its own maximum (a small table, one row per block) whose
-    running maximum over earlier blocks is combined with a running maximum
-    inside the block. Rows later than ``allowed_lateness_s`` behind that
-    maximum are returned with their lateness in seconds.
+def late_arrivals(df: DataFrame, lateness: int = 86_400, span: int = 3600) -> DataFrame:
+    """Rows whose timestamp lies ``lateness`` seconds or more behind the newest that arrived before them.
+
+    Rows that arrive in the same second arrive together. Impossible rows
+    (timestamp missing, not positive, or later than the arrival) are neither
+    listed nor compared with. The newest timestamp so far is a running
+    maximum in two steps: over spans of ``span`` seconds, one row each, and
+    over the seconds within a span, so no task sees more than one span.
     """
-    ordered = arrival_order(df).withColumn("block", F.floor(F.col("arrival_row") / block_rows))
-    blocks = ordered.groupBy("arrival_file", "block").agg(F.max("timestamp").alias("block_max"))
-    w_blocks = Window.orderBy("arrival_file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.select("arrival_file", "block", F.max("block_max").over(w_blocks).alias("before_block"))
-    w_rows = Window.partitionBy("arrival_file", "block").orderBy("arrival_row") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    within = ordered.withColumn("within_block", F.max("timestamp").over(w_rows))
-    joined = within.join(before, ["arrival_file", "block"])
-    seen = F.greatest(F.col("before_block"), F.col("within_block"))
-    return (joined.withColumn("max_earlier_ts", seen)
-            .withColumn("lateness_s", F.col("max_earlier_ts") - F.col("timestamp"))
-            .filter(F.col("lateness_s") > allowed_lateness_s)
-            .select("userId", "movieId", "rating", "timestamp", "arrival_row",
-                    "max_earlier_ts", "lateness_s"))
+    possible = df.filter("timestamp > 0 AND timestamp <= arrived_at")
+    seconds = possible.groupBy("arrived_at").agg(F.max("timestamp").alias("newest")).withColumn(
+        "span", F.floor(F.col("arrived_at") / span))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    spans = seconds.groupBy("span").agg(F.max("newest").alias("newest")).select(
+        "span", F.max("newest").over(earlier.orderBy("span")).alias("before_span"))
+    before = seconds.withColumn("within", F.max("newest").over(earlier.partitionBy("span").orderBy("arrived_at"))) \
+        .join(spans, "span").select("arrived_at", F.greatest("before_span", "within").alias("newest_before"))
+    return (possible.join(before, "arrived_at").withColumn("lateness", F.col("newest_before") - F.col("timestamp"))
+            .filter(F.col("lateness") >= lateness)
+            .select("arrival_id", "userId", "movieId", "timestamp", "arrived_at", "newest_before", "lateness"))
 
 
 def late_rating_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rating rows that arrived more than a day behind the latest timestamp seen before them."""
-    return late_arrivals(load_ratings(spark, sf_dir))
+    """Arrived ratings that lie a day or more behind the newest rating time seen before them."""
+    return late_arrivals(read_table(spark, sf_dir, "rating_arrivals"))
 
 
 def rating_scale_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -363,6 +352,15 @@ SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, count(*)::BIG
 FROM ratings WHERE "timestamp" > 0 GROUP BY 1
 """
 
+LATE_RATING_ARRIVALS_SQL = """
+WITH possible AS (SELECT * FROM rating_arrivals WHERE "timestamp" > 0 AND "timestamp" <= arrived_at),
+compared AS (
+  SELECT *, max("timestamp") OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM possible)
+SELECT arrival_id, userId, movieId, "timestamp", arrived_at, newest_before, newest_before - "timestamp" AS lateness
+FROM compared WHERE newest_before - "timestamp" >= 86400
+"""
+
 RATING_SCALE_BY_YEAR_SQL = """
 SELECT year(make_timestamp("timestamp" * 1000000))::INT AS year, count(*)::BIGINT AS ratings,
        count(*) FILTER (WHERE rating IN (1.0, 2.0, 3.0, 4.0, 5.0))::BIGINT AS whole_stars,

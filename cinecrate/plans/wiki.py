@@ -7,6 +7,8 @@ text once into a VARIANT and works on keys and values natively.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,12 +331,12 @@ def wiki_alias_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 # The cleaned page table
 
 
-# Page columns the movies table needs; sparse-column pruning never drops them.
-REQUIRED_PAGE_COLUMNS = (
-    "url", "imdb_link", "title", "Country", "Distributor", "Producer(s)", "Director",
-    "Starring", "Cinematography", "Editor(s)", "Writer(s)", "Composer(s)", "Based on",
-    "Box office", "Budget", "Release date", "Running time", "Language", "Production company(s)",
-)
+# A page column is kept when less than this share of the pages lack it.
+SPARSE_PERCENT = 90
+
+# Free-text page columns and the typed columns that replace them.
+PARSED_COLUMNS = {"Box office": "box_office", "Budget": "budget", "Release date": "release_date",
+                  "Running time": "running_time"}
 
 
 def deduplicated_merged(pages: DataFrame) -> DataFrame:
@@ -343,62 +345,66 @@ def deduplicated_merged(pages: DataFrame) -> DataFrame:
                                  "imdb_id", "pos")
 
 
-def page_column_counts(merged: DataFrame) -> tuple[int, dict[str, int]]:
-    """Rows, and non-null values per page column, of deduplicated merged records.
+def held_columns() -> Column:
+    """The columns a merged record holds, each with whether it has a value: an array of (name, filled).
 
-    One job: per-key counts over the exploded key maps, unioned with the row
-    count and the counts of the two derived columns (alt_titles, imdb_id).
-    Only one row per distinct key reaches the driver. Columns the movies
-    table needs are always listed, with 0 when no page has them.
+    alt_titles and imdb_id are the derived columns, whatever a page itself
+    holds under these names.
     """
-    per_key = (merged.select(F.explode("m").alias("key", "value"))
-               .groupBy("key").agg(F.count_if(~F.is_variant_null("value")).alias("n"))
-               .select(F.lit("key").alias("kind"), "key", "n"))
-    derived = merged.agg(F.count(F.lit(1)).alias("rows"), F.count("alt_titles").alias("alt_titles"),
-                         F.count("imdb_id").alias("imdb_id"))
-    derived = derived.select(F.explode(F.array(*[
-        F.struct(F.lit("derived").alias("kind"), F.lit(c).alias("key"), F.col(c).alias("n"))
-        for c in ("rows", "alt_titles", "imdb_id")])).alias("s")).select("s.*")
-    found = per_key.unionByName(derived).collect()
-    counts = {k: 0 for k in REQUIRED_PAGE_COLUMNS}
-    counts.update({r["key"]: r["n"] for r in found if r["kind"] == "key"})
-    extra = {r["key"]: r["n"] for r in found if r["kind"] == "derived"}
-    counts.update({"alt_titles": extra["alt_titles"], "imdb_id": extra["imdb_id"]})
-    return extra["rows"], counts
-
-
-def page_table(merged: DataFrame, columns: list[str]) -> DataFrame:
-    """One column per page key (VARIANT values, JSON null as SQL null), plus pos, imdb_id and alt_titles."""
-    cols = [F.col("pos"), F.col("imdb_id"), F.col("alt_titles")]
-    cols += [F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(k)
-             for k in columns if k not in ("pos", "imdb_id", "alt_titles")]
-    return merged.select(*cols)
-
-
-def clean_pages(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
+    return F.expr("""concat(
+        transform(filter(map_entries(m), e -> e.key NOT IN ('alt_titles', 'imdb_id')),
+                  e -> struct(e.key AS name, NOT is_variant_null(e.value) AS filled)),
+        filter(array(struct('alt_titles' AS name, alt_titles IS NOT NULL AS filled)), e -> e.filled),
+        array(struct('imdb_id' AS name, imdb_id IS NOT NULL AS filled)))""")
+
+
+def column_decisions(cells: DataFrame, pages: int) -> DataFrame:
+    """(column_name, nulls, kept) from (name, filled) cells, ``filled`` counting only on the pages that count."""
+    nulls = F.lit(pages) - F.count_if("filled")
+    return cells.groupBy(F.col("name").alias("column_name")).agg(nulls.alias("nulls")).withColumn(
+        "kept", 100 * F.col("nulls") < SPARSE_PERCENT * pages)
+
+
+def output_names(keys: list[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each page key; one that differs from an earlier name only in case gets a number."""
+    used, names = {t.lower() for t in taken}, {}
+    for key in keys:
+        name, n = key, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{key}_{n}"
+        used.add(name.lower())
+        names[key] = name
+    return names
+
+
+def clean_pages(pages: DataFrame) -> DataFrame:
     """Raw pages to one typed row per film.
 
     Filters film pages, nests alternate titles, merges aliased keys, keeps the
-    first page per IMDb id, drops columns at least 90% null (the columns the
-    movies table needs are kept), and parses box office, budget, release date
-    and running time. The deduplicated records are staged as a table in the
-    shared working folder because two jobs read them: one aggregation of
-    per-column counts (which fixes the schema and the pruning) and the table
-    itself. Remaining JSON values are text: a string as it is, anything else
-    compact JSON.
+    first page per IMDb id, drops columns at least 90% null, and parses box
+    office, budget, release date and running time. The deduplicated records
+    are staged as a table in the shared working folder because two jobs read
+    them: one aggregation that decides on the columns and the table itself.
+    Only kept columns reach the driver; each is on over a tenth of the pages,
+    so they are at most ten times as many as an average page holds. Remaining
+    JSON values are text: a string as it is, anything else compact JSON.
     """
     merged = stage(deduplicated_merged(pages), "film_pages")
-    rows, counts = page_column_counts(merged)
-    kept = sorted(c for c, n in counts.items()
-                  if c in REQUIRED_PAGE_COLUMNS or c == "imdb_id" or (rows - n) < rows * threshold)
-    raw = ("Box office", "Budget", "Release date", "Running time")
-    out = [F.col("pos"), F.col("imdb_id")]
-    if "alt_titles" in kept:
-        out.append(F.to_json(F.col("alt_titles")).alias("alt_titles"))
-    out += [F.expr(J.value_as_text(J.col(c))).alias(c) for c in kept
-            if c not in ("imdb_id", "alt_titles") and c not in raw]
-    texts = [F.expr(J.flatten_text(J.col(c))).alias(f"_text{i}") for i, c in enumerate(raw)]
-    return _add_parsed(page_table(merged, kept).select(*out, *texts))
+    decisions = column_decisions(merged.select(F.inline(held_columns())), merged.count())
+    kept = sorted(r.column_name for r in decisions.filter("kept").collect())
+    derived = [c for c in ("imdb_id", "alt_titles") if c in kept]
+    typed = [name for key, name in PARSED_COLUMNS.items() if key in kept]
+    plain = output_names([c for c in kept if c not in derived and c not in PARSED_COLUMNS], ["pos", *derived, *typed])
+    keys = [*plain, *PARSED_COLUMNS]
+    values = merged.select("pos", "imdb_id", F.to_json("alt_titles").alias("alt_titles"), *[
+        F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(f"_v{i}") for i, k in enumerate(keys)])
+    texts = values.select(
+        "pos", *derived,
+        *[F.expr(J.value_as_text(f"_v{i}")).alias(name) for i, name in enumerate(plain.values())],
+        *[F.expr(J.flatten_text(f"_v{len(plain) + i}")).alias(f"_text{i}") for i in range(len(PARSED_COLUMNS))])
+    return _add_parsed(texts).drop(*[name for name in PARSED_COLUMNS.values() if name not in typed
+                                     and name not in plain.values()])
 
 
 def _add_parsed(df: DataFrame) -> DataFrame:
@@ -445,11 +451,12 @@ def merged_value(key: str, v: str = "v") -> str:
     return J.present_value(f"CASE {chain} END")
 
 
-def typed_pages(pages: DataFrame) -> DataFrame:
+def typed_pages(pages: DataFrame, credit: Callable[[str], str] = J.text_list) -> DataFrame:
     """Deduplicated film pages with the columns the movies table uses, typed.
 
-    Credits become ARRAY<STRING> (a string is one element); money, dates and
-    running time are parsed. The schema is fixed, so values are read
+    ``credit`` gives the form of credits and other lists: by default
+    ARRAY<STRING>, a string being one element. Money, dates and running time
+    are parsed. The schema is fixed, so values are read
     straight from the parsed records (aliases resolved by key presence) and
     typed before the first-page dedupe, which then carries only these
     columns rather than whole records.
@@ -461,7 +468,7 @@ def typed_pages(pages: DataFrame) -> DataFrame:
     typed = values.select(
         "pos", "imdb_id",
         *[F.expr(J.value_as_text(v[k])).alias(name) for k, name in PAGE_TEXT_KEYS.items()],
-        *[F.expr(J.text_list(v[k])).alias(name) for k, name in PAGE_LIST_KEYS.items()],
+        *[F.expr(credit(v[k])).alias(name) for k, name in PAGE_LIST_KEYS.items()],
         *[F.expr(J.flatten_text(v[k])).alias(f"_text{i}") for i, k in enumerate(PAGE_PARSED_KEYS)])
     return records.first_per_key(_add_parsed(typed), "imdb_id", "pos")
 
@@ -472,16 +479,19 @@ def clean_wiki(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wiki_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Null counts per page column after filtering, alias merging and dedupe, with the keep decision.
+    """Which page columns to keep after filtering, alias merging and dedupe: (column_name, nulls, kept).
 
-    A column is kept when fewer than 90% of the pages lack a value for it
-    (absent and JSON null both count as missing). The counts come from one
-    aggregation and are one row per column.
+    Lists every column that a film page holds. ``nulls`` counts the
+    deduplicated pages that lack it or hold JSON null, and a column is kept
+    when these are less than 90% of them. Column names and their fill flags
+    are staged, as the first page per IMDb id is found from the same rows.
     """
-    merged = deduplicated_merged(load_pages(spark, sf_dir))
-    rows, counts = page_column_counts(merged)
-    result = [(c, rows, rows - n, n, (rows - n) < rows * 0.9) for c, n in sorted(counts.items())]
-    return spark.createDataFrame(result, "column_name string, rows bigint, nulls bigint, non_null bigint, kept boolean")
+    merged = with_imdb_id(merged_film_records(load_pages(spark, sf_dir)))
+    films = stage(merged.select("pos", "imdb_id", held_columns().alias("held")), "page_columns")
+    first = films.groupBy("imdb_id").agg(F.min("pos").alias("pos")).select("pos", F.lit(True).alias("first"))
+    cells = films.join(first, "pos", "left").select("first", F.inline("held")).select(
+        "name", (F.col("filled") & F.col("first")).alias("filled"))
+    return column_decisions(cells, first.count())
 
 
 # ---------------------------------------------------------------------------

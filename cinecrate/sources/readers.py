@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinecrate.functions import json_values as J
+from cinecrate.operators.records import with_column_once
+
 RATINGS_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("movieId", T.LongType()),
@@ -79,17 +82,22 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """Records from files that each hold one JSON array of objects, as (pos, record).
 
-    A file that is not a valid JSON array fails the read, rather than
+    A file that is not one complete JSON array fails the read, rather than
     silently losing the whole file. ``record`` is each element's compact JSON.
+    An array has no safe place to split, so one task reads each file, and
+    Spark's limit on one parsed value (128 MB) holds; write larger scrapes as
+    JSON Lines or as several files.
     """
     whole = spark.read.text(path, wholetext=True).select(
         "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
     ordinals = _file_ordinals(spark, whole)
-    arr = F.parse_json(F.col("value"))
-    elements = F.variant_get(arr, "$", "array<variant>")
+    # Scans leave out empty files; from the listing they join with a null value, and fail like other malformed files.
+    whole = ordinals.join(whole, "file_path", "left")
+    whole = with_column_once(whole, "wrapped", F.expr(J.parse_wrapped("value")))
+    elements = F.try_variant_get(F.expr(J.object_of_wrapped("wrapped", "ARRAY")), "$", "array<variant>")
     checked = F.when(elements.isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("file_path")))) \
         .otherwise(elements)
-    return whole.join(ordinals, "file_path").select(
+    return whole.select(
         "ordinal", F.posexplode(checked).alias("idx", "elem")).select(
         (F.shiftleft(F.col("ordinal"), POSITION_BITS) + F.col("idx")).alias("pos"),
         F.to_json(F.col("elem")).alias("record"))

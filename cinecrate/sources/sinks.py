@@ -9,9 +9,9 @@ of parallel connections).
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +94,8 @@ def reports_frame(spark: SparkSession, reports: list[LoadReport], names: list[st
 
 
 PROGRESS_DIR = "_load_progress"
-# Chunk ids (about 40 bytes each) broadcast to every task at most.
-BROADCAST_CHUNK_LIMIT = 200_000
+# Chunks written and logged by one commit.
+COMMIT_CHUNKS = 100
 CHUNK_COL = "_chunk"
 
 
@@ -122,38 +122,35 @@ def committed_chunks(spark: SparkSession, target: str) -> DataFrame:
 
 
 def resumable_load(df: DataFrame, target: str, chunk_rows: int = CHUNK_ROWS,
-                   max_chunks: int | None = None) -> int:
+                   max_chunks: int | None = None, commit_chunks: int = COMMIT_CHUNKS) -> int:
     """Load a Parquet-backed frame into ``target`` chunk by chunk, resuming after a stop.
 
     Rows go to a partition per chunk, written with dynamic partition
     overwrite: a chunk's folder appears all at once when its job commits, and
-    a chunk written again replaces itself instead of adding rows. After each
-    commit the chunk ids are appended to a progress log under the target; a
-    restart skips logged chunks, so each input row lands exactly once however
-    many times the load is stopped and restarted. ``max_chunks`` bounds the
-    chunks taken by this call (a stop after them). Returns the chunks loaded.
+    a chunk written again replaces itself instead of adding rows. Every
+    ``commit_chunks`` chunks are one commit, after which their ids are
+    appended to a progress log under the target. A restart skips logged
+    chunks, so each input row lands exactly once however many times the load
+    is stopped, and a stop costs at most one commit. ``max_chunks`` bounds the
+    chunks taken by this call. Returns the chunks loaded.
     """
     spark = df.sparkSession
     tagged = chunk_ids(df, chunk_rows)
-    done = committed_chunks(spark, target)
-    pending = tagged.select(CHUNK_COL).distinct().join(done, CHUNK_COL, "left_anti")
-    if max_chunks is not None:
-        pending = pending.orderBy(CHUNK_COL).limit(max_chunks)
-    # The wave's chunk list is written first, so the data write and the log
-    # agree on exactly which chunks this call covers.
-    wave_dir = f"{target}/_load_wave_{uuid.uuid4().hex[:12]}"
-    pending.write.parquet(wave_dir)
-    wave = spark.read.parquet(wave_dir)
-    n = wave.count()
-    if n == 0:
-        return 0
-    # The chunk list is broadcast only while it is small enough to ship to
-    # every task; past that the filter is a shuffled semi-join.
-    rows = tagged.join(F.broadcast(wave) if n <= BROADCAST_CHUNK_LIMIT else wave, CHUNK_COL, "left_semi")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", chunk_rows).partitionBy(CHUNK_COL).parquet(target))
-    wave.write.mode("append").parquet(f"{target}/{PROGRESS_DIR}")
-    return n
+    pending = stage(tagged.select(F.col("_metadata.file_path").alias("file"), CHUNK_COL).distinct()
+                    .join(committed_chunks(spark, target), CHUNK_COL, "left_anti"), "pending_chunks")
+    loaded = 0
+    ordered = pending.orderBy("file", CHUNK_COL).toLocalIterator()
+    for group in batched(islice(ordered, max_chunks), commit_chunks):
+        chunks = [r[CHUNK_COL] for r in group]
+        # The condition on the path spares the scan all files but the group's own.
+        rows = tagged.filter(F.col("_metadata.file_path").isin({r.file for r in group})
+                             & F.col(CHUNK_COL).isin(chunks))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", chunk_rows).partitionBy(CHUNK_COL).parquet(target))
+        spark.createDataFrame([(c,) for c in chunks], f"{CHUNK_COL} string").coalesce(1) \
+            .write.mode("append").parquet(f"{target}/{PROGRESS_DIR}")
+        loaded += len(chunks)
+    return loaded
 
 
 def read_loaded(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

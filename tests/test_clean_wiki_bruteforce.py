@@ -60,7 +60,7 @@ def _brute_clean(sf):
             continue
         if ("Director" in d or "Directed by" in d) and "imdb_link" in d and "No. of episodes" not in d:
             films.append((pos, d))
-    cleaned, seen = {}, set()
+    cleaned, seen, held = {}, set(), {"imdb_id"} if films else set()
     for pos, d in films:
         d = dict(d)
         alt = {k: d.pop(k) for k in W.ALT_TITLE_KEYS if k in d}
@@ -74,6 +74,7 @@ def _brute_clean(sf):
                         d.pop(other, None)
                     d[target] = value
                     break
+        held |= d.keys()
         link = d.get("imdb_link")
         m = re.search(r"tt[0-9]{7}", link) if isinstance(link, str) else None
         imdb_id = m.group(0) if m else None
@@ -83,15 +84,15 @@ def _brute_clean(sf):
         d["imdb_id"] = imdb_id
         cleaned[pos] = d
     n = len(cleaned)
-    keys = {k for d in cleaned.values() for k in d}
-    kept = {k for k in keys if sum(d.get(k) is None for d in cleaned.values()) < n * 0.9}
-    return cleaned, kept
+    nulls = {k: sum(d.get(k) is None for d in cleaned.values()) for k in held}
+    return cleaned, {k: (missing, 10 * missing < 9 * n) for k, missing in nulls.items()}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_clean_wiki_matches_plain_python(spark, tables):
     sf = data_dir(tables)
-    cleaned, kept = _brute_clean(sf)
+    cleaned, decisions = _brute_clean(sf)
+    kept = {k for k, (_, keep) in decisions.items() if keep}
     got = {r.pos: r.asDict() for r in W.clean_wiki(spark, sf).collect()}
     assert got.keys() == cleaned.keys()
     parsed_from = {"Box office": "box_office", "Budget": "budget", "Release date": "release_date",
@@ -113,3 +114,10 @@ def test_clean_wiki_matches_plain_python(spark, tables):
         assert row["release_date"] == (None if date is None else _py_date(_flat(date))), (pos, date)
         runtime = d.get("Running time")
         assert row["running_time"] == (None if runtime is None else _py_minutes(_flat(runtime))), (pos, runtime)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_sparse_columns_match_plain_python(spark, tables):
+    sf = data_dir(tables)
+    got = {r.column_name: (r.nulls, r.kept) for r in W.wiki_sparse_columns(spark, sf).collect()}
+    assert got == _brute_clean(sf)[1]

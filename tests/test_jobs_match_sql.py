@@ -63,6 +63,8 @@ CASES = {
     "rating_scale_by_year": (R.rating_scale_by_year, R.RATING_SCALE_BY_YEAR_SQL),
     "metadata_unknown_zeros": (M.metadata_unknown_zeros, M.METADATA_UNKNOWN_ZEROS_SQL),
     "wiki_alias_conflicts": (W.wiki_alias_conflicts, W.WIKI_ALIAS_CONFLICTS_SQL),
+    "late_rating_arrivals": (R.late_rating_arrivals, R.LATE_RATING_ARRIVALS_SQL),
+    "genre_ratings": (MV.genre_ratings, MV.GENRE_RATINGS_SQL),
     "votes_vs_ratings": (MV.votes_vs_ratings, MV.VOTES_VS_RATINGS_SQL),
     "ratings_before_release": (MV.ratings_before_release, MV.RATINGS_BEFORE_RELEASE_SQL),
 }

@@ -11,6 +11,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cinecrate.operators import profile
+from cinecrate.operators.records import parse_records
 from cinecrate.plans import metadata as M
 from cinecrate.plans import movies as MV
 from cinecrate.plans import ratings as R
@@ -93,19 +94,20 @@ def test_approximate_per_film_stats_within_bounds(spark, tables):
         assert ranks and any(abs(r - 0.5 * n) <= max(0.01 * n, 1) for r in ranks), (m, medians[m])
 
 
-def test_late_arrivals_match_brute_force(spark, scratch):
-    rows = [(1, 1, 3.0, t) for t in (100, 200, 50, 300, 100_000, 90, 100_500, None, 20, 100_400)]
-    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
-    df.coalesce(1).write.parquet(f"{scratch}/r")
-    src = spark.read.parquet(f"{scratch}/r")
-    got = {(r.arrival_row, r.lateness_s) for r in R.late_arrivals(src, allowed_lateness_s=100, block_rows=3).collect()}
-    want, seen = set(), None
-    for i, (_, _, _, ts) in enumerate(rows):
-        if ts is not None and seen is not None and seen - ts > 100:
-            want.add((i, seen - ts))
-        if ts is not None:
-            seen = ts if seen is None else max(seen, ts)
-    assert got == want
+def test_late_arrivals_match_brute_force(spark):
+    # Made-up deliveries for this test: (timestamp, arrived_at); some share a second, some are impossible.
+    times = [(100, 100), (90, 500), (7000, 7000), (60, 7000), (6999, 7001), (0, 7002), (None, 7003),
+             (99_999, 7004), (100, 7005), (20_000, 20_000), (7000, 20_001)]
+    rows = [(i, 1, 1, ts, at) for i, (ts, at) in enumerate(times)]
+    df = spark.createDataFrame(rows, "arrival_id bigint, userId bigint, movieId bigint, timestamp bigint, arrived_at bigint")
+    got = {(r.arrival_id, r.newest_before, r.lateness) for r in R.late_arrivals(df, lateness=10, span=1000).collect()}
+    possible = [(i, ts, at) for i, (ts, at) in enumerate(times) if ts and ts <= at]
+    want = set()
+    for i, ts, at in possible:
+        newest = max((t for _, t, a in possible if a < at), default=None)
+        if newest is not None and newest - ts >= 10:
+            want.add((i, newest, newest - ts))
+    assert got == want and len(want) == 4
 
 
 @settings(max_examples=15, deadline=None)
@@ -217,7 +219,7 @@ def test_clean_wiki_agrees_with_the_verified_jobs(spark):
     for pos, row in clean.items():
         assert row.box_office == box.get(pos) and row.budget == budget.get(pos)
     sparse = {r.column_name: r for r in W.wiki_sparse_columns(spark, sf).collect()}
-    assert all(r.rows == len(valid) and r.kept == (r.nulls < 0.9 * r.rows) for r in sparse.values())
+    assert all(r.kept == (10 * r.nulls < 9 * len(valid)) for r in sparse.values())
     kept = {c for c, r in sparse.items() if r.kept}
     raw_parsed = {"Box office", "Budget", "Release date", "Running time"}
     assert (kept - raw_parsed) <= set(clean[next(iter(clean))].asDict())
@@ -261,3 +263,56 @@ def test_typed_pages_agree_with_clean_wiki(spark):
             assert row[name] == want, (pos, key)
         for name in ("box_office", "budget", "release_date", "running_time"):
             assert row[name] == c[name], (pos, name)
+
+
+def test_distributor_results_match_plain_python(spark):
+    sf = data_dir("sf0.001")
+    movies = MV.build_movies_table(W.load_pages(spark, sf), M.load_metadata(spark, sf)).collect()
+    ratings = spark.read.parquet(f"{sf}/ratings.parquet").collect()
+    films, ids = {}, {}
+    for m in movies:
+        for name in set(m.distributor or []):
+            revenues = films.setdefault(name, {}).setdefault(m.imdb_id, [])
+            revenues += [] if m.revenue is None else [m.revenue]
+            ids.setdefault(name, set()).add(m.kaggle_id)
+    got = {r.distributor: r for r in MV.distributor_results(spark, sf).collect()}
+    assert got.keys() == films.keys()
+    for name, row in got.items():
+        own = [r.rating for r in ratings if r.movieId in ids[name]]
+        known = [x for x in own if x is not None]
+        revenues = [max(r) for r in films[name].values() if r]
+        assert (row.films, row.ratings) == (len(films[name]), len(own))
+        assert row.mean_rating == (pytest.approx(sum(known) / len(known)) if known else None)
+        assert row.revenue == (pytest.approx(sum(revenues)) if revenues else None)
+
+
+def test_movies_table_fails_on_unmatched_metadata_that_does_not_type(spark):
+    sf = data_dir("sf0.001")
+    metadata = M.load_metadata(spark, sf)
+    # A made-up row for this test: no page has its id, and its budget is no number.
+    bad = metadata.filter("adult = 'False'").limit(1).withColumns({"imdb_id": F.lit("none"), "budget": F.lit("many")})
+    with pytest.raises(Exception, match="budget does not type"):
+        MV.build_movies_table(W.load_pages(spark, sf), metadata.union(bad))
+
+
+def test_page_values_in_the_movies_table_are_text(spark):
+    sf = data_dir("sf0.001")
+    lists = {r.imdb_id: r for r in MV.build_movies_table(W.load_pages(spark, sf), M.load_metadata(spark, sf)).collect()}
+    for row in MV.build_movies(spark, sf).collect():
+        for name in MV.LIST_COLUMNS:
+            want = lists[row.imdb_id][name]
+            if row[name] is None:
+                assert want is None
+            elif row[name].startswith("["):
+                assert json.loads(row[name]) == want
+            else:
+                assert [row[name]] == want
+
+
+def test_pages_whose_keys_differ_only_in_case_keep_both(spark):
+    # Made-up pages for this test.
+    record = json.dumps({"Director": "A", "imdb_link": "tt0000001", "title": "small", "Title": "large"})
+    pages = parse_records(spark.createDataFrame([(1, record), (2, '{"a":1},0]')], "pos long, record string"))
+    row = W.clean_pages(pages).collect()
+    assert len(row) == 1 and {row[0]["Title"], row[0]["title_2"]} == {"small", "large"}
+    assert [r.pos for r in W.parse_failures(pages).collect()] == [2]
