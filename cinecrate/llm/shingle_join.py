@@ -256,8 +256,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     whole_groups = members.filter("class_id <> group_id").select(
         F.xxhash64("group_id").alias("shingle"), "group_id", F.struct("size", F.lit(0).alias("place")).alias("at"),
         F.lit(None).cast("long").alias("previous")).distinct()
+    # In a list of two groups, the head's first class has met the whole other group; only its further classes have not.
+    several = whole_groups.select(F.col("group_id").alias("several"))
+    unmet = shared.filter("n > 2").union(
+        shared.filter("n = 2").join(several, F.col("head.group_id") == F.col("several"), "left_semi"))
     previous = F.lag("shingle").over(Window.partitionBy("group_id").orderBy("at.place"))
-    entries = (shared.filter("n > 2").select("shingle", "group_id", "at", previous.alias("previous"))
+    entries = (unmet.select("shingle", "group_id", "at", previous.alias("previous"))
                .union(whole_groups).join(members.select("group_id", "class_id", "sketch"), "group_id"))
     compared = first
     for candidates in (pivot_pairs, all_pairs):

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from cinecrate.llm import shingle_join
 from cinecrate.llm.components import components
 from cinecrate.llm.shingle_join import near_duplicates
 from cinecrate.llm.vector_duplicates import near_duplicate_vectors
@@ -63,6 +64,18 @@ def test_near_duplicates_match_brute_force_on_edited_copies(make_docs):
     assert set(map(tuple, near_duplicates(make_docs(rows)).collect())) == expected(rows)
 
 
+def test_near_duplicates_of_lists_that_two_groups_share(make_docs, monkeypatch):
+    """Made-up families of three texts, with shingles ordered by hash alone: often two of them have equal prefixes."""
+    monkeypatch.setattr(shingle_join, "common_shingles", lambda docs, width: np.zeros(0, np.uint64))
+    draw, rows = random.Random(8), []
+    for family in range(150):
+        words = [f"f{family}w{i}" for i in range(60)]
+        for version in range(3):
+            rows.append((3 * family + version, " ".join(words)))
+            words[draw.randrange(10, 50)] = f"f{family}e{version}"
+    assert set(map(tuple, near_duplicates(make_docs(rows)).collect())) == expected(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_near_duplicates_match_brute_force_on_tables(spark, folder):
     docs = read_table(spark, data_dir(folder), "documents")
