@@ -1,4 +1,4 @@
-"""Removing boilerplate lines: lines that stand on many sites, each time among other lines."""
+"""Removing boilerplate lines: lines that stand on many sites, in documents that differ otherwise."""
 
 from __future__ import annotations
 
@@ -11,38 +11,45 @@ from cinecrate.sources.sinks import stage
 SKETCH_BITS = 12
 # Estimates within this share of the threshold (about six standard errors) are counted exactly.
 UNSURE = 0.1
+# A document with no larger share of lines of its own is a copy, as near duplicates share four fifths.
+OWN_SHARE = 0.2
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, site, line, around): every non-blank line as a hash, with a hash of its two neighbours."""
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x)))
-    entry = F.transform("lines", lambda x, i: F.struct(
-        x.alias("line"), F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around")))
-    return (docs.select("doc_id", F.xxhash64("source").alias("site"), hashes.alias("lines"))
-            .select("doc_id", "site", F.inline(entry)).filter(F.col("line") != F.xxhash64(F.lit(""))))
+    """(doc_id, site, size, line): every distinct non-blank line as a hash; size is the document's number of them."""
+    hashes = F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x))))
+    return (docs.select("doc_id", F.xxhash64("source").alias("site"),
+                        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("lines"))
+            .select("doc_id", "site", F.size("lines").alias("size"), F.explode("lines").alias("line")))
 
 
-def boilerplate_lines(shared: DataFrame, min_sites: int) -> DataFrame:
-    """The line hashes found on at least ``min_sites`` sites, mostly with different neighbours each time."""
+def lines_on_sites(shared: DataFrame, min_sites: int) -> DataFrame:
+    """The line hashes found on at least ``min_sites`` sites."""
     spread = stage(shared.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around", F.lit(SKETCH_BITS))).alias("arounds"))
-        .filter((F.col("sites") >= min_sites * (1 - UNSURE)) & (2 * F.col("arounds") >= F.col("n"))), "line_spread")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+        .filter(F.col("sites") >= min_sites * (1 - UNSURE)), "line_spread")
     sure = F.col("sites") > min_sites * (1 + UNSURE)
     exact = (shared.join(spread.filter(~sure).select("line"), "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").count().filter(F.col("count") >= min_sites))
     return spread.filter(sure).select("line").union(exact.select("line"))
 
 
+def boilerplate_lines(often: DataFrame, min_sites: int) -> DataFrame:
+    """Of lines found on many sites, those that as many sites hold in documents with enough lines of their own."""
+    documents = often.groupBy("doc_id", "site", "size").agg(F.collect_set("line").alias("lines"))
+    return (documents.filter(F.col("size") - F.size("lines") > OWN_SHARE * F.col("size"))
+            .select("site", F.explode("lines").alias("line")).distinct()
+            .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """The documents with boilerplate lines taken out, and lines_removed, the number of them.
 
     A line is boilerplate when at least ``min_sites`` distinct sources hold
-    it (surrounding spaces aside) and it mostly stands between different
-    neighbours. The second condition spares documents that are copied whole:
-    their lines are repeated too, but always in the same place, and dropping
-    them would lose the text from every copy.
+    it (surrounding spaces aside) in documents that are not copies. Copies are
+    documents of which at least four fifths of the distinct lines stand on that
+    many sources: dropping those lines would lose the text from every copy. Copies do not
+    keep a line from being boilerplate, and lose it like all other documents.
 
     ``docs`` needs doc_id, text and source; all its columns
     are returned, a lines_removed of its own aside. Blank lines stay; a null text stays null, with 0 lines
@@ -57,7 +64,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     repeated = (lines.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"))
                 .filter("low < high").select("line"))
     shared = stage(lines.join(repeated, "line", "left_semi"), "shared_lines")
-    removed = (shared.join(boilerplate_lines(shared, min_sites), "line", "left_semi")
+    often = shared.join(lines_on_sites(shared, min_sites), "line", "left_semi")
+    removed = (shared.join(boilerplate_lines(often, min_sites), "line", "left_semi")
                .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate", F.xxhash64(F.trim(x))))
     cleaned = (docs.select("doc_id", "text", F.struct("*").alias("row")).join(removed, "doc_id", "left")

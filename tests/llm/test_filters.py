@@ -78,6 +78,17 @@ def test_boilerplate_goes_and_copied_documents_stay(make_docs):
     assert without_boilerplate(make_docs([])).count() == 0
 
 
+def test_footers_go_whole_whatever_is_copied(make_docs):
+    """Made-up texts: a footer of three lines, one of which also stands in thousands of copies, and near copies."""
+    rows = [(i, f"own {i}\nfoot 1\nfoot 2\nfoot 3", f"s{i}") for i in range(12)]
+    rows += [(1000 + i, "copied head\nfoot 2\ncopied end", f"s{i % 12}") for i in range(3000)]
+    near = [[f"edit {i}" if k == i % 10 else f"near {k}" for k in range(10)] for i in range(60)]
+    rows += [(5000 + i, "\n".join(lines), f"s{i % 12}") for i, lines in enumerate(near)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in without_boilerplate(make_docs(rows), min_sites=10).collect()}
+    assert got == {i: (f"own {i}", 3) if i < 1000 else ("copied head\ncopied end", 1) if i < 5000 else (text, 0)
+                   for i, text, _ in rows}
+
+
 def test_url_rules(spark):
     cases = [
         ("http://a.com/x", "a.com", "/x", "com/", "allow"),
