@@ -33,9 +33,15 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the first document of each group of near duplicates, once.
+
+    A document without an id is named by its text, with a number above all usual ids.
+    """
+    named = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62))
+    keyed = docs.select(named.alias("copy_key"), F.xxhash64("text").alias("copy_text"), F.struct("*").alias("row"))
+    copies = near_duplicates(keyed.select(F.col("copy_key").alias("doc_id"), "row.text")).filter(
+        "doc_id <> component_id").select(F.col("doc_id").alias("copy_key")).distinct()
+    return keyed.join(copies, "copy_key", "left_anti").dropDuplicates(["copy_key", "copy_text"]).select("row.*")
 
 
 def at_target_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
