@@ -20,8 +20,6 @@ from cinecrate.sources.sinks import stage
 
 # Documents of each label that teach the words and the statistics.
 TRAINING_DOCS = 10_000
-# Words with a score of their own; all others share one.
-SCORED_WORDS = 1 << 16
 # Strength of the Dirichlet prior, in occurrences per word: how much evidence moves a word off the common mean.
 PRIOR = 2.0
 
@@ -52,7 +50,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def word_scores(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words that speak for toxicity, as ascending hashes, and their log-odds beyond COST; at most SCORED_WORDS."""
+    """The words that speak for toxicity, as ascending hashes, and their log-odds beyond COST."""
     def count(batches):
         for batch in batches:
             words, ranges = word_hashes(batch.column(0))
@@ -69,8 +67,7 @@ def word_scores(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0)
     share = toxic / (toxic + clean)
     odds = F.log((F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share))) - float(np.log(toxic / clean))
-    top = (counts.select("word", (odds - COST).alias("score")).filter("score > 0")
-           .orderBy(F.desc("score"), "word").limit(SCORED_WORDS).toArrow())
+    top = (counts.select("word", (odds - COST).alias("score")).filter("score > 0").toArrow())
     words = top.column(0).to_numpy().view(np.uint64)
     order = np.argsort(words)
     return words[order], top.column(1).to_numpy()[order]
