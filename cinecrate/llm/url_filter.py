@@ -29,6 +29,13 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_letters(url: str) -> Column:
+    """The whole url with A-Z lower-cased up to the end of its host; empty for null."""
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    lower = F.translate(start, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.coalesce(F.concat(lower, F.substring(F.col(url), F.length(start) + 1, F.length(url))), F.lit(""))
+
+
 def matching_rule(rules: Sequence[Rule]) -> Column:
     """The longest rule that fits the columns host and path, as (rule, verdict); null if none does."""
     fits = [F.when((F.col("host").eqNullSafe(host) | F.col("host").endswith(f".{host}"))
@@ -66,22 +73,23 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A verdict for every page's url: (page_id, host, path, rule, verdict, score).
 
-    The longest fitting rule decides. Urls that no rule fits are judged by two
-    character models, learned from the urls that rules allow and block: score
+    The longest fitting rule decides. Urls that no rule fits are judged whole,
+    query string and fragment included, by two character models, learned from the urls that rules allow and block: score
     is the mean log ratio of the two likelihoods per character, and the
     threshold is set on a fifth of the ruled urls that the models never saw.
 
     ``pages`` needs page_id and url; further columns are
-    ignored. Null urls and urls without :// have an empty host and path, fit
-    no rule and score 0, as all do when rules fit no url at all. An empty
+    ignored. Null urls and urls without :// have an empty host and path and fit
+    no rule. Null and empty urls score 0, as all do when rules fit no url at all. An empty
     table gives no rows.
     """
-    urls = stage(pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    urls = stage(pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"),
+                               url_letters("url").alias("letters"))
                  .withColumn("match", matching_rule(rules))
                  .withColumn("held_out", F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0), "urls")
-    padded = F.concat(F.lit(START * (GRAM - 1)), "host", "path")
-    places = F.sequence(F.lit(1), F.length("host") + F.length("path"))
-    grams = urls.filter("host <> '' OR path <> ''").withColumn("padded", padded).select(
+    padded = F.concat(F.lit(START * (GRAM - 1)), "letters")
+    places = F.sequence(F.lit(1), F.length("letters"))
+    grams = urls.filter("letters <> ''").withColumn("padded", padded).select(
         "page_id", F.when(~F.col("held_out"), F.col("match.verdict")).alias("teaches"),
         F.explode(F.transform(places, lambda i: F.substring(F.col("padded"), i, F.lit(GRAM)))).alias("gram"))
     counts = stage(grams.groupBy("gram").agg(*[

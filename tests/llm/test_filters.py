@@ -121,6 +121,15 @@ def test_character_model_tells_unseen_urls_apart(spark):
     assert len(free) == 200 and all(r.verdict == ("allow" if r.page_id < 300 else "block") for r in free)
 
 
+def test_character_model_reads_query_strings_and_urls_without_scheme(spark):
+    urls = [f"http://good{k}.org/?read=story{k}" for k in range(200)] + [f"http://spin{k}.biz/?win=cash{k}" for k in range(200)]
+    rules = [("org", "/", "allow"), ("biz", "/", "block")]
+    free = ["http://a.net/x?read=story", "http://a.net/x?win=cash", "good.org/?read=story", "spin.biz/?win=cash"]
+    pages = spark.createDataFrame(list(enumerate(urls + free)), "page_id long, url string")
+    got = [r.score for r in filter_urls(pages, rules).filter("rule IS NULL").orderBy("page_id").collect()]
+    assert got[0] > got[1] and got[2] > 0 > got[3]
+
+
 def test_packing_places_every_word_once(make_docs, spark):
     draw = np.random.default_rng(2)
     sizes = {i: int(n) for i, n in enumerate(draw.integers(0, 300, 400))} | {1000: 5000, 1001: 1024, 1002: 1025}
