@@ -26,7 +26,8 @@ def best_in_blocks(query_ids, queries, least, ids, rows, k):
     """The k best (id, score) of ``rows`` for each query, ties to smaller ids, own rows left out.
 
     ``least`` holds scores that the k-th result is already known to reach;
-    what scores below it is left out. Unfilled places have the id -1.
+    what scores below it is left out. Unfilled places have the id -1 and the
+    score minus infinity.
     """
     cuts = np.arange(0, len(rows), BLOCK_ROWS)
     highest, lowest = np.maximum.reduceat(rows, cuts), np.minimum.reduceat(rows, cuts)
@@ -62,8 +63,8 @@ def top_k(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id", v
     column ``id``. Scores are exact, ties go to the smaller id, and a query
     has fewer than k rows only where fewer other vectors exist. Vectors that
     are null, empty or hold a null or non-finite component take no part;
-    shorter vectors count as padded with zeros. Ids are at least 0; rows that
-    repeat one count once; an empty table gives no rows; further columns are ignored.
+    shorter vectors count as padded with zeros. Rows that repeat an
+    id count once; an empty table gives no rows; further columns are ignored.
 
     First every query searches its own group, which sets the score it must
     reach elsewhere; then packed queries meet packed groups.
@@ -92,7 +93,7 @@ def top_k(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id", v
                 found, scores = best_in_blocks(own, matrix(row["queries"], len(own), row["width"]),
                                                np.frombuffer(row["least"], np.float64), ids,
                                                matrix(row["matrix"], len(ids), row["width"]), k)
-                real = found >= 0
+                real = ~np.isneginf(scores)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(own, k)[real.ravel()]), pa.array(found[real]),
                      pa.array(scores[real].astype(np.int64))], ["query_id", "vec_id", "score"])

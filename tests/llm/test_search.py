@@ -32,6 +32,11 @@ def test_fewer_vectors_than_asked_for(spark):
     assert top_k(frame.limit(0), "id = 0").count() == 0
 
 
+def test_negative_ids_are_found(spark):
+    frame = spark.createDataFrame([(0, [1.0]), (-3, [2.0]), (-1, [1.0]), (4, [-1.0])], "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in top_k(frame, "id = 0", k=3).orderBy("rank").collect()] == [-3, -1, 4]
+
+
 def test_blocks_below_the_bound_are_not_scored():
     rows = np.zeros((1280, 2))
     rows[:3] = [[9, 0], [8, 0], [7, 0]]
