@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecrate.llm.block_naming import exact_duplicates
 from cinecrate.llm.language_id import identify_languages
 from cinecrate.llm.line_dedup import without_boilerplate
+from cinecrate.llm.merkle_manifest import folded_root, merkle_manifest, row_digest, witness_digest
 from cinecrate.llm.quality_ranking import rank_quality
 from cinecrate.llm.sequence_packing import pack_sequences
 from cinecrate.llm.shingle_join import near_duplicates
@@ -16,7 +18,9 @@ from cinecrate.llm.toxicity import score_toxicity
 from cinecrate.llm.training import crc_fold
 from cinecrate.llm.url_filter import filter_urls
 from cinecrate.llm.vector_duplicates import near_duplicate_vectors
+from cinecrate.llm.whitening import whitened_vectors
 from cinecrate.sources.readers import read_table
+from cinecrate.sources.sinks import stage
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -82,3 +86,31 @@ def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the lines that many sites share."""
     return without_boilerplate(read_table(spark, tables, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle manifest of all documents, a tree per language, and whether each document still agrees with it.
+
+    To show that a change is noticed, about every seventh document is checked
+    with its number of characters raised by one.
+    """
+    def digest(n_chars):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = stage(read_table(spark, tables, "documents").select(
+        "doc_id", F.col("lang").alias("tree"), digest(F.col("n_chars")).alias("digest"),
+        F.when(changed, digest(F.col("n_chars") + 1)).alias("changed")), "document_digests")
+    return merkle_manifest(leaves, "doc_id").withColumn("seen", F.coalesce("changed", "digest")).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", witness_digest().alias("proof_sha256"),
+        folded_root("seen").alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them stays."""
+    return exact_duplicates(read_table(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 32 strongest principal components of all embeddings, scaled to variance 1."""
+    return whitened_vectors(read_table(spark, tables, "embeddings"), "vec_id", "embedding", components=32)
