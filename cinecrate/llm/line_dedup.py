@@ -11,16 +11,17 @@ from cinecrate.sources.sinks import stage
 SKETCH_BITS = 12
 # Estimates within this share of the threshold (about six standard errors) are counted exactly.
 UNSURE = 0.1
-# A document with no larger share of lines of its own is a copy, as near duplicates share four fifths.
+# A document with no larger share of text of its own is a copy, as near duplicates share four fifths.
 OWN_SHARE = 0.2
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, site, size, line): every distinct non-blank line as a hash; size is the document's number of them."""
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x))))
-    return (docs.select("doc_id", F.xxhash64("source").alias("site"),
-                        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("lines"))
-            .select("doc_id", "site", F.size("lines").alias("size"), F.explode("lines").alias("line")))
+    """(doc_id, site, size, line, length): every distinct non-blank line as a hash; size is the length of all of them."""
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.struct(
+        F.xxhash64(F.trim(x)).alias("line"), F.length(F.trim(x)).alias("length"))))
+    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["length"])
+    return (docs.select("doc_id", F.xxhash64("source").alias("site"), F.filter(lines, lambda x: x["length"] > 0).alias("lines"))
+            .select("doc_id", "site", size.alias("size"), F.inline("lines")))
 
 
 def lines_on_sites(shared: DataFrame, min_sites: int) -> DataFrame:
@@ -35,11 +36,10 @@ def lines_on_sites(shared: DataFrame, min_sites: int) -> DataFrame:
 
 
 def boilerplate_lines(often: DataFrame, min_sites: int) -> DataFrame:
-    """Of lines found on many sites, those that as many sites hold in documents with enough lines of their own."""
-    documents = often.groupBy("doc_id", "site", "size").agg(F.collect_set("line").alias("lines"))
-    return (documents.filter(F.col("size") - F.size("lines") > OWN_SHARE * F.col("size"))
-            .select("site", F.explode("lines").alias("line")).distinct()
-            .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
+    """Of lines found on many sites, those that as many sites hold in documents with enough text of their own."""
+    documents = often.groupBy("doc_id", "site", "size").agg(F.sum("length").alias("shared"), F.collect_set("line").alias("lines"))
+    evidence = documents.filter(F.col("size") - F.col("shared") > OWN_SHARE * F.col("size"))
+    return lines_on_sites(evidence.select("site", F.explode("lines").alias("line")), min_sites)
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -47,7 +47,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
 
     A line is boilerplate when at least ``min_sites`` distinct sources hold
     it (surrounding spaces aside) in documents that are not copies. Copies are
-    documents of which at least four fifths of the distinct lines stand on that
+    documents of which at least four fifths of the text, repeated lines aside, stand on that
     many sources: dropping those lines would lose the text from every copy. Copies do not
     keep a line from being boilerplate, and lose it like all other documents.
 

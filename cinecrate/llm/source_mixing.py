@@ -47,17 +47,19 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     by weight. One row per source, so the windows over all of them stay small.
     """
     by_name, everywhere = Window.orderBy(F.asc_nulls_last("source")), Window.partitionBy()
-    filling = Window.orderBy("full_at", F.asc_nulls_last("source"))
+    filling = Window.orderBy("full_at", "place")
     sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-               .withColumn("share", (F.row_number().over(by_name) - 1) % 3 + 1)
+               .withColumn("place", F.row_number().over(by_name))
+               .withColumn("share", (F.col("place") - 1) % 3 + 1)
                .withColumn("most", (MOST_EPOCHS * F.col("source_size")).cast("double"))
                .withColumn("full_at", F.col("most") / F.col("share"))
                .withColumn("words", F.sum("source_size").over(everywhere)))
-    # Sources fill up in the order of full_at; the level is where the others take exactly what is left.
+    # Sources fill up in the order of full_at; the level is where the first one that doesn't, and those after it,
+    # take exactly what is left.
     before = F.coalesce(F.sum("most").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_share = F.sum("share").over(filling.rowsBetween(0, Window.unboundedFollowing))
     sources = sources.withColumn("level", (F.col("words") - before) / open_share)
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everywhere)["level"]
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "place", "level"))).over(everywhere)["level"]
     return sources.select("source", "source_size",
                           F.least("most", F.coalesce(level, F.lit(0.0)) * F.col("share")).alias("target"))
 

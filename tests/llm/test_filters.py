@@ -52,6 +52,16 @@ def test_sources_come_near_their_targets(spark, folder):
     assert all(abs(taken[s] - wanted[s]) <= longest[s] / 2 + 1 for s in sizes)
 
 
+def test_sources_that_fill_up_together_get_their_whole_share(make_docs):
+    draw = np.random.default_rng(4)
+    for sizes in ([30] * 6, [20, 40], [1, 100, 1, 100, 1, 100], *draw.choice([0, 10, 20, 40, 500], (5, 7)).tolist()):
+        named = {f"s{k}": n for k, n in enumerate(sizes)}
+        docs = make_docs([(k, "w " * n, s) for k, (s, n) in enumerate(named.items())])
+        got = {r.doc_id: r.target for r in mix_sources(docs).collect()}
+        wanted = targets(named)
+        assert [got[k] for k in range(len(sizes))] == pytest.approx([wanted[f"s{k}"] for k in range(len(sizes))]), sizes
+
+
 def test_mix_of_odd_documents(make_docs):
     docs = make_docs([(1, None, "a"), (2, "", "a"), (3, "x y z " * 50, None), (4, "x", "b"), (4, "x", "b")])
     rows = mix_sources(docs).collect()
@@ -78,6 +88,39 @@ def test_boilerplate_goes_and_copied_documents_stay(make_docs):
     assert without_boilerplate(make_docs([])).count() == 0
 
 
+def expected_boilerplate(rows, min_sites):
+    """Lines of documents that are not copies, on enough sites, by counting sets."""
+    lines = {i: {x.strip(" ") for x in (t or "").split("\n")} - {""} for i, t, _ in rows}
+    site = {i: s for i, _, s in rows}
+
+    def often(documents):
+        sites = defaultdict(set)
+        for i in documents:
+            for line in lines[i]:
+                sites[line].add(site[i])
+        return {line for line, found in sites.items() if len(found) >= min_sites}
+
+    many = often(lines)
+    own = [i for i, found in lines.items() if sum(map(len, found - many)) > 0.2 * sum(map(len, found))]
+    return often(own) & many
+
+
+def test_lines_removed_are_those_of_direct_counting(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text", "source")
+    rows = [tuple(r) for r in docs.collect()]
+    gone = expected_boilerplate(rows, 4)
+    got = {r.doc_id: r.text for r in without_boilerplate(docs, min_sites=4).collect()}
+    assert gone and got == {i: t if t is None else "\n".join(x for x in t.split("\n") if x.strip(" ") not in gone)
+                            for i, t, _ in rows}
+
+
+def test_footer_goes_from_pages_of_one_paragraph(make_docs):
+    footer = "\n".join(f"foot line {k}" for k in range(6))
+    rows = [(i, f"{f'paragraph {i} ' * 30}\n{footer}", f"s{i}") for i in range(40)]
+    got = without_boilerplate(make_docs(rows), min_sites=10).collect()
+    assert {(r.doc_id, r.text, r.lines_removed) for r in got} == {(i, t.split("\n")[0], 6) for i, t, _ in rows}
+
+
 def test_footers_go_whole_whatever_is_copied(make_docs):
     """Made-up texts: a footer of three lines, one of which also stands in thousands of copies, and near copies."""
     rows = [(i, f"own {i}\nfoot 1\nfoot 2\nfoot 3", f"s{i}") for i in range(12)]
