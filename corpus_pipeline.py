@@ -22,8 +22,8 @@ from cinecrate.sources.sinks import stage
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the documents that a ranking learned from all quality labels accepts."""
     labels = read_table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
-    rejected = rank_quality(docs, labels).filter("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return rank_quality(rows, labels, keep="row").filter("predicted = 1").select("row.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
