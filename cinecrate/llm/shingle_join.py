@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,6 +25,9 @@ from cinecrate.sources.sinks import stage
 # How many of the most repeated shingles are known to every task (8 bytes each).
 COMMON_SHINGLES = 1 << 18
 
+# Text whose shingles are looked at together. The arrays made of it take up to ten times as much.
+SLICE_BYTES = 6 << 20
+
 # Bits of the filter that picks the documents to compare; more documents than that only make it less selective.
 FILTER_BITS = 1 << 27
 
@@ -37,21 +41,26 @@ PREFIXES = "doc_id long, size int, set_a long, set_b long, prefix_id long, rare
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that the arrays made from one stay small."""
+    """Smaller batches, so that the arrays made from one stay small: SLICE_BYTES of text, or a single longer text."""
     for batch in batches:
-        for low in range(0, len(batch), 2000):
-            yield batch.slice(low, 2000)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+        low = 0
+        while low < len(batch):
+            before = ends[low - 1] if low else 0
+            high = max(int(np.searchsorted(ends, before + SLICE_BYTES, "right")), low + 1)
+            yield batch.slice(low, high - low)
+            low = high
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """The most repeated shingles of all texts, the rarest first; at most COMMON_SHINGLES.
 
-    Shingles found in several texts of a batch are counted over all batches.
+    Shingles found in several texts of a slice are counted over all slices.
     They only order the shingles (rare ones first), so any choice gives the
     same duplicates; a good one keeps candidate lists short.
     """
     def repeated(batches):
-        for batch in batches:
+        for batch in _batches(batches):
             sets = list(shingle_sets(batch.column(0), width))
             found, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
             often = counts > 1
