@@ -6,14 +6,18 @@ per line, or a JSON array per file) and headed CSV files.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinecrate.functions import json_values as J
 from cinecrate.operators.records import with_column_once
+from cinecrate.operators.types import with_inferred_types
+from cinecrate.sources.sinks import stage
+from cinecrate.sources.splits import TASK_ROW, csv_records, json_array_elements
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
@@ -25,8 +29,6 @@ RATINGS_SCHEMA = T.StructType([
 # Bits of a record position taken by the place within a file; the file's
 # ordinal among the input files fills the bits above.
 POSITION_BITS = 43
-# The low bits of monotonically_increasing_id, which count the rows of a task.
-TASK_ROW = (1 << 33) - 1
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -80,39 +82,39 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Records from files that each hold one JSON array of objects, as (pos, record).
+    """Records from files that each hold one JSON array of objects, as (pos, record, v).
 
-    A file that is not one complete JSON array fails the read, rather than
-    silently losing the whole file. ``record`` is each element's compact JSON.
-    An array has no safe place to split, so one task reads each file, and
-    Spark's limit on one parsed value (128 MB) holds; write larger scrapes as
-    JSON Lines or as several files.
+    Files of any size and with any line breaks are read in splits. ``record``
+    is each element's own text and ``v`` the parsed object; in a single file
+    ``pos`` counts the elements from 0. A file that is not one complete array
+    of objects fails the read, rather than silently losing some of them.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        "value", _normal_path_col(F.col("_metadata.file_path")).alias("file_path"))
-    ordinals = _file_ordinals(spark, whole)
-    # Scans leave out empty files; from the listing they join with a null value, and fail like other malformed files.
-    whole = ordinals.join(whole, "file_path", "left")
-    whole = with_column_once(whole, "wrapped", F.expr(J.parse_wrapped("value")))
-    elements = F.try_variant_get(F.expr(J.object_of_wrapped("wrapped", "ARRAY")), "$", "array<variant>")
-    checked = F.when(elements.isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("file_path")))) \
-        .otherwise(elements)
-    return whole.select(
-        "ordinal", F.posexplode(checked).alias("idx", "elem")).select(
-        (F.shiftleft(F.col("ordinal"), POSITION_BITS) + F.col("idx")).alias("pos"),
-        F.to_json(F.col("elem")).alias("record"))
-
-
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A headed CSV with every column as text (no type inference).
-
-    Quotes inside fields are doubled; ``multiline`` allows line breaks inside
-    quoted fields (such files cannot be split, so keep it off for large,
-    single-line exports).
+    elements = json_array_elements(spark, path).withColumn("file", _normal_path_col(F.col("file")))
+    ordinals = _file_ordinals(spark, spark.read.text(path)).withColumnRenamed("file_path", "file")
+    return elements.join(ordinals, "file").select(
+        (F.shiftleft("ordinal", POSITION_BITS) + F.col("number")).alias("pos"), F.col("text").alias("record"), "v")
+
+
+def read_csv_table(spark: SparkSession, path: str, missing: tuple[str, ...] = (), infer: bool = False) -> DataFrame:
+    """Headed CSV files of any size, read in splits although quoted fields may hold line breaks.
+
+    Columns are text, exactly as written (quotes inside fields are doubled);
+    an empty field, or one that is exactly one of the marks in ``missing``, is
+    null. With ``infer``, columns get the narrowest type that fits all
+    their values (see ``operators.types``). A file that ends inside a quoted
+    field, or a record with more or fewer fields than the header, fails the read.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').option("multiLine", multiline).option("mode", "FAILFAST")
-            .csv(path))
+    records = csv_records(spark, path)
+    headers = {r.text for r in records.filter("number = 0").select("text").distinct().limit(2).collect()}
+    if len(headers) != 1:
+        raise ValueError(f"no header, or several different ones: {path}")
+    names = next(csv.reader(io.StringIO(headers.pop().removeprefix("\ufeff"), newline="")))
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    fields = F.from_csv("text", F.lit(schema.toDDL()), {"escape": '"', "multiLine": "true", "mode": "FAILFAST"})
+    rows = with_column_once(records.filter("number > 0 AND text <> ''"), "fields", fields)
+    table = rows.select([F.when(~F.col(f"fields.`{name}`").isin(*missing, ""), F.col(f"fields.`{name}`")).alias(name)
+                         for name in names])
+    return with_inferred_types(stage(table, "csv_table")) if infer else table
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
