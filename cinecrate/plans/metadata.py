@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinecrate.functions.json_values import lit
 from cinecrate.operators import filters, profile
+from cinecrate.operators.types import infer_types
 from cinecrate.session import new_run_dir
 from cinecrate.sources.readers import read_table
 
@@ -54,18 +55,23 @@ def failure_reason() -> Column:
     """The first column whose text would not type, in check order; null if none."""
     checks = [
         ("adult", "adult IS NULL OR adult NOT IN ('True', 'False')"),
-        ("id", f"NOT {_matches('id', WHOLE_NUMBER)}"),
-        ("budget", f"NOT {_matches('budget', WHOLE_NUMBER)}"),
+        ("id", f"NOT coalesce({_whole('id')}, false)"),
+        ("budget", f"NOT coalesce({_whole('budget')}, false)"),
         *[(name, f"{name} IS NOT NULL AND NOT {_matches(name, PLAIN_DECIMAL)}") for name in DECIMAL_COLUMNS],
-        ("vote_count", f"vote_count IS NOT NULL AND NOT {_matches('vote_count', COUNT_NUMBER)}"),
+        ("vote_count", f"vote_count IS NOT NULL AND NOT coalesce({_whole('vote_count', COUNT_NUMBER)}, false)"),
         ("release_date", f"release_date IS NOT NULL AND NOT {valid_date('release_date')}"),
     ]
     return F.expr("CASE " + " ".join(f"WHEN {cond} THEN {lit(name)}" for name, cond in checks) + " END")
 
 
+def _whole(c: str, pattern: str = WHOLE_NUMBER) -> str:
+    """SQL: the text is a whole number that 64 bits can hold."""
+    return f"({_matches(c, pattern)} AND try_cast({c} AS DECIMAL(38, 1)) <= {2 ** 63 - 1})"
+
+
 def _strict(name: str, valid: str, value: str, required: bool = False) -> str:
     """SQL: the typed value, raising an error for a kept value that does not type."""
-    bad = f"({name} IS NOT NULL AND NOT {valid})"
+    bad = f"({name} IS NOT NULL AND NOT coalesce({valid}, false))"
     if required:
         bad = f"({name} IS NULL OR {bad})"
     message = f"concat({lit(f'metadata column {name} does not type: ')}, coalesce({name}, 'null'))"
@@ -80,11 +86,11 @@ def type_metadata(df: DataFrame) -> DataFrame:
     """
     kept = df.filter(is_kept(F.col("adult")))
     typed = {
-        "id": _strict("id", _matches("id", WHOLE_NUMBER), "CAST(id AS BIGINT)"),
-        "budget": _strict("budget", _matches("budget", WHOLE_NUMBER), "CAST(budget AS BIGINT)", required=True),
+        "id": _strict("id", _whole("id"), "CAST(id AS BIGINT)"),
+        "budget": _strict("budget", _whole("budget"), "CAST(budget AS BIGINT)", required=True),
         **{name: _strict(name, _matches(name, PLAIN_DECIMAL), f"CAST({name} AS DOUBLE)")
            for name in DECIMAL_COLUMNS},
-        "vote_count": _strict("vote_count", _matches("vote_count", COUNT_NUMBER),
+        "vote_count": _strict("vote_count", _whole("vote_count", COUNT_NUMBER),
                               "CAST(regexp_replace(vote_count, '\\\\.0$', '') AS BIGINT)"),
         "release_date": _strict("release_date", valid_date("release_date"),
                                 "try_to_date(release_date, 'yyyy-MM-dd')"),
@@ -164,6 +170,11 @@ def metadata_missing_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.filter_missing(df, "title", blank=True).select("id", "imdb_id", "title")
 
 
+def infer_metadata_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The narrowest type of each metadata column, and how many values stand in the way of a narrower one."""
+    return infer_types(load_metadata(spark, sf_dir).select(*METADATA_COLUMNS))
+
+
 def metadata_sample(spark: SparkSession, sf_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly n rows drawn at random without replacement, reproducible by seed.
 

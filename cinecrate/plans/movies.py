@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinecrate.functions import json_values as J
 from cinecrate.operators import filters, profile
-from cinecrate.operators.records import add_money
+from cinecrate.operators.records import add_minutes, add_money
 from cinecrate.operators.relational import drop_where, fallback_value, join_sources
 from cinecrate.plans import metadata as M
 from cinecrate.plans import wiki as W
@@ -163,27 +163,69 @@ def compare_runtime_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.compare_columns(pairs, "runtime_kaggle", "runtime_wiki", fill=0)
 
 
-def compare_money_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(metadata, page) value pairs with counts for budget and for revenue.
+def source_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """(measure, kaggle, wiki): budget, revenue and runtime of each metadata row and its film's page.
 
     Metadata rows need not type: whatever is missing or not a plain number
-    counts as 0 on either side. Amounts are rounded to three decimals, so
+    counts as 0 on either side. Values are rounded to three decimals, so
     that equal ones written differently meet.
     """
     pages = W.deduplicated_films(W.load_pages(spark, sf_dir), {
-        name: F.expr(J.flatten_text(J.present_value(J.get_value("v", key))))
-        for name, key in (("budget_text", "Budget"), ("box_office_text", "Box office"))}).filter("imdb_id IS NOT NULL")
+        name: F.expr(J.flatten_text(J.present_value(J.get_value("v", key)))) for name, key in (
+            ("budget_text", "Budget"), ("box_office_text", "Box office"), ("time_text", "Running time"))}).filter(
+        "imdb_id IS NOT NULL")
     pages = add_money(pages, "budget_text", "budget_wiki", strip_citation_marks=True)
-    pages = add_money(pages, "box_office_text", "revenue_wiki").select("imdb_id", "budget_wiki", "revenue_wiki")
+    pages = add_minutes(add_money(pages, "box_office_text", "revenue_wiki"), "time_text", "runtime_wiki").select(
+        "imdb_id", "budget_wiki", "revenue_wiki", "runtime_wiki")
 
     def number(name):
         return F.when(F.regexp_like(name, F.lit(M.PLAIN_DECIMAL)), F.col(name).try_cast("double")).alias(name)
 
-    metadata = kept_metadata(M.load_metadata(spark, sf_dir)).select("imdb_id", number("budget"), number("revenue"))
-    cells = pages.join(metadata, "imdb_id").select(F.inline(F.array(*[
+    measures = ("budget", "revenue", "runtime")
+    metadata = kept_metadata(M.load_metadata(spark, sf_dir)).select("imdb_id", *map(number, measures))
+    return pages.join(metadata, "imdb_id").select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("measure"), F.round(F.coalesce(name, F.lit(0.0)), 3).alias("kaggle"),
-                 F.round(F.coalesce(f"{name}_wiki", F.lit(0.0)), 3).alias("wiki")) for name in ("budget", "revenue")])))
-    return cells.groupBy("measure", "kaggle", "wiki").agg(F.count(F.lit(1)).alias("rows"))
+                 F.round(F.coalesce(f"{name}_wiki", F.lit(0.0)), 3).alias("wiki")) for name in measures])))
+
+
+def compare_money_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """(metadata, page) value pairs with counts for budget and for revenue, missing values as 0."""
+    return source_pairs(spark, sf_dir).filter("measure <> 'runtime'").groupBy("measure", "kaggle", "wiki").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def source_comparison_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Budget, revenue and runtime of metadata against pages, as a grid of 11 by 11 bins for any number of films.
+
+    Bin 0 holds values up to 0; the others hold about a tenth of the values
+    above 0 each. Their bounds come from mergeable quantile summaries; the
+    pairs within them are counted exactly, so the cells add up to all pairs.
+    """
+    pairs = stage(source_pairs(spark, sf_dir), "source_pairs")
+    return grid(pairs, ("budget", "revenue", "runtime")).toDF(
+        "measure", "metadata_bin", "page_bin", "metadata_upto", "page_upto", "rows")
+
+
+def grid(pairs: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Counts of (measure, kaggle, wiki) pairs by bin: (measure, two bins, their upper bounds, rows), empty bins included."""
+    def bounds(side):
+        above = F.when(F.col(side) > 0, F.col(side))
+        tenths = F.percentile_approx(above, [k / 10 for k in range(1, 10)], 10_000)
+        return F.concat(F.array(F.lit(0.0)), F.coalesce(tenths, F.array_repeat(F.lit(None).cast("double"), 9)),
+                        F.array(F.max(above))).alias(f"{side}_bounds")
+
+    none = F.concat(F.array(F.lit(0.0)), F.array_repeat(F.lit(None).cast("double"), 10))
+    names = pairs.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    edges = stage(names.join(pairs.groupBy("measure").agg(bounds("kaggle"), bounds("wiki")), "measure", "left").select(
+        "measure", *[F.coalesce(f"{side}_bounds", none).alias(f"{side}_bounds") for side in ("kaggle", "wiki")]), "grid_bounds")
+    # A value lies in the first bin whose bound it does not exceed. There is one row of bounds per measure.
+    bins = [F.expr(f"size(filter({side}_bounds, x -> x < {side}))").alias(f"{side}_bin") for side in ("kaggle", "wiki")]
+    counts = pairs.join(F.broadcast(edges), "measure").select("measure", *bins).groupBy("measure", "kaggle_bin", "wiki_bin").agg(
+        F.count(F.lit(1)).alias("rows"))
+    cells = edges.select("measure", "wiki_bounds", F.posexplode("kaggle_bounds").alias("kaggle_bin", "kaggle_upto")).select(
+        "measure", "kaggle_bin", "kaggle_upto", F.posexplode("wiki_bounds").alias("wiki_bin", "wiki_upto"))
+    return cells.join(counts, ["measure", "kaggle_bin", "wiki_bin"], "left").select(
+        "measure", "kaggle_bin", "wiki_bin", "kaggle_upto", "wiki_upto", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def distributor_results(spark: SparkSession, sf_dir: str) -> DataFrame:

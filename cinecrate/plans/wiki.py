@@ -180,6 +180,35 @@ def running_time_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filters.filter_unmatched(texts, "text", [P.DURATION], ignore_case=False)
 
 
+def unparsed_text_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Free texts that give no amount, date or duration, counted by their shape, to see which forms to accept next.
+
+    (field, status, shape, texts, example). In a shape a run of letters is
+    'a', a run of digits '9' and a run of white space one space, so texts that
+    differ only in their words and numbers fall together. status is 'invalid'
+    if an accepted form was found but stands for no value, else 'unmatched'.
+    """
+    pages = load_pages(spark, sf_dir).filter("v IS NOT NULL")
+    texts = pages.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.expr(J.present_value(J.get_value("v", name))).alias("value"))
+        for name in FREE_TEXT_FIELDS]))).filter("value IS NOT NULL").select(
+        "field", F.expr(J.flatten_text("value")).alias("text"))
+    matched = records.with_column_once(texts, "found", F.expr(
+        f"CASE field WHEN 'Box office' THEN {P.money_match(P.collapse_ranges('text'))} "
+        f"WHEN 'Budget' THEN {P.money_match(P.strip_citations(P.collapse_ranges('text')))} "
+        f"WHEN 'Release date' THEN {P.date_match('text')} END"))
+    unmatched = filters.filter_unmatched(texts.filter("field = 'Running time'"), "text", [P.DURATION], ignore_case=False)
+    invalid = matched.filter("field <> 'Running time'").filter(F.expr(
+        f"if(field = 'Release date', {P.date_value('found')} IS NULL, {P.money_value('found')} IS NULL)"))
+    left = invalid.select("field", F.when(F.col("found") == "", "unmatched").otherwise("invalid").alias("status"), "text").union(
+        unmatched.select("field", F.lit("unmatched"), "text"))
+    shape = F.col("text")
+    for run, mark in ((r"\p{L}+", "a"), (r"[0-9]+", "9"), (r"(?U)\s+", " ")):
+        shape = F.regexp_replace(shape, run, mark)
+    return left.groupBy("field", "status", shape.alias("shape")).agg(
+        F.count(F.lit(1)).alias("texts"), F.any_value("text").alias("example"))
+
+
 def wiki_head(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The first records in scrape order, whatever their validity."""
     return profile.head_rows(read_table(spark, sf_dir, "wiki_movies"), "pos", n)
@@ -193,10 +222,12 @@ def parse_failures(pages: DataFrame) -> DataFrame:
 def wiki_parse_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine records that are not a well-formed JSON object.
 
-    The quarantine is written as its own table beside the job's other
-    outputs and returned as read back.
+    Well-formed records are written to a table of pages and the others to a
+    quarantine beside it, which is returned as read back.
     """
-    target = new_run_dir(spark, "wiki_quarantine")
+    run = new_run_dir(spark, "wiki_pages")
+    target = f"{run}/quarantine"
+    load_pages(spark, sf_dir).filter("v IS NOT NULL").select("pos", "record").write.parquet(f"{run}/pages")
     parse_failures(load_pages(spark, sf_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
@@ -395,7 +426,7 @@ def clean_pages(pages: DataFrame) -> DataFrame:
     kept = sorted(r.column_name for r in decisions.filter("kept").collect())
     derived = [c for c in ("imdb_id", "alt_titles") if c in kept]
     typed = [name for key, name in PARSED_COLUMNS.items() if key in kept]
-    plain = output_names([c for c in kept if c not in derived and c not in PARSED_COLUMNS], ["pos", *derived, *typed])
+    plain = output_names([c for c in kept if c not in derived and c not in PARSED_COLUMNS], ["pos", *derived, *PARSED_COLUMNS.values()])
     keys = [*plain, *PARSED_COLUMNS]
     values = merged.select("pos", "imdb_id", F.to_json("alt_titles").alias("alt_titles"), *[
         F.expr(J.present_value(f"element_at(m, {J.lit(k)})")).alias(f"_v{i}") for i, k in enumerate(keys)])
@@ -403,8 +434,7 @@ def clean_pages(pages: DataFrame) -> DataFrame:
         "pos", *derived,
         *[F.expr(J.value_as_text(f"_v{i}")).alias(name) for i, name in enumerate(plain.values())],
         *[F.expr(J.flatten_text(f"_v{len(plain) + i}")).alias(f"_text{i}") for i in range(len(PARSED_COLUMNS))])
-    return _add_parsed(texts).drop(*[name for name in PARSED_COLUMNS.values() if name not in typed
-                                     and name not in plain.values()])
+    return _add_parsed(texts).drop(*[name for name in PARSED_COLUMNS.values() if name not in typed])
 
 
 def _add_parsed(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ of parallel connections).
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import batched, islice
@@ -89,6 +90,57 @@ def reports_frame(spark: SparkSession, reports: list[LoadReport], names: list[st
                                  "target string, rows bigint, seconds double")
 
 
+def store_report(spark: SparkSession, report: LoadReport) -> None:
+    """Adds a load's report to the table of reports beside its target."""
+    reports_frame(spark, [report], [report.target]).coalesce(1).write.mode("append").parquet(f"{report.target}_reports")
+
+
+def load_differences(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows that two tables do not hold equally often, with source_rows and loaded_rows.
+
+    All columns of ``source`` count, nulls are equal, and the order of rows
+    makes no difference. An intact load gives no rows.
+    """
+    columns = [F.col(f"`{c}`") for c in source.columns]
+    both = source.select(*columns, F.lit(1).alias("_s"), F.lit(0).alias("_l")).unionByName(
+        loaded.select(*columns, F.lit(0).alias("_s"), F.lit(1).alias("_l")))
+    return both.groupBy(*columns).agg(F.sum("_s").alias("source_rows"), F.sum("_l").alias("loaded_rows")).filter(
+        "source_rows <> loaded_rows")
+
+
+# ---------------------------------------------------------------------------
+# Tables replaced all or nothing
+
+
+def committed_versions(spark: SparkSession, target: str) -> list[str]:
+    """The complete versions of a published table, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/version-*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def publish_table(df: DataFrame, target: str, **kw) -> LoadReport:
+    """Replace a published table all or nothing, for readers that use ``read_published``.
+
+    The rows go to a folder of their own, which counts from the moment its
+    last file, the marker of a finished job, is there. Wherever a run stops,
+    readers find the complete old table or the complete new one, and rows may
+    be computed from the table that they replace. Old versions stay for their
+    readers until the caller removes them.
+    """
+    number = len(committed_versions(df.sparkSession, target)) + 1
+    report = create_table(df, f"{target}/version-{number:08d}-{uuid.uuid4().hex[:8]}", **kw)
+    return LoadReport(target, report.rows, report.seconds)
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The latest complete version of a published table."""
+    versions = committed_versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of the table: {target}")
+    return spark.read.parquet(versions[-1])
+
+
 # ---------------------------------------------------------------------------
 # Resumable load
 
