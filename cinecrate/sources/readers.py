@@ -104,7 +104,7 @@ def read_csv_table(spark: SparkSession, path: str, missing: tuple[str, ...] = ()
     their values (see ``operators.types``). A file that ends inside a quoted
     field, or a record with more or fewer fields than the header, fails the read.
     """
-    records = csv_records(spark, path)
+    records = stage(csv_records(spark, path), "csv_records")
     headers = {r.text for r in records.filter("number = 0").select("text").distinct().limit(2).collect()}
     if len(headers) != 1:
         raise ValueError(f"no header, or several different ones: {path}")
