@@ -73,9 +73,12 @@ def pack_sequences(docs: DataFrame, size: Column, capacities: Sequence[int] = (5
     largest = max(capacities)
     sized = docs.select("doc_id", F.coalesce(size, F.lit(0)).cast("int").alias("size"))
     last = F.greatest(F.ceil(F.col("size") / largest) - 1, F.lit(0)).cast("int")
-    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).select(
-        "doc_id", (F.col("piece") * largest).alias("start"),
-        F.least(F.lit(largest), F.col("size") - F.col("piece") * largest).alias("n_words"))
+    start = F.col("piece") * largest
+    # Documents without an id are told apart by their place in the table.
+    named = sized.withColumn("name", F.coalesce("doc_id", F.monotonically_increasing_id()))
+    pieces = named.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).select(
+        "doc_id", start.alias("start"), F.least(F.lit(largest), F.col("size") - start).alias("n_words"),
+        F.xxhash64("name", start).alias("deal"))
     pieces = stage(pieces, "pieces")
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
@@ -87,5 +90,4 @@ def pack_sequences(docs: DataFrame, size: Column, capacities: Sequence[int] = (5
             pa.array(offsets.astype(np.int32)), *[group[c].combine_chunks() for c in ("doc_id", "start", "n_words")]],
             ["sequence_id", "capacity", "position", "doc_id", "start", "n_words"])
 
-    number = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
-    return pieces.withColumn("group", number).groupBy("group").applyInArrow(pack, PACKED)
+    return pieces.withColumn("group", F.pmod("deal", F.lit(groups))).drop("deal").groupBy("group").applyInArrow(pack, PACKED)

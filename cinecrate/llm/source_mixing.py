@@ -32,8 +32,12 @@ def quality_weight(text: str) -> Column:
 
 
 def with_keys(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Adds each document's sampling key and its key range; the same seed draws the same keys."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    """Adds each document's sampling key and its key range; the same seed draws the same keys.
+
+    Documents without an id are told apart by their size and weight.
+    """
+    name = F.coalesce("doc_id", F.xxhash64("size", "weight"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(name, F.lit(seed)), 11) + 0.5) / float(1 << 53)
     return (docs.withColumn("sample_key", -F.log(uniform) / F.col("weight"))
             .withColumn("key_range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("sample_key")))).cast("int")))
 
