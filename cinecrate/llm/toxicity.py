@@ -23,7 +23,6 @@ TRAINING_DOCS = 10_000
 # Strength of the Dirichlet prior, in occurrences per word: how much evidence moves a word off the common mean.
 PRIOR = 2.0
 
-
 # What every word costs: a passage must hold enough evidence for its length.
 COST = 1.0
 
@@ -50,7 +49,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def word_scores(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words that speak for toxicity, as ascending hashes, and their log-odds beyond COST."""
+    """Every word of the sample, as ascending hashes, with its log-odds less COST: below -COST it speaks for clean text."""
     def count(batches):
         for batch in batches:
             words, ranges = word_hashes(batch.column(0))
@@ -67,14 +66,14 @@ def word_scores(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0)
     share = toxic / (toxic + clean)
     odds = F.log((F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share))) - float(np.log(toxic / clean))
-    top = (counts.select("word", (odds - COST).alias("score")).filter("score > 0").toArrow())
-    words = top.column(0).to_numpy().view(np.uint64)
+    found = counts.select("word", (odds - COST).alias("score")).toArrow()
+    words = found.column(0).to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return words[order], top.column(1).to_numpy()[order]
+    return words[order], found.column(1).to_numpy()[order]
 
 
 def text_segments(texts: pa.Array, words: np.ndarray, scores: np.ndarray) -> list[tuple[int, list]]:
-    """Each text's number of words and its maximal scoring segments."""
+    """Each text's number of words and its maximal scoring segments; words without a score cost COST."""
     found, ranges = word_hashes(texts)
     each = np.full(len(found), -COST)
     if len(words):

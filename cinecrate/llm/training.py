@@ -13,15 +13,27 @@ def crc_fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+# Ranges of hashes by which labels are counted before any of them are sorted.
+HASH_RANGES = 1 << 16
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Texts of at most ``per_label`` documents of each label: (text, label).
 
     ``labels`` holds (doc_id, label); null labels are left out. Documents are
-    picked by a hash of their id. The picked ids are few by this bound, so
+    picked by a hash of their id: labels are counted by ranges of that hash
+    first, so only the ranges that fill the sample are sorted, however many
+    labels of one kind there are. The picked ids are few by this bound, so
     they are broadcast and no text is shuffled.
     """
-    drawn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labels.filter(F.col("label").isNotNull()).withColumn("draw", F.row_number().over(drawn))
+    hashed = labels.filter(F.col("label").isNotNull()).select("doc_id", "label", F.xxhash64("doc_id").alias("hash"))
+    hashed = hashed.withColumn("range", F.floor(F.col("hash") / ((1 << 64) // HASH_RANGES)).cast("int"))
+    earlier = Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (hashed.groupBy("label", "range").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .filter(F.col("before") < per_label).select("label", "range"))
+    drawn = Window.partitionBy("label").orderBy("hash", "doc_id")
+    picked = (hashed.join(needed, ["label", "range"], "left_semi").withColumn("draw", F.row_number().over(drawn))
               .filter(F.col("draw") <= per_label).select("doc_id", "label"))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
 
