@@ -16,7 +16,7 @@ from cinecrate.functions.parsers import epoch_to_timestamp
 from cinecrate.operators import profile
 from cinecrate.session import new_run_dir
 from cinecrate.sources.readers import read_table
-from cinecrate.sources.sinks import stage
+from cinecrate.sources.sinks import publish_table, read_published
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 # The rating scale: half stars from 0.5 to 5.0.
@@ -115,8 +115,10 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the latest rating per user and film, then merge the later arrivals into that table."""
-    stored = stage(latest_ratings(load_ratings(spark, sf_dir)), "current_ratings")
-    return stage(merge_latest(stored, read_table(spark, sf_dir, "rating_arrivals")), "current_ratings")
+    table = new_run_dir(spark, "current_ratings")
+    publish_table(latest_ratings(load_ratings(spark, sf_dir)), table)
+    publish_table(merge_latest(read_published(spark, table), read_table(spark, sf_dir, "rating_arrivals")), table)
+    return read_published(spark, table)
 
 
 def current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -304,6 +306,10 @@ WHERE userId IS NOT NULL AND movieId IS NOT NULL AND timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC NULLS LAST) = 1
 """
 
+FILM_SCORES_SQL = f"""
+SELECT movieId, count(*) AS users, avg(rating) AS mean_rating FROM ({MERGED_RATINGS_SQL}) GROUP BY movieId
+"""
+
 CURRENT_RATINGS_SQL = """
 SELECT userId, movieId, rating, "timestamp" FROM ratings
 WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL

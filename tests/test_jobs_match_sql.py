@@ -33,6 +33,7 @@ CASES = {
     "ratings_stream_load": (ST.ratings_stream_load, R.ALL_RATINGS_SQL),
     "rating_counts_stream": (ST.rating_counts_stream, R.RATING_COUNTS_SQL),
     "daily_ratings_stream": (ST.daily_ratings_stream, R.DAILY_RATINGS_SQL),
+    "live_film_scores": (ST.live_film_scores, R.FILM_SCORES_SQL),
     "metadata_adult_domain": (M.metadata_adult_domain, M.METADATA_ADULT_DOMAIN_SQL),
     "metadata_flag_counts": (M.metadata_flag_counts, M.METADATA_FLAG_COUNTS_SQL),
     "metadata_bad_rows": (M.metadata_bad_rows, M.METADATA_BAD_ROWS_SQL),
