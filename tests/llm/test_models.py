@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinecrate.llm import jobs
 from cinecrate.llm.language_id import codewords, decoded, identify_languages
-from cinecrate.llm.quality_ranking import rank_quality
+from cinecrate.llm.quality_ranking import preference, rank_quality, score_ranges
 from cinecrate.llm.toxicity import COST, maximal_segments, score_toxicity, word_scores
 from cinecrate.llm.training import labelled_sample
 from cinecrate.sources.readers import read_table
@@ -89,6 +89,28 @@ def test_samples_are_the_first_by_hash(spark):
     assert found == {(r.doc_id, side) for side in (0, 1) for r in [r for r in ranked if r.label == side][:300]}
 
 
+def test_every_labelled_document_teaches_quality(spark):
+    """Made-up texts: the first 5,000 documents of each label by hash are alike, only the others tell the labels apart."""
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS label", "xxhash64(id) AS hash")
+    rows = rows.selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY hash) AS place").selectExpr(
+        "doc_id", "label", "CASE WHEN place <= 5000 THEN 'one text' WHEN label = 1 THEN 'good words' ELSE '12 34 ##' END AS text")
+    found = rank_quality(rows, rows).join(rows, "doc_id").groupBy("text").agg(F.min("score"), F.max("score")).collect()
+    scores = {r[0]: r[1] for r in found if r[1] == r[2]}
+    assert len(scores) == 3 and scores["good words"] > scores["one text"] > scores["12 34 ##"]
+
+
+def test_ranges_of_scores_weigh_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    x, label, weights = draw.normal(size=(400, 3)), np.arange(400) % 3 // 2, np.array([1.0, -0.5, 0.2])
+    rows = spark.createDataFrame([(int(k), v.tolist()) for k, v in zip(label, x)], "label int, features array<double>")
+    loss, slope, curve = preference(score_ranges(rows, weights, 0.0), weights, np.zeros(3))
+    apart = (x[label == 1][:, None] - x[label == 0]).reshape(-1, 3)
+    wrong = 1 / (1 + np.exp(apart @ weights))
+    assert loss == pytest.approx(-np.log(1 - wrong).mean(), rel=0.01)
+    assert slope == pytest.approx(-(wrong @ apart) / len(apart), abs=0.01)
+    assert curve == pytest.approx((apart.T * wrong * (1 - wrong)) @ apart / len(apart), abs=0.01)
+
+
 def test_segments_are_maximal():
     """Checks every small sequence against the definition: best sums first, then what is left beside them."""
     def definition(scores, low, high):
