@@ -5,6 +5,7 @@ import re
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from cinecrate.operators import relational
 from cinecrate.plans import metadata as M
 from cinecrate.plans import movies as MV
 from cinecrate.plans import ratings as R
@@ -80,3 +81,13 @@ def test_hot_key_aggregations_reduce_before_every_shuffle(spark):
         for above, below in zip(ops, ops[1:]):
             if above == "Exchange hashpartitioning":
                 assert below == "HashAggregate", ops
+
+
+@pytest.mark.parametrize("job", [MV.genre_ratings], ids=lambda job: job.__name__)
+def test_large_ratings_are_grouped_in_shares_of_bounded_size(spark, monkeypatch, job):
+    sf = data_dir("sf0.001")
+    whole = sorted((tuple(r) for r in job(spark, sf).collect()), key=repr)
+    monkeypatch.setattr(relational, "TASK_ROWS", 1000)
+    dealt = job(spark, sf)
+    assert "REPARTITION_BY_NUM" in _plan(dealt)
+    assert sorted((tuple(r) for r in dealt.collect()), key=repr) == [pytest.approx(r) for r in whole]
