@@ -10,6 +10,7 @@ from cinecrate.plans import metadata as M
 from cinecrate.plans import movies as MV
 from cinecrate.plans import ratings as R
 from cinecrate.plans import wiki as W
+from cinecrate.sources import sinks
 
 from .conftest import data_dir
 
@@ -83,7 +84,18 @@ def test_hot_key_aggregations_reduce_before_every_shuffle(spark):
                 assert below == "HashAggregate", ops
 
 
-@pytest.mark.parametrize("job", [MV.genre_ratings], ids=lambda job: job.__name__)
+def merged_ratings(spark, sf):
+    ratings = R.load_ratings(spark, sf)
+    return R.merge_latest(ratings.filter("userId % 2 = 0"), ratings)
+
+
+def load_differences(spark, sf):
+    ratings = R.load_ratings(spark, sf)
+    return sinks.load_differences(ratings, ratings.filter("userId % 3 > 0"))
+
+
+@pytest.mark.parametrize("job", [MV.genre_ratings, MV.orphan_ratings, R.current_ratings, merged_ratings, R.user_activity,
+                                 R.film_rating_summary, load_differences], ids=lambda job: job.__name__)
 def test_large_ratings_are_grouped_in_shares_of_bounded_size(spark, monkeypatch, job):
     sf = data_dir("sf0.001")
     whole = sorted((tuple(r) for r in job(spark, sf).collect()), key=repr)
