@@ -5,6 +5,10 @@ identical prefix (the part of the ordered shingle set that two similar
 documents must share something of) are collapsed into one group, groups that
 share a prefix shingle become candidate pairs, and pairs are expanded to
 their members and verified on whole sets.
+
+Most prefix shingles occur in one group only, and most candidate pairs are
+unlike each other. Both are sorted out on little data first, so that little
+of the prefixes and of the whole sets has to be shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,7 +32,7 @@ COMMON_SHINGLES = 1 << 18
 # Text whose shingles are looked at together. The arrays made of it take up to ten times as much.
 SLICE_BYTES = 6 << 20
 
-# Bits of the filter that picks the documents to compare; more documents than that only make it less selective.
+# Bits of the filters that pick documents and shingles; more of these than bits only make a filter less selective.
 FILTER_BITS = 1 << 27
 
 # Before a list is compared pair by pair, all of it meets this many of its members.
@@ -37,7 +41,8 @@ PIVOTS = 16
 # Words of 64 bits that sketch a set: each shingle sets one bit.
 SKETCH_WORDS = 8
 
-PREFIXES = "doc_id long, size int, set_a long, set_b long, prefix_id long, rare int, prefix array<long>, sketch array<long>"
+PREFIXES = ("doc_id long, size int, set_a long, set_b long, prefix_id long, rare int, prefix array<long>, "
+            "sketch array<long>, outline array<long>")
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +78,19 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return top.column(0).to_numpy().view(np.uint64)[::-1]
 
 
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set with fewer words; both numbers of words are SKETCH_WORDS times a power of two."""
+    return np.bitwise_or.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
     """Per document: its set's size and fingerprint, and its prefix.
 
     The prefix holds the first shingles in an order common to all documents:
     by hash, but the common ones last, by how common they are. ``rare`` is
-    how many of it are not common.
+    how many of it are not common. ``sketch`` has a bit for each shingle;
+    sets with more shingles than it has bits also have an ``outline``, a
+    sketch with at least as many bits as shingles.
     """
     order = np.argsort(common)
     known = docs.sparkSession.sparkContext.broadcast((common[order], order))
@@ -86,7 +98,7 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
     def build(batches):
         common, ranks = known.value
         for batch in _batches(batches):
-            sizes, prints, ids, rare, rows, sketches = [], [], [], [], [], []
+            sizes, prints, ids, rare, rows, sketches, outlines = [], [], [], [], [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
@@ -100,9 +112,11 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
                     first = chosen = found[:keep]
                 rare.append(len(first))
                 spread = mix(found ^ np.uint64(0x5851F42D4C957F2D))
-                bits = np.zeros(64 * SKETCH_WORDS, bool)
+                bits = np.zeros(max(64 * SKETCH_WORDS, 1 << (n - 1).bit_length() if n else 0), bool)
                 bits[spread % np.uint64(len(bits))] = True
-                sketches.append(np.packbits(bits).view(np.int64))
+                outline = np.packbits(bits).view(np.int64)
+                sketches.append(folded(outline, SKETCH_WORDS))
+                outlines.append(outline if len(outline) > SKETCH_WORDS else None)
                 prints.append((found.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
                 ids.append(mix(np.sort(chosen) + np.uint64(1)).sum(dtype=np.uint64))
                 rows.append(chosen.view(np.int64))
@@ -112,8 +126,8 @@ def prefixes(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> D
                 batch.column(0), pa.array(np.array(sizes, np.int32)), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
                 pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(np.array(rare, np.int32)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))),
-                pa.array(sketches, pa.list_(pa.int64())),
-            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "rare", "prefix", "sketch"])
+                pa.array(sketches, pa.list_(pa.int64())), pa.array(outlines, pa.list_(pa.int64())),
+            ], ["doc_id", "size", "set_a", "set_b", "prefix_id", "rare", "prefix", "sketch", "outline"])
 
     return docs.select("doc_id", "text").mapInArrow(build, PREFIXES)
 
@@ -140,30 +154,103 @@ def sketches_allow(a: str, b: str, percent: int) -> str:
     return f"{100 + percent} * least({shared(a, b)}, {shared(b, a)}) >= {percent} * ({a}.at.size + {b}.at.size)"
 
 
-def candidate_filter(pairs: DataFrame) -> np.ndarray:
-    """A bit for every hashed document id that occurs in the pairs; FILTER_BITS in all."""
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place.alias("place"))
-    parts = (ids.groupBy(F.bitmap_bucket_number("place").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow())
-    bits = np.zeros((FILTER_BITS // (1 << 15) + 2, 1 << 12), np.uint8)
+def filter_place(name: str) -> Column:
+    """The bit that stands for an id in a filter."""
+    return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)).cast("int")
+
+
+def bit_filter(places: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, set at every ``place`` of the table."""
+    parts = (places.groupBy(F.shiftright("place", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow())
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
     for part, packed in zip(parts.column(0).to_pylist(), parts.column(1).to_pylist()):
         bits[part] = np.frombuffer(packed, np.uint8)
-    return bits
+    return bits.reshape(-1)
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the filter has these places."""
+    return (bits[places >> 3] >> (places & 7)) & 1 == 1
+
+
+def shared_prefixes(table: DataFrame, groups: DataFrame) -> DataFrame:
+    """The prefixes of the documents that name a group, without most shingles that no other group has.
+
+    ``places`` tells where the shingles left stand in the whole prefix. The
+    filters may let further documents and shingles pass, but lose none.
+    """
+    context = table.sparkSession.sparkContext
+    naming = context.broadcast(bit_filter(groups.select(filter_place("group_id").alias("place"))))
+    placed = table.select("doc_id", "size", "rare", "prefix", filter_place("doc_id").alias("place"))
+
+    def entries(batches):
+        """The batches' documents that name a group, with their shingles, and each shingle's row and place in it."""
+        for batch in batches:
+            batch = batch.filter(pa.array(is_set(naming.value, batch.column("place").to_numpy())))
+            lengths = batch.column("prefix").value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(batch)), lengths)
+            places = np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]
+            yield batch, batch.column("prefix").flatten().to_numpy(), row, places
+
+    def rare_shingles(batches):
+        for batch, shingles, row, places in entries(batches):
+            rare = places < batch.column("rare").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[rare])], ["shingle"])
+
+    # Dealt out first, as counting before the shuffle would hardly reduce shingles that mostly occur once.
+    repeated = (placed.mapInArrow(rare_shingles, "shingle long")
+                .repartition("shingle").groupBy("shingle").count().filter("count > 1"))
+    known = context.broadcast(bit_filter(repeated.select(
+        F.col("shingle").bitwiseAND(FILTER_BITS - 1).cast("int").alias("place"))))
+
+    def build(batches):
+        for batch, shingles, row, places in entries(batches):
+            keep = (places >= batch.column("rare").to_numpy()[row]) | is_set(known.value, shingles & (FILTER_BITS - 1))
+            ends = np.cumsum(np.bincount(row[keep], minlength=len(batch)))
+            offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:3], pa.ListArray.from_arrays(offsets, pa.array(shingles[keep])),
+                pa.ListArray.from_arrays(offsets, pa.array(places[keep].astype(np.int32))),
+            ], ["doc_id", "size", "rare", "prefix", "places"])
+
+    return placed.mapInArrow(build, "doc_id long, size int, rare int, prefix array<long>, places array<int>")
+
+
+def outlines_allow(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes without those that cannot be similar enough by their outlines.
+
+    As with sketches, a bit that only one set has stands for a shingle that
+    the other lacks. Of two sets, the longer outline is folded to the shorter.
+    """
+    def check(batches):
+        for batch in batches:
+            keep = []
+            for n, x, m, y in zip(*(batch.column(i) for i in range(2, 6))):
+                n, m = n.as_py(), m.as_py()
+                x, y = (sketch.values.to_numpy().view(np.uint64) for sketch in (x, y))
+                words = min(len(x), len(y))
+                x, y = folded(x, words), folded(y, words)
+                shared = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+                keep.append((100 + percent) * shared >= percent * (n + m))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    outlines = members.select("class_id", "size", F.coalesce("outline", "sketch"))
+    return (pairs.join(outlines.toDF("a", "size_a", "outline_a"), "a")
+            .join(outlines.toDF("b", "size_b", "outline_b"), "b")
+            .select("a", "b", "size_a", "outline_a", "size_b", "outline_b").mapInArrow(check, "a long, b long"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b) of document ids, those whose whole shingle sets are similar enough."""
-    bits = docs.sparkSession.sparkContext.broadcast(candidate_filter(pairs))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    placed = docs.select("doc_id", "text", F.bitmap_bucket_number(place).cast("int").alias("part"),
-                         F.bitmap_bit_position(place).cast("int").alias("bit"))
+def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of classes, those whose whole shingle sets are similar enough."""
+    pairs = stage(outlines_allow(pairs, members, percent).distinct(), "shingle_candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(ids.select(filter_place("id").alias("place"))))
 
     def build(batches):
         for batch in batches:
-            part, bit = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            wanted = (bits.value[part, bit >> 3] >> (bit & 7)) & 1
-            for piece in _batches([batch.select([0, 1]).filter(pa.array(wanted == 1))]):
+            wanted = is_set(bits.value, batch.column(2).to_numpy())
+            for piece in _batches([batch.select([0, 1]).filter(pa.array(wanted))]):
                 packed = [s.tobytes() for s in shingle_sets(piece.column(1), width)]
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
@@ -178,7 +265,8 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stage(placed.mapInArrow(build, "id long, packed binary").dropDuplicates(["id"]), "shingle_sets")
+    sets = stage(docs.select("doc_id", "text", filter_place("doc_id").alias("place"))
+                 .mapInArrow(build, "id long, packed binary").dropDuplicates(["id"]), "shingle_sets")
     return stage(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                  .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"), "shingle_links")
 
@@ -231,18 +319,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets become one class, named by its smallest document; classes of one size and prefix become one group.
     same_set, same_prefix = ["size", "set_a", "set_b"], ["size", "prefix_id"]
     copies = table.filter("size > 0").groupBy(*same_set, "prefix_id").agg(
-        F.min("doc_id").alias("class_id"), F.any_value("sketch").alias("sketch"))
+        F.min("doc_id").alias("class_id"), F.any_value("sketch").alias("sketch"),
+        F.any_value("outline").alias("outline"))
     groups = copies.groupBy(*same_prefix).agg(F.min("class_id").alias("group_id"))
-    members = stage(copies.join(groups, same_prefix).select("class_id", "group_id", "sketch", *same_set), "shingle_groups")
+    members = stage(copies.join(groups, same_prefix).select(
+        "class_id", "group_id", "sketch", "outline", *same_set), "shingle_groups")
     in_class = table.filter("size > 0").select("doc_id", *same_set).join(
         members.select("class_id", *same_set), same_set).select("doc_id", "class_id").distinct()
 
     # Only shingles of several groups matter. The common ones are reduced to their first group before the
     # shuffle, and are at most COMMON_SHINGLES, so those may be broadcast.
-    lists = (table.join(members.select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("group_id"), "size", "rare", F.posexplode("prefix"))
-             .select("group_id", F.col("col").alias("shingle"), (F.col("pos") >= F.col("rare")).alias("common"),
-                     F.struct("size", F.col("pos").alias("place")).alias("at")))
+    group_ids = members.select("group_id").distinct()
+    lists = (shared_prefixes(table, group_ids).join(group_ids.toDF("doc_id"), "doc_id", "left_semi")
+             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("group_id"), "size", "rare", F.inline(F.arrays_zip("prefix", "places")))
+             .select("group_id", F.col("prefix").alias("shingle"), (F.col("places") >= F.col("rare")).alias("common"),
+                     F.struct("size", F.col("places").alias("place")).alias("at")))
     head, n = F.min(F.struct("group_id", "at")), F.count(F.lit(1))
     common_lists = lists.filter("common").drop("common")
     heads = common_lists.groupBy("shingle").agg(head.alias("head"), n.alias("n"))
@@ -259,7 +350,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  .join(members, "group_id").select("a", F.col("class_id").alias("b")))
     within = members.filter("class_id <> group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))
     first = stage(with_head.union(within).distinct(), "shingle_pairs")
-    links = verified(first, docs, width, percent)
+    links = verified(first, members, docs, width, percent)
 
     # Then the lists that are still apart: against drawn members first, which connect large groups, and at last in full.
     whole_groups = members.filter("class_id <> group_id").select(
@@ -278,7 +369,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         pairs = stage(candidates(entries, percent).select(F.least("l.class_id", "r.class_id").alias("a"),
                                    F.greatest("l.class_id", "r.class_id").alias("b"))
                       .distinct().join(compared, ["a", "b"], "left_anti"), "shingle_pairs")
-        compared, links = compared.union(pairs), links.union(verified(pairs, docs, width, percent))
+        compared, links = compared.union(pairs), links.union(verified(pairs, members, docs, width, percent))
     found = components(links, "a", "b")
 
     named = in_class.join(found, F.col("class_id") == F.col("node"), "left").select(

@@ -76,6 +76,36 @@ def test_near_duplicates_of_lists_that_two_groups_share(make_docs, monkeypatch):
     assert set(map(tuple, near_duplicates(make_docs(rows)).collect())) == expected(rows)
 
 
+def test_only_shingles_of_several_groups_are_listed(make_docs):
+    """Made-up texts of words of their own; every third begins with a passage that others have too."""
+    passage = [f"p{i}" for i in range(40)]
+    docs = make_docs([(k, " ".join((passage if k % 3 == 0 else []) + [f"d{k}w{i}" for i in range(60)])) for k in range(30)])
+    table = shingle_join.prefixes(docs, np.zeros(0, np.uint64), 5, 80)
+    whole = {r.doc_id: r.prefix for r in table.collect()}
+    found = [s for prefix in whole.values() for s in prefix]
+    left = shingle_join.shared_prefixes(table, table.select(table.doc_id.alias("group_id"))).collect()
+    listed = {(r.doc_id, place, s) for r in left for place, s in zip(r.places, r.prefix)}
+    assert listed == {(k, place, s) for k, prefix in whole.items() for place, s in enumerate(prefix) if found.count(s) > 1}
+    assert listed
+
+
+def test_long_texts_with_a_shared_half_are_told_apart_without_their_whole_sets(make_docs, monkeypatch):
+    """Made-up texts, with shingles ordered by hash alone, so that the shared half makes them candidates."""
+    monkeypatch.setattr(shingle_join, "common_shingles", lambda docs, width: np.zeros(0, np.uint64))
+    stage, sets = shingle_join.stage, []
+
+    def counted(df, name):
+        staged = stage(df, name)
+        if name == "shingle_sets":
+            sets.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(shingle_join, "stage", counted)
+    rows = [(k, " ".join([f"s{i}" for i in range(1500)] + [f"d{k}w{i}" for i in range(1500)])) for k in range(4)]
+    assert set(map(tuple, near_duplicates(make_docs(rows)).collect())) == expected(rows)
+    assert sets and not any(sets)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_near_duplicates_match_brute_force_on_tables(spark, folder):
     docs = read_table(spark, data_dir(folder), "documents")
