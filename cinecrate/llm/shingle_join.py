@@ -32,8 +32,9 @@ COMMON_SHINGLES = 1 << 18
 # Text whose shingles are looked at together. The arrays made of it take up to ten times as much.
 SLICE_BYTES = 6 << 20
 
-# Bits of the filters that pick documents and shingles; more of these than bits only make a filter less selective.
-FILTER_BITS = 1 << 27
+# Most bits of the filters that pick documents and shingles, and the bits that each entry gets as far as these allow.
+# More entries than bits only make a filter less selective.
+FILTER_BITS, ENTRY_BITS = 1 << 27, 32
 
 # Before a list is compared pair by pair, all of it meets this many of its members.
 PIVOTS = 16
@@ -159,11 +160,16 @@ def filter_place(name: str) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)).cast("int")
 
 
-def bit_filter(places: DataFrame) -> np.ndarray:
-    """FILTER_BITS bits, set at every ``place`` of the table."""
+def bit_filter(places: DataFrame, entries: int) -> np.ndarray:
+    """Bits set at every ``place`` of the table, modulo their number, which suits the number of entries.
+
+    The driver collects them, so a filter of few entries must be small.
+    """
+    size = min(FILTER_BITS, max(1 << 15, 1 << (ENTRY_BITS * entries).bit_length()))
+    places = places.select(F.col("place").bitwiseAND(size - 1).alias("place"))
     parts = (places.groupBy(F.shiftright("place", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow())
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
     for part, packed in zip(parts.column(0).to_pylist(), parts.column(1).to_pylist()):
         bits[part] = np.frombuffer(packed, np.uint8)
     return bits.reshape(-1)
@@ -171,6 +177,7 @@ def bit_filter(places: DataFrame) -> np.ndarray:
 
 def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the filter has these places."""
+    places = places & (8 * len(bits) - 1)
     return (bits[places >> 3] >> (places & 7)) & 1 == 1
 
 
@@ -181,7 +188,7 @@ def shared_prefixes(table: DataFrame, groups: DataFrame) -> DataFrame:
     filters may let further documents and shingles pass, but lose none.
     """
     context = table.sparkSession.sparkContext
-    naming = context.broadcast(bit_filter(groups.select(filter_place("group_id").alias("place"))))
+    naming = context.broadcast(bit_filter(groups.select(filter_place("group_id").alias("place")), groups.count()))
     placed = table.select("doc_id", "size", "rare", "prefix", filter_place("doc_id").alias("place"))
 
     def entries(batches):
@@ -201,12 +208,13 @@ def shared_prefixes(table: DataFrame, groups: DataFrame) -> DataFrame:
     # Dealt out first, as counting before the shuffle would hardly reduce shingles that mostly occur once.
     repeated = (placed.mapInArrow(rare_shingles, "shingle long")
                 .repartition("shingle").groupBy("shingle").count().filter("count > 1"))
-    known = context.broadcast(bit_filter(repeated.select(
-        F.col("shingle").bitwiseAND(FILTER_BITS - 1).cast("int").alias("place"))))
+    repeated = stage(repeated.select(F.col("shingle").bitwiseAND(FILTER_BITS - 1).cast("int").alias("place")),
+                     "shingle_places")
+    known = context.broadcast(bit_filter(repeated, repeated.count()))
 
     def build(batches):
         for batch, shingles, row, places in entries(batches):
-            keep = (places >= batch.column("rare").to_numpy()[row]) | is_set(known.value, shingles & (FILTER_BITS - 1))
+            keep = (places >= batch.column("rare").to_numpy()[row]) | is_set(known.value, shingles)
             ends = np.cumsum(np.bincount(row[keep], minlength=len(batch)))
             offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
@@ -245,7 +253,8 @@ def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int,
     """Of the pairs (a, b) of classes, those whose whole shingle sets are similar enough."""
     pairs = stage(outlines_allow(pairs, members, percent).distinct(), "shingle_candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(ids.select(filter_place("id").alias("place"))))
+    bits = docs.sparkSession.sparkContext.broadcast(
+        bit_filter(ids.select(filter_place("id").alias("place")), 2 * pairs.count()))
 
     def build(batches):
         for batch in batches:
@@ -267,13 +276,14 @@ def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int,
 
     sets = stage(docs.select("doc_id", "text", filter_place("doc_id").alias("place"))
                  .mapInArrow(build, "id long, packed binary").dropDuplicates(["id"]), "shingle_sets")
+    bits.destroy()
     return stage(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                  .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"), "shingle_links")
 
 
-def open_lists(entries: DataFrame, links: DataFrame) -> DataFrame:
+def open_lists(entries: DataFrame, found: DataFrame) -> DataFrame:
     """The entries with their present components, of those lists whose members are not all connected."""
-    labelled = entries.join(components(links, "a", "b").withColumnRenamed("node", "class_id"), "class_id", "left") \
+    labelled = entries.join(found.withColumnRenamed("node", "class_id"), "class_id", "left") \
         .withColumn("component", F.coalesce("component", "class_id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low < high").select("shingle")
@@ -350,7 +360,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  .join(members, "group_id").select("a", F.col("class_id").alias("b")))
     within = members.filter("class_id <> group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))
     first = stage(with_head.union(within).distinct(), "shingle_pairs")
-    links = verified(first, members, docs, width, percent)
+    found = components(verified(first, members, docs, width, percent), "a", "b")
 
     # Then the lists that are still apart: against drawn members first, which connect large groups, and at last in full.
     whole_groups = members.filter("class_id <> group_id").select(
@@ -365,12 +375,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                .union(whole_groups).join(members.select("group_id", "class_id", "sketch"), "group_id"))
     compared = first
     for candidates in (pivot_pairs, all_pairs):
-        entries = open_lists(entries.drop("component"), links)
+        entries = open_lists(entries.drop("component"), found)
         pairs = stage(candidates(entries, percent).select(F.least("l.class_id", "r.class_id").alias("a"),
                                    F.greatest("l.class_id", "r.class_id").alias("b"))
                       .distinct().join(compared, ["a", "b"], "left_anti"), "shingle_pairs")
-        compared, links = compared.union(pairs), links.union(verified(pairs, members, docs, width, percent))
-    found = components(links, "a", "b")
+        if pairs.isEmpty():
+            continue
+        compared = compared.union(pairs)
+        # The components so far stand for the links that made them.
+        found = components(found.union(verified(pairs, members, docs, width, percent)), "node", "component")
 
     named = in_class.join(found, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))

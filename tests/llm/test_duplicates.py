@@ -11,6 +11,7 @@ from cinecrate.llm.components import components
 from cinecrate.llm.shingle_join import near_duplicates
 from cinecrate.llm.vector_duplicates import near_duplicate_vectors
 from cinecrate.sources.readers import read_table
+from cinecrate.sources.sinks import stage
 from tests.conftest import data_dir
 
 
@@ -89,6 +90,15 @@ def test_only_shingles_of_several_groups_are_listed(make_docs):
     assert listed
 
 
+def test_a_filter_is_as_large_as_its_entries_need(spark):
+    places = np.random.default_rng(3).choice(shingle_join.FILTER_BITS, 3000, replace=False).astype(np.int32)
+    table = spark.createDataFrame([(int(p),) for p in places[:1000]], "place int")
+    bits = shingle_join.bit_filter(table, 1000)
+    assert len(bits) <= 1000 * 8
+    assert shingle_join.is_set(bits, places[:1000]).all()
+    assert shingle_join.is_set(bits, places[1000:]).mean() < 0.06
+
+
 def test_long_texts_with_a_shared_half_are_told_apart_without_their_whole_sets(make_docs, monkeypatch):
     """Made-up texts, with shingles ordered by hash alone, so that the shared half makes them candidates."""
     monkeypatch.setattr(shingle_join, "common_shingles", lambda docs, width: np.zeros(0, np.uint64))
@@ -126,6 +136,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(61)}, 150: 150, 200: 150}
 
 
+def test_known_components_take_no_further_step(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("cinecrate.llm.components.stage", lambda df, name: written.append(name) or stage(df, name))
+    links = spark.createDataFrame([(1, 1), (5, 1), (9, 1), (4, 3), (3, 3)], "a long, b long")
+    assert dict(map(tuple, components(links, "a", "b").collect())) == {1: 1, 5: 1, 9: 1, 3: 3, 4: 3}
+    assert len(written) == 1
+
+
 def test_vector_duplicates_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(5, 8))
