@@ -15,6 +15,7 @@ once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ def _store(changes: DataFrame, target: str, batch_id: int) -> None:
     _write(changes, f"{target}/ratings", batch_id)
     written = changes.sparkSession.read.schema(f"{CHANGES}, {BATCH_COL} int").parquet(f"{target}/ratings").filter(
         F.col(BATCH_COL) == batch_id)
-    steps = F.explode(F.expr("filter(array(struct(rating AS rating, 1 AS n), struct(held_rating AS rating, -1 AS n)), "
-                             "s -> s.n = 1 OR replaces)")).alias("s")
+    steps = F.expr("explode(CASE WHEN replaces THEN array(struct(rating AS rating, 1 AS n), struct(held_rating AS rating, -1 AS n)) "
+                   "ELSE array(struct(rating AS rating, 1 AS n)) END)").alias("s")
     _write(written.select("movieId", steps).groupBy("movieId", "s.rating").agg(F.sum("s.n").alias("n")),
            f"{target}/scores", batch_id)
 
@@ -57,14 +58,18 @@ def update_scores(stream: DataFrame, target: str, checkpoint: str, every: str |
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         pair = ["userId", "movieId"]
-        new = latest_ratings(batch)
-        stored = batch.sparkSession.read.schema(f"{CHANGES}, {BATCH_COL} int").parquet(f"{target}/ratings").filter(
-            F.col(BATCH_COL) < batch_id)
-        held = latest_ratings(stored.join(new, pair, "left_semi")).select(
-            *pair, F.struct("timestamp", "rating").alias("held"))
-        changed = new.join(held, pair, "left").filter("held IS NULL OR struct(timestamp, rating) > held")
-        _store(changed.select(*pair, "rating", "timestamp", F.expr("held IS NOT NULL").alias("replaces"),
-                              F.col("held.rating").alias("held_rating")), target, batch_id)
+        # Both joins take the arrivals, which are read and reduced once; their copy on disk is rebuilt where one is lost.
+        new = latest_ratings(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            stored = batch.sparkSession.read.schema(f"{CHANGES}, {BATCH_COL} int").parquet(f"{target}/ratings").filter(
+                F.col(BATCH_COL) < batch_id)
+            held = latest_ratings(stored.join(new, pair, "left_semi")).select(
+                *pair, F.struct("timestamp", "rating").alias("held"))
+            changed = new.join(held, pair, "left").filter("held IS NULL OR struct(timestamp, rating) > held")
+            _store(changed.select(*pair, "rating", "timestamp", F.expr("held IS NOT NULL").alias("replaces"),
+                                  F.col("held.rating").alias("held_rating")), target, batch_id)
+        finally:
+            new.unpersist()
 
     return _start(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)
 
