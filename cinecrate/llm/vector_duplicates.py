Vector duplicates: compare groups of vectors block by block

Symptom: op5_vector_duplicates spent most of its CPU in Python, comparing pairs of vector groups.
Evidence: Only a quarter of a comparison was the product of the two groups; the rest went into whole-matrix copies and masks, 252 to 259 MB for two groups of 4,096 vectors.
Fix: Vectors are compared 256 at a time, in the order of their parents in the cover tree, and masks apply only to the pairs near enough.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 254 -> 206 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7082 -> 1931 s, shuffle 36.89 -> 36.89 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 206 -> 249 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 0.6 GB of input CPU 216 -> 196 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,6 +25,8 @@ from cinecrate.sources.sinks import stage
 
 # Slack for distances computed with 32-bit floats; pairs this near the threshold are computed again with 64 bits.
 SLACK = 1e-4
+# Vectors compared at a time with all of another group: their products fit a processor's cache.
+BLOCK_ROWS = 256
 
 
 def cover_tree(unit: np.ndarray, finest: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -67,32 +69,38 @@ def close_pairs(a: np.ndarray, b: np.ndarray, tree_a: list, tree_b: list, cosine
     reach = math.sqrt(max(0.0, 2 - 2 * cosine))
     small_a, small_b = a.astype(np.float32), b.astype(np.float32)
     levels = max(len(tree_a), len(tree_b))
-    above = None
+    above = np.ones((1, 1), bool)
     for step in range(levels):
         # The shallower tree waits at its root.
         down_a, down_b = step - levels + len(tree_a), step - levels + len(tree_b)
         rows_a, up_a, radii_a = tree_a[max(down_a, 0)]
         rows_b, up_b, radii_b = tree_b[max(down_b, 0)]
-        if above is None:
-            alive = np.ones((len(rows_a), len(rows_b)), bool)
-        else:
-            alive = above[up_a if down_a > 0 else slice(None)][:, up_b if down_b > 0 else slice(None)]
-        some_a, some_b = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
-        above = np.zeros_like(alive)
-        if not len(some_a):
-            continue
-        dots = small_a[rows_a[some_a]] @ small_b[rows_b[some_b]].T
-        part = alive[np.ix_(some_a, some_b)]
-        if step < levels - 1:
-            most = np.minimum(reach + radii_a[some_a, None] + radii_b[None, some_b], 2).astype(np.float32)
-            part &= dots >= 1 - most * most / 2 - SLACK
-        else:
-            unsure = np.nonzero(part & (np.abs(dots - cosine) < SLACK))
-            part &= dots >= cosine
-            for low in range(0, len(unsure[0]), 100_000):
-                i, j = unsure[0][low:low + 100_000], unsure[1][low:low + 100_000]
-                part[i, j] = np.einsum("ij,ij->i", a[rows_a[some_a[i]]], b[rows_b[some_b[j]]]) >= cosine
-        above[np.ix_(some_a, some_b)] = part
+        if step and down_a <= 0:
+            up_a = np.arange(len(rows_a))
+        if step and down_b <= 0:
+            up_b = np.arange(len(rows_b))
+        below = np.zeros((len(rows_a), len(rows_b)), bool)
+        # Nodes with the same parent stand together, so a block meets only what its few parents left.
+        order = np.argsort(up_a, kind="stable")
+        for low in range(0, len(order), BLOCK_ROWS):
+            block = order[low:low + BLOCK_ROWS]
+            some_b = np.flatnonzero(above[np.unique(up_a[block])].any(0)[up_b])
+            dots = small_a[rows_a[block]] @ small_b[rows_b[some_b]].T
+            if step < levels - 1:
+                most = np.minimum(reach + radii_a[block, None] + radii_b[None, some_b], 2).astype(np.float32)
+                least = 1 - most * most / 2 - SLACK
+            else:
+                least = cosine - SLACK
+            i, j = np.nonzero(dots >= least)
+            near_a, near_b = block[i], some_b[j]
+            near = above[up_a[near_a], up_b[near_b]]
+            if step == levels - 1:
+                unsure = np.flatnonzero(near & (dots[i, j] < cosine + SLACK))
+                for first in range(0, len(unsure), 100_000):
+                    k = unsure[first:first + 100_000]
+                    near[k] = np.einsum("ij,ij->i", a[rows_a[near_a[k]]], b[rows_b[near_b[k]]]) >= cosine
+            below[near_a, near_b] = near
+        above = below
     return above
 
 

@@ -1,7 +1,9 @@
 """Near-duplicate documents and vectors against brute force."""
 
+import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from cinecrate.llm import shingle_join
 from cinecrate.llm.components import components
 from cinecrate.llm.shingle_join import near_duplicates
-from cinecrate.llm.vector_duplicates import near_duplicate_vectors
+from cinecrate.llm.vector_duplicates import close_pairs, cover_tree, near_duplicate_vectors
 from cinecrate.sources.readers import read_table
 from cinecrate.sources.sinks import stage
 from tests.conftest import data_dir
@@ -159,3 +161,21 @@ def test_vector_duplicates_match_brute_force(spark):
     low = smallest_reachable([i for i, _ in rows], linked)
     assert found == {i: (sum(i in pair for pair in linked), low[i], low[i] == i) for i, _ in rows}
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.1, 0.3, 5.0])
+def test_groups_of_vectors_are_compared_without_holding_all_products(spread):
+    """Made-up vectors around common centres, from near copies to no structure."""
+    draw = np.random.default_rng(7)
+    centres, n = draw.normal(size=(40, 32)), 2048
+    a, b = (centres[draw.integers(0, 40, n)] + spread * draw.normal(size=(n, 32)) for _ in range(2))
+    a, b = a / np.linalg.norm(a, axis=1, keepdims=True), b / np.linalg.norm(b, axis=1, keepdims=True)
+    trees = [cover_tree(x.astype(np.float32), math.sqrt(0.2) / 2) for x in (a, b)]
+    tracemalloc.start()
+    try:
+        close = close_pairs(a, b, *trees, 0.9)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(close, a @ b.T >= 0.9)
+    assert peak < n * n * np.dtype(np.float32).itemsize
