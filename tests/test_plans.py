@@ -11,6 +11,7 @@ from cinecrate.plans import movies as MV
 from cinecrate.plans import ratings as R
 from cinecrate.plans import wiki as W
 from cinecrate.sources import sinks
+from cinecrate.sources.readers import read_table
 
 from .conftest import data_dir
 
@@ -103,3 +104,16 @@ def test_large_ratings_are_grouped_in_shares_of_bounded_size(spark, monkeypatch,
     dealt = job(spark, sf)
     assert "REPARTITION_BY_NUM" in _plan(dealt)
     assert sorted((tuple(r) for r in dealt.collect()), key=repr) == [pytest.approx(r) for r in whole]
+
+
+def test_merging_ratings_does_not_count_the_stored_table_again(spark, monkeypatch):
+    sf = data_dir("sf0.001")
+    ratings, arrivals = R.load_ratings(spark, sf), read_table(spark, sf, "rating_arrivals").select(*R.RATING_COLUMNS)
+    want = sorted(map(tuple, R.latest_ratings(ratings.union(arrivals)).select(*R.RATING_COLUMNS).collect()), key=repr)
+    counted, count = [], type(ratings).count
+    monkeypatch.setattr(type(ratings), "count", lambda df: counted.extend(df.inputFiles()) or count(df))
+    monkeypatch.setattr(relational, "TASK_ROWS", 1000)
+    merged = R.merge_current_ratings(spark, sf)
+    assert {file.rpartition("/")[2] for file in counted} == {"ratings.parquet", "rating_arrivals.parquet"}
+    assert merged.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, merged.select(*R.RATING_COLUMNS).collect()), key=repr) == want
