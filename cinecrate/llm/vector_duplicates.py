Vector duplicates: find the few near pairs by flat position

Symptom: op5_vector_duplicates still spent half of its comparison time on listing which pairs are near.
Evidence: For 2,186 vectors, listing rows and columns with numpy's nonzero took 18 ms of a comparison of 37 ms; flat positions took 4 ms.
Fix: Near pairs are found by flat position and then split into row and column.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 254 -> 206 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7082 -> 1931 s, shuffle 36.89 -> 36.89 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 206 -> 249 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 0.6 GB of input CPU 216 -> 196 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,7 +91,8 @@ def close_pairs(a: np.ndarray, b: np.ndarray, tree_a: list, tree_b: list, cosine
                 least = 1 - most * most / 2 - SLACK
             else:
                 least = cosine - SLACK
-            i, j = np.nonzero(dots >= least)
+            # Few pairs are near; of such a matrix the flat positions are found much faster than rows and columns.
+            i, j = np.divmod(np.flatnonzero(dots >= least), len(some_b))
             near_a, near_b = block[i], some_b[j]
             near = above[up_a[near_a], up_b[near_b]]
             if step == levels - 1:
